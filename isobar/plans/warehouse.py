@@ -101,47 +101,11 @@ def read_facts(spark: SparkSession, wh: Warehouse, with_partitions: bool = False
     return df if with_partitions else df.select(*FACT_COLUMNS)
 
 
-def period_lines(reports: DataFrame, year: int, month: int | None = None) -> DataFrame:
-    """Kept lines of year ``year``'s files dated in the period (lines dated elsewhere are not loaded)."""
-    t = parse_obs_time("DATE")
-    in_period = F.year(t) == year
-    if month is not None:
-        in_period = in_period & (F.month(t) == month)
-    return kept_report_types(reports.where(year_folder_of_path("file_path") == str(year))).where(in_period)
-
-
-def _blocking_lines(reports: DataFrame, year: int, month: int | None) -> DataFrame:
-    """Kept lines of the year's files that would block the load: bad and dated in the period or undatable."""
-    lines = reports.where(year_folder_of_path("file_path") == str(year))
-    bad = bad_lines(lines).withColumn("_t", parse_obs_time("DATE"))
-    in_period = F.year("_t") == year
-    if month is not None:
-        in_period = in_period & (F.month("_t") == month)
-    return bad.where(F.col("_t").isNull() | in_period).drop("_t")
-
-
-def fresh_period_rows(
-    reports: DataFrame, year: int, month: int | None, loaded_at: _dt.datetime, first_id: int
-) -> DataFrame:
-    """Freshly decoded fact rows of the period with ids from ``first_id`` and one load time."""
-    obs = decode_observations(period_lines(reports, year, month))
-    ids = F.lit(first_id).cast("long") + F.monotonically_increasing_id()
-    return _with_partitions(
-        obs.select(ids.alias("id"), *[F.col(c) for c in FACT_COLUMNS[1:-1]],
-                   F.lit(loaded_at).cast("timestamp_ntz").alias("timestamp"))
-    )
-
-
 def _next_id(spark: SparkSession, wh: Warehouse) -> int:
     top = spark.read.parquet(wh.facts).agg(F.max("id")).first()[0]
     return int(top or 0) + 1
 
 
-def _existing_months(spark: SparkSession, wh: Warehouse, year: int) -> set[tuple[int, int]]:
-    parts = spark.read.parquet(wh.facts).where(F.col("obs_year") == year).select(*PARTITIONS).distinct()
-    return {(r.obs_year, r.obs_month) for r in parts.collect()}
-
-
 def _empty_partition(spark: SparkSession, wh: Warehouse, year: int, month: int) -> None:
     """Overwrite one month partition with zero rows."""
     schema = spark.read.parquet(wh.facts).select(*FACT_COLUMNS).schema
@@ -175,31 +139,64 @@ def replace_period(
     """
     y = _check_year(year)
     m = _check_month(month)
+    months = [(y, mm) for mm in range(1, 13)] if m is None else [(y, m)]
+    result = replace_months(spark, wh, reports, months, loaded_at)
+    result.update({"year": y, "month": m})
+    return result
+
+
+def replace_months(
+    spark: SparkSession,
+    wh: Warehouse,
+    reports: DataFrame,
+    months: list[tuple[int, int]],
+    loaded_at: _dt.datetime | None = None,
+) -> dict:
+    """Replace several (year, month) periods in one pass: one decode, one partition swap.
+
+    Each month takes the kept lines of its year's files dated in that month.
+    """
+    months = sorted({(_check_year(y), _check_month(m)) for y, m in months})
+    if not months:
+        return {"written": [], "emptied": [], "loaded_at": loaded_at}
     loaded_at = loaded_at or _dt.datetime.now().replace(microsecond=0)
-    blocking = _blocking_lines(reports, y, m)
-    if blocking.limit(1).count() > 0:
-        sample = [r.asDict() for r in blocking.limit(5).collect()]
-        raise LoadBlockedError(f"undecodable kept lines for {y}-{m or '*'}: {sample}")
+    keys = [y * 100 + m for y, m in months]
+    years = sorted({str(y) for y, _ in months})
     t = parse_obs_time("DATE")
+    scope = reports.where(year_folder_of_path("file_path").isin(years))
+    bad = bad_lines(scope).withColumn("_t", parse_obs_time("DATE")).where(
+        F.col("_t").isNull() | (F.year("_t") * 100 + F.month("_t")).isin(keys)
+    )
+    if bad.limit(1).count() > 0:
+        sample = [r.asDict() for r in bad.drop("_t").limit(5).collect()]
+        raise LoadBlockedError(f"undecodable kept lines for {months}: {sample}")
+    lines = kept_report_types(scope).where(
+        ((F.year(t) * 100 + F.month(t)).isin(keys)) & (year_folder_of_path("file_path") == F.year(t).cast("string"))
+    )
     written = {
         (r.obs_year, r.obs_month)
-        for r in period_lines(reports, y, m)
-        .select(F.year(t).alias("obs_year"), F.month(t).alias("obs_month"))
-        .distinct()
-        .collect()
+        for r in lines.select(F.year(t).alias("obs_year"), F.month(t).alias("obs_month")).distinct().collect()
     }
-    fresh = fresh_period_rows(reports, y, m, loaded_at, _next_id(spark, wh))
+    first_id = _next_id(spark, wh)
+    obs = decode_observations(lines)
+    ids = F.lit(first_id).cast("long") + F.monotonically_increasing_id()
+    fresh = _with_partitions(
+        obs.select(ids.alias("id"), *[F.col(c) for c in FACT_COLUMNS[1:-1]],
+                   F.lit(loaded_at).cast("timestamp_ntz").alias("timestamp"))
+    )
     (
         fresh.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*PARTITIONS)
         .parquet(wh.facts)
     )
-    in_scope = {(yy, mm) for (yy, mm) in _existing_months(spark, wh, y) if m is None or mm == m}
-    stale = sorted(in_scope - written)
+    existing = spark.read.parquet(wh.facts).where(
+        (F.col("obs_year") * 100 + F.col("obs_month")).isin(keys)
+    ).select(*PARTITIONS).distinct().collect()
+    stale = sorted({(r.obs_year, r.obs_month) for r in existing} - written)
     for yy, mm in stale:
         _empty_partition(spark, wh, yy, mm)
-    return {"year": y, "month": m, "written": sorted(written), "emptied": stale, "loaded_at": loaded_at}
+    return {"written": sorted(written), "emptied": stale, "loaded_at": loaded_at}
 
 
 def resume_period_replace(
