@@ -421,3 +421,30 @@ def approx_distinct_stations_per_day(spark: SparkSession, data_dir: str) -> Data
 
 def heavy_hitter_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     return climate.heavy_hitter_stations(_t(spark, data_dir).reports)
+
+
+# ---------------------------------------------------------------- models
+
+def rain_after_pressure_fall_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chance of precipitation per plausible reading, learned on readings before 2024."""
+    from isobar.operators.models import rain_probability
+
+    return rain_probability(_t(spark, data_dir).facts)
+
+
+def next_pressure_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    from isobar.operators.models import pressure_forecast
+
+    return pressure_forecast(_t(spark, data_dir).facts)
+
+
+def reading_anomaly_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    from isobar.operators.models import reading_anomalies
+
+    return reading_anomalies(_t(spark, data_dir).reports)
+
+
+def station_pressure_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    from isobar.operators.models import station_clusters
+
+    return station_clusters(_t(spark, data_dir).facts)
