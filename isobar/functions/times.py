@@ -22,10 +22,10 @@ def parse_obs_time(text: str | Column) -> Column:
     """``yyyy-MM-ddTHH:mm:ss`` to ``timestamp_ntz``; NULL when not a real time."""
     t = _col(text)
 
-    def part(i: int) -> Column:
-        return F.regexp_extract(t, _OBS_TIME, i).try_cast("int")
+    def part(pos: int, length: int) -> Column:
+        return F.substring(t, pos, length).try_cast("int")
 
-    ts = F.try_make_timestamp_ntz(part(1), part(2), part(3), part(4), part(5), part(6))
+    ts = F.try_make_timestamp_ntz(part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2), part(18, 2))
     return F.when(t.rlike(_OBS_TIME), ts)
 
 

@@ -29,6 +29,7 @@ from isobar.functions.times import parse_obs_time
 from isobar.operators.decode import (
     FACT_COLUMNS,
     RAW_COLUMNS,
+    bad_line_reason,
     bad_lines,
     decode_observations,
     kept_report_types,
@@ -86,10 +87,21 @@ def _with_partitions(df: DataFrame) -> DataFrame:
     return df.withColumn("obs_year", F.year("date")).withColumn("obs_month", F.month("date"))
 
 
+def _clustered(rows: DataFrame) -> DataFrame:
+    """Range-partition rows by (year, month, station) before a partitioned write.
+
+    Each writer task then holds a contiguous run of months, so a month is
+    written as a few files instead of one file per task, and a large month is
+    still split over several tasks by the range sampler (never one task per
+    month).  Rows of a station sit together, which helps station filters.
+    """
+    return rows.repartitionByRange(*PARTITIONS, "station")
+
+
 def adopt_fact_table(facts: DataFrame, wh: Warehouse) -> None:
     """Write an existing fact table into the warehouse layout (a one-time migration)."""
     (
-        _with_partitions(facts.select(*FACT_COLUMNS))
+        _clustered(_with_partitions(facts.select(*FACT_COLUMNS)))
         .write.mode("overwrite")
         .partitionBy(*PARTITIONS)
         .parquet(wh.facts)
@@ -106,6 +118,23 @@ def _next_id(spark: SparkSession, wh: Warehouse) -> int:
     return int(top or 0) + 1
 
 
+def _partition_months(spark: SparkSession, wh: Warehouse) -> list[tuple[int, int]]:
+    """The (year, month) partitions present in the fact table, from the folder listing."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(wh.facts)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = []
+    for ystat in fs.listStatus(root):
+        yname = ystat.getPath().getName()
+        if not (ystat.isDirectory() and yname.startswith("obs_year=")):
+            continue
+        for mstat in fs.listStatus(ystat.getPath()):
+            mname = mstat.getPath().getName()
+            if mstat.isDirectory() and mname.startswith("obs_month="):
+                found.append((int(yname.split("=")[1]), int(mname.split("=")[1])))
+    return found
+
+
 def _empty_partition(spark: SparkSession, wh: Warehouse, year: int, month: int) -> None:
     """Overwrite one month partition with zero rows."""
     schema = spark.read.parquet(wh.facts).select(*FACT_COLUMNS).schema
@@ -163,20 +192,27 @@ def replace_months(
     keys = [y * 100 + m for y, m in months]
     years = sorted({str(y) for y, _ in months})
     t = parse_obs_time("DATE")
+    period = (F.year(t) * 100 + F.month(t)).isin(keys)
     scope = reports.where(year_folder_of_path("file_path").isin(years))
-    bad = bad_lines(scope).withColumn("_t", parse_obs_time("DATE")).where(
-        F.col("_t").isNull() | (F.year("_t") * 100 + F.month("_t")).isin(keys)
+    kept = kept_report_types(scope)
+    # One pass over the kept lines: the months the new data covers, and how many
+    # lines would block the load (bad and dated in a replaced month, or undatable).
+    survey = (
+        kept.select(
+            F.year(t).alias("y"), F.month(t).alias("m"),
+            (year_folder_of_path("file_path") == F.year(t).cast("string")).alias("own_year"),
+            period.alias("in_period"), bad_line_reason().isNotNull().alias("bad"),
+        )
+        .where(F.col("in_period") | F.col("y").isNull())
+        .groupBy("y", "m", "own_year")
+        .agg(F.count_if("bad").alias("bad"))
+        .collect()
     )
-    if bad.limit(1).count() > 0:
-        sample = [r.asDict() for r in bad.drop("_t").limit(5).collect()]
+    if any(r.bad for r in survey):
+        sample = [r.asDict() for r in bad_lines(scope).limit(5).collect()]
         raise LoadBlockedError(f"undecodable kept lines for {months}: {sample}")
-    lines = kept_report_types(scope).where(
-        ((F.year(t) * 100 + F.month(t)).isin(keys)) & (year_folder_of_path("file_path") == F.year(t).cast("string"))
-    )
-    written = {
-        (r.obs_year, r.obs_month)
-        for r in lines.select(F.year(t).alias("obs_year"), F.month(t).alias("obs_month")).distinct().collect()
-    }
+    written = {(r.y, r.m) for r in survey if r.y is not None and r.own_year}
+    lines = kept.where(period & (year_folder_of_path("file_path") == F.year(t).cast("string")))
     first_id = _next_id(spark, wh)
     obs = decode_observations(lines)
     ids = F.lit(first_id).cast("long") + F.monotonically_increasing_id()
@@ -185,15 +221,12 @@ def replace_months(
                    F.lit(loaded_at).cast("timestamp_ntz").alias("timestamp"))
     )
     (
-        fresh.write.mode("overwrite")
+        _clustered(fresh).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*PARTITIONS)
         .parquet(wh.facts)
     )
-    existing = spark.read.parquet(wh.facts).where(
-        (F.col("obs_year") * 100 + F.col("obs_month")).isin(keys)
-    ).select(*PARTITIONS).distinct().collect()
-    stale = sorted({(r.obs_year, r.obs_month) for r in existing} - written)
+    stale = sorted(set(_partition_months(spark, wh)) & set(months) - written)
     for yy, mm in stale:
         _empty_partition(spark, wh, yy, mm)
     return {"written": sorted(written), "emptied": stale, "loaded_at": loaded_at}

@@ -50,7 +50,8 @@ def read_station_csv(
 ) -> DataFrame:
     """All station CSV files under ``path`` as text columns ``columns``, matched by name per file.
 
-    Adds ``file_path`` (the file each line came from).  Every value stays text.
+    Adds ``file_path`` (the file each line came from).  Every value stays text,
+    blanks included; an empty field reads as NULL, as CSV cannot tell the two apart.
     """
     groups: dict[tuple[str, ...], list[str]] = defaultdict(list)
     for file, header in file_headers(spark, path, glob).items():
@@ -60,6 +61,7 @@ def read_station_csv(
         schema = ", ".join(f"`{c}` string" for c in header)
         df = (
             spark.read.option("header", True).option("multiLine", False).option("escape", '"')
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
             .schema(schema).csv(files)
             .withColumn("file_path", F.col("_metadata.file_path"))
         )
