@@ -109,3 +109,47 @@ SELECT station, CAST(year(t) AS INTEGER) AS year, count(DISTINCT date_trunc('hou
        min(t) AS first_report, max(t) AS last_report
 FROM t GROUP BY station, year(t)
 """
+
+
+def _decoded_sql() -> str:
+    from isobar.operators.decode import DECODE_OBSERVATIONS_SQL
+
+    return DECODE_OBSERVATIONS_SQL
+
+
+DAILY_TEMPERATURE_EXTREMES_SQL = f"""
+WITH d AS ({_decoded_sql()})
+SELECT station, CAST(date AS DATE) AS day,
+       max(tmp) FILTER (WHERE tmp <> 1831.82) AS tmp_max, min(tmp) FILTER (WHERE tmp <> 1831.82) AS tmp_min,
+       max(dew) FILTER (WHERE dew <> 1831.82) AS dew_max, count(tmp) FILTER (WHERE tmp <> 1831.82) AS readings
+FROM d GROUP BY 1, 2 HAVING count(tmp) FILTER (WHERE tmp <> 1831.82) > 0
+"""
+
+MONTHLY_STATION_CLIMATE_SQL = f"""
+WITH d AS ({_decoded_sql()})
+SELECT station, CAST(year(date) AS INTEGER) AS year, CAST(month(date) AS INTEGER) AS month, count(*) AS reports,
+       avg(tmp) FILTER (WHERE tmp <> 1831.82) AS tmp_mean, avg(dew) FILTER (WHERE dew <> 1831.82) AS dew_mean,
+       avg(wnd) FILTER (WHERE wnd <> 2236.72) AS wnd_mean, avg(slp) FILTER (WHERE slp <> 295.3) AS slp_mean,
+       sum(prp) FILTER (WHERE prp <> 39.37) AS prp_total
+FROM d WHERE report_type = 'FM-15' GROUP BY 1, 2, 3
+"""
+
+HEAVY_HITTER_STATIONS_SQL = """
+SELECT STATION AS station, count(*) AS lines FROM station_reports GROUP BY 1
+HAVING count(*) >= 0.01 * (SELECT count(*) FROM station_reports)
+"""
+
+
+def _region_monthly_sql() -> str:
+    from isobar.operators.enrich import _enriched_sql
+
+    rows = _enriched_sql("o.report_type = 'FM-15' AND o.slp BETWEEN 20.0 AND 35.0 AND o.prp <= 10.0")
+    return f"""
+SELECT region, sub_region, CAST(year(date) AS INTEGER) AS year, CAST(month(date) AS INTEGER) AS month,
+       count(*) AS reports, count(*) FILTER (WHERE prp > 0) AS wet, sum(prp) AS prp_total,
+       count(DISTINCT station) AS stations
+FROM ({rows}) GROUP BY 1, 2, 3, 4
+"""
+
+
+REGION_MONTHLY_PRECIPITATION_SQL = _region_monthly_sql()

@@ -178,3 +178,13 @@ SELECT file_path, STATION, DATE,
 FROM k
 WHERE bad_date OR bad_wnd OR bad_cig OR bad_vis OR bad_tmp OR bad_dew OR bad_slp OR coalesce(bad_aa1, false)
 """
+
+FACT_ROW_IDS_SQL = f"""
+WITH d AS ({DECODE_OBSERVATIONS_SQL}),
+     o AS (SELECT station, date, report_type,
+                  CAST(row_number() OVER (PARTITION BY station, date ORDER BY report_type NULLS FIRST, source NULLS FIRST,
+                       wnd NULLS FIRST, cig NULLS FIRST, vis NULLS FIRST, tmp NULLS FIRST, dew NULLS FIRST,
+                       slp NULLS FIRST, prp NULLS FIRST) AS INTEGER) AS ordinal FROM d)
+SELECT concat_ws('|', station, strftime(date, '%Y-%m-%dT%H:%M:%S'), CAST(ordinal AS VARCHAR)) AS row_id,
+       station, date, report_type, ordinal FROM o
+"""

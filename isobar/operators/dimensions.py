@@ -220,3 +220,18 @@ SELECT k.station, count(*) AS lines, count(DISTINCT station_name) AS names, coun
 FROM k JOIN d USING (station)
 GROUP BY k.station HAVING count(*) > 1
 """
+
+REGION_PROBLEMS_SQL = """
+WITH r AS (SELECT state, region, sub_region, tz_abbreviation,
+                  count(*) OVER (PARTITION BY state, region, sub_region, tz_abbreviation) AS same,
+                  count(*) OVER (PARTITION BY state) AS state_lines
+           FROM state_regions),
+     f AS (SELECT r.*, list_filter([
+              CASE WHEN same > 1 THEN 'repeated' END,
+              CASE WHEN state_lines > same THEN 'conflict' END,
+              CASE WHEN coalesce(state <> trim(state) OR region <> trim(region) OR sub_region <> trim(sub_region), false) THEN 'blank' END,
+              CASE WHEN coalesce(region <> upper(region) OR sub_region <> upper(sub_region), false) THEN 'case' END,
+              CASE WHEN tz_abbreviation IS NULL OR tz_abbreviation NOT IN (SELECT abbreviation FROM tz_abbreviations) THEN 'unknown_zone' END
+           ], lambda x: x IS NOT NULL) AS problem FROM r)
+SELECT state, region, sub_region, tz_abbreviation, problem FROM f WHERE len(problem) > 0
+"""

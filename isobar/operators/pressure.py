@@ -397,3 +397,76 @@ SELECT CAST(floor(CAST(round(d3 * 100) AS BIGINT) / 2.0) * 2 / 100.0 AS DOUBLE)
        count(*) FILTER (WHERE prp > 0) AS wet, count(*) FILTER (WHERE prp > 0) / count(*) AS wet_share, avg(prp) AS prp_mean
 FROM d WHERE d3 IS NOT NULL GROUP BY 1
 """
+
+_PLAUSIBLE = "SELECT id, station, date, slp, prp FROM obs_warehouse WHERE report_type = 'FM-15' AND slp BETWEEN 20.0 AND 35.0 AND prp <= 10.0"
+
+
+def _then_sql(h: int) -> str:
+    return f"""(SELECT q.slp FROM p q WHERE q.station = p.station
+             AND q.date <= p.date - INTERVAL {h} HOUR AND q.date >= p.date - INTERVAL {2 * h} HOUR
+             ORDER BY q.date DESC, q.slp ASC LIMIT 1)"""
+
+
+# Clock-interval change for DuckDB: a correlated lookup per row and interval.
+TIME_BASED_CHANGE_SQL = f"""
+WITH p AS ({_PLAUSIBLE})
+SELECT id, station, date,
+       {", ".join(f"CAST(round(CAST(slp AS DECIMAL(20,6)) - CAST({_then_sql(h)} AS DECIMAL(20,6)), 2) AS DOUBLE) AS chg_{h}" for h in MART_LAGS)}
+FROM p
+"""
+
+HOURLY_RESAMPLED_SQL = f"""
+WITH p AS ({_PLAUSIBLE}),
+     span AS (SELECT station, date_trunc('hour', min(date)) AS h0, date_trunc('hour', max(date)) AS h1 FROM p GROUP BY 1),
+     grid AS (SELECT station, unnest(generate_series(h0, h1, INTERVAL 1 HOUR)) AS hour FROM span),
+     pick AS (SELECT g.station, g.hour,
+                     (SELECT struct_pack(d := q.date, s := q.slp) FROM p q WHERE q.station = g.station
+                        AND q.date >= g.hour - INTERVAL 3 HOUR AND q.date < g.hour + INTERVAL 1 HOUR
+                      ORDER BY q.date DESC, q.slp ASC LIMIT 1) AS r
+              FROM grid g)
+SELECT station, hour, r.s AS slp,
+       CAST(floor(epoch(hour + INTERVAL 1 HOUR - r.d) / 60) AS INTEGER) AS age_minutes
+FROM pick
+"""
+
+PRESSURE_FALL_EPISODES_SQL = f"""
+WITH p AS ({_PLAUSIBLE}),
+     o AS (SELECT *, lag(slp) OVER w AS prev_slp, lag(date) OVER w AS prev_date,
+                  row_number() OVER w AS g FROM p WINDOW w AS (PARTITION BY station ORDER BY date, slp, id)),
+     f AS (SELECT *, g - row_number() OVER (PARTITION BY station ORDER BY g) AS island
+           FROM o WHERE slp < prev_slp AND date <= prev_date + INTERVAL 3 HOUR),
+     e AS (SELECT station, arg_min(prev_date, g) AS "start", arg_min(prev_slp, g) AS s0,
+                  arg_max(date, g) AS "end", arg_max(slp, g) AS s1, count(*) AS steps
+           FROM f GROUP BY station, island)
+SELECT station, "start", "end", CAST(steps AS INTEGER) AS steps,
+       CAST(round(CAST(s0 AS DECIMAL(20,6)) - CAST(s1 AS DECIMAL(20,6)), 2) AS DOUBLE) AS "drop"
+FROM e WHERE round(CAST(s0 AS DECIMAL(20,6)) - CAST(s1 AS DECIMAL(20,6)), 2) >= 0.10
+"""
+
+MART_STATION_LOOKUP_SQL = f"""
+WITH top AS (SELECT station FROM obs_warehouse GROUP BY station ORDER BY count(*) DESC, station LIMIT 1)
+SELECT * FROM ({PRESSURE_MART_SQL}) m WHERE m.station = (SELECT station FROM top)
+"""
+
+
+def mart_sql_over(facts_sql: str) -> str:
+    """The mart SQL with the fact rows given by ``facts_sql`` instead of the fact table."""
+    return PRESSURE_MART_SQL.replace("FROM obs_warehouse o", f"FROM ({facts_sql}) o")
+
+
+def _month_reload_sql(year: int, month: int, loaded_at: str) -> str:
+    from isobar.operators.decode import DECODE_OBSERVATIONS_SQL
+
+    period = f"year(date) = {year} AND month(date) = {month}"
+    lines = f"(SELECT * FROM station_reports WHERE string_split(file_path, '/')[-2] = '{year}')"
+    fresh = DECODE_OBSERVATIONS_SQL.replace("FROM station_reports", f"FROM {lines} AS station_reports")
+    cols = "station, date, source, report_type, wnd, cig, vis, tmp, dew, slp, prp"
+    return f"""
+SELECT {cols}, timestamp FROM obs_warehouse WHERE NOT ({period})
+UNION ALL
+SELECT {cols}, TIMESTAMP '{loaded_at}' AS timestamp FROM ({fresh}) WHERE {period}
+"""
+
+
+# The mart after a 2024-09 month replace, for DuckDB: a full rebuild over the replaced facts.
+INCREMENTAL_MART_SQL = mart_sql_over(_month_reload_sql(2024, 9, "2025-01-15 00:00:00"))

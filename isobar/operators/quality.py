@@ -9,6 +9,7 @@ from isobar.functions.keys import year_folder_of_path
 from isobar.functions.packed import packed_text
 from isobar.functions.times import parse_obs_time, seconds_index
 from isobar.operators.decode import MEASURES, decode_observations, is_kept_type
+from isobar.operators.dimensions import CLEAN_LOCATIONS_SQL
 from isobar.operators.sequence import DEFAULT_BLOCK_ROWS, ordered_lags
 
 # Missing-value codes of the archive, per measurement: (field, part index, code).
@@ -222,3 +223,38 @@ DUPLICATE_REPORT_AUDIT_SQL = duplicate_report_audit_sql(
     ["file_path", "STATION", "DATE", "SOURCE", "LATITUDE", "LONGITUDE", "ELEVATION", "NAME", "REPORT_TYPE",
      "CALL_SIGN", "QUALITY_CONTROL", "WND", "CIG", "VIS", "TMP", "DEW", "SLP", "AA1", "REM", "landed_at"]
 )
+
+HISTORY_PERIOD_MISMATCH_SQL = f"""
+WITH locations AS ({CLEAN_LOCATIONS_SQL}),
+     seen AS (SELECT STATION AS station, min(CAST(strptime(DATE, '%Y-%m-%dT%H:%M:%S') AS TIMESTAMP)) AS first_report,
+                     max(CAST(strptime(DATE, '%Y-%m-%dT%H:%M:%S') AS TIMESTAMP)) AS last_report
+              FROM station_reports WHERE REPORT_TYPE IN ('FM-12', 'FM-15') GROUP BY 1),
+     period AS (SELECT station, min("begin") AS "begin", max("end") AS "end" FROM locations GROUP BY 1)
+SELECT s.station, first_report, last_report, "begin", "end"
+FROM seen s LEFT JOIN period p USING (station)
+WHERE "begin" IS NULL OR first_report < "begin" OR last_report > "end" + INTERVAL 1 DAY
+"""
+
+
+def _drift_sql() -> str:
+    from isobar.operators.decode import DECODE_OBSERVATIONS_SQL
+
+    vals = "date, report_type, source, wnd, cig, vis, tmp, dew, slp, prp"
+    return f"""
+WITH f AS (SELECT station, {vals}, count(*) AS n FROM ({DECODE_OBSERVATIONS_SQL}) GROUP BY ALL),
+     h AS (SELECT station, {vals}, count(*) AS n FROM obs_warehouse GROUP BY ALL),
+     j AS (SELECT coalesce(f.station, h.station) AS station, coalesce(f.date, h.date) AS date,
+                  coalesce(f.n, 0) AS fn, coalesce(h.n, 0) AS hn
+           FROM f FULL OUTER JOIN h ON f.station IS NOT DISTINCT FROM h.station AND f.date IS NOT DISTINCT FROM h.date
+             AND f.report_type IS NOT DISTINCT FROM h.report_type AND f.source IS NOT DISTINCT FROM h.source
+             AND f.wnd IS NOT DISTINCT FROM h.wnd AND f.cig IS NOT DISTINCT FROM h.cig AND f.vis IS NOT DISTINCT FROM h.vis
+             AND f.tmp IS NOT DISTINCT FROM h.tmp AND f.dew IS NOT DISTINCT FROM h.dew AND f.slp IS NOT DISTINCT FROM h.slp
+             AND f.prp IS NOT DISTINCT FROM h.prp)
+SELECT station, CAST(year(date) AS INTEGER) AS year, CAST(month(date) AS INTEGER) AS month,
+       CAST(sum(fn) AS BIGINT) AS fresh, CAST(sum(hn) AS BIGINT) AS held, CAST(sum(least(fn, hn)) AS BIGINT) AS matched,
+       sum(fn) <> sum(hn) OR sum(least(fn, hn)) < sum(fn) AS stale
+FROM j GROUP BY 1, 2, 3
+"""
+
+
+WAREHOUSE_DRIFT_SQL = _drift_sql()

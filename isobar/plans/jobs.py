@@ -13,8 +13,6 @@ that repeated runs give identical rows.
 
 from __future__ import annotations
 
-import datetime as _dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -270,17 +268,10 @@ def export_year_snapshot(spark: SparkSession, data_dir: str, year=DEFAULT_YEAR)
 
 
 def period_slice(spark: SparkSession, data_dir: str, year=DEFAULT_YEAR, month=DEFAULT_MONTH) -> DataFrame:
-    """One year, or one month of a year, of the fact table (a range on the date, pushed to the scan)."""
-    y = int(year)
-    start = _dt.datetime(y, int(month) if month else 1, 1)
-    if month:
-        end = _dt.datetime(y + (int(month) == 12), int(month) % 12 + 1, 1)
-    else:
-        end = _dt.datetime(y + 1, 1, 1)
-    facts = _t(spark, data_dir).facts
-    rows = facts.where(
-        (F.col("date") >= F.lit(start).cast("timestamp_ntz")) & (F.col("date") < F.lit(end).cast("timestamp_ntz"))
-    )
+    """One year, or one month of a year, of the fact table (a date range pushed to the scan)."""
+    from isobar.operators.facts import period_slice as slice_rows
+
+    rows = slice_rows(_t(spark, data_dir).facts, int(year), int(month) if month else None)
     return rows.select("id", "station", "date", "report_type", "slp", "timestamp")
 
 

@@ -309,3 +309,12 @@ def rewrite_facts(spark: SparkSession, keep: DataFrame, target: Warehouse) -> Da
     """Write ``keep`` as the whole fact table of ``target`` (a new root) and return it read back."""
     adopt_fact_table(keep, target)
     return read_facts(spark, target)
+
+
+# The raw yearly table of the default refresh year for DuckDB: lines of the year's station CSV files.
+INGEST_YEAR_SQL = """
+SELECT '2024' AS year, STATION, DATE, SOURCE, REPORT_TYPE, WND, CIG, VIS, TMP, DEW, SLP, AA1 FROM station_reports
+WHERE string_split(file_path, '/')[-2] = '2024' AND string_split(string_split(file_path, '/')[-1], '.')[2] = 'csv'
+"""
+
+RAW_YEAR_VIEW_SQL = f"SELECT REPORT_TYPE AS report_type, count(*) AS lines FROM ({INGEST_YEAR_SQL}) GROUP BY 1"

@@ -240,3 +240,20 @@ def test_distinct_and_heavy_hitters(spark, sf001):
     hitters = {r.station: r.lines for r in climate.heavy_hitter_stations(reports).collect()}
     assert {s for s, c in counts.items() if c >= 0.01 * n} <= set(hitters)
     assert all(counts[s] >= 0.009 * n and abs(c - counts[s]) <= 0.001 * n for s, c in hitters.items())
+
+
+def test_first_loads_with_hot_group(spark):
+    """A group of many made-up copies goes through the broadcast path and gives the same rows."""
+    from isobar.operators.facts import first_loads
+
+    base = dt.datetime(2024, 1, 1)
+    rows = []
+    for i in range(40):
+        rows.append((i, "S", base, "7", "FM-15", 1.0, 1.0, 1.0, 1.0, 1.0, 30.0, 0.0,
+                     dt.datetime(2024, 2, 1) if i < 30 else dt.datetime(2024, 3, 1)))
+    rows.append((100, "T", base, "7", "FM-15", 1.0, 1.0, 1.0, 1.0, 1.0, None, 0.0, dt.datetime(2024, 3, 1)))
+    rows.append((101, "T", base, "7", "FM-15", 1.0, 1.0, 1.0, 1.0, 1.0, None, 0.0, dt.datetime(2024, 2, 1)))
+    df = spark.createDataFrame(rows, FACT_SCHEMA)
+    want = set(range(30)) | {101}
+    assert {r.id for r in first_loads(df, hot_rows=10).collect()} == want
+    assert {r.id for r in first_loads(df).collect()} == want
