@@ -180,14 +180,18 @@ def replace_months(
     reports: DataFrame,
     months: list[tuple[int, int]],
     loaded_at: _dt.datetime | None = None,
+    skip_blocked: bool = False,
 ) -> dict:
     """Replace several (year, month) periods in one pass: one decode, one partition swap.
 
     Each month takes the kept lines of its year's files dated in that month.
+    A month with undecodable kept lines blocks the whole run, changing
+    nothing; with ``skip_blocked`` such months are left as they are instead
+    and reported under ``blocked``, and the other months are replaced.
     """
     months = sorted({(_check_year(y), _check_month(m)) for y, m in months})
     if not months:
-        return {"written": [], "emptied": [], "loaded_at": loaded_at}
+        return {"written": [], "emptied": [], "blocked": [], "loaded_at": loaded_at}
     loaded_at = loaded_at or _dt.datetime.now().replace(microsecond=0)
     keys = [y * 100 + m for y, m in months]
     years = sorted({str(y) for y, _ in months})
@@ -208,10 +212,20 @@ def replace_months(
         .agg(F.count_if("bad").alias("bad"))
         .collect()
     )
-    if any(r.bad for r in survey):
-        sample = [r.asDict() for r in bad_lines(scope).limit(5).collect()]
-        raise LoadBlockedError(f"undecodable kept lines for {months}: {sample}")
-    written = {(r.y, r.m) for r in survey if r.y is not None and r.own_year}
+    blocked = sorted({(r.y, r.m) for r in survey if r.bad and r.y is not None})
+    undatable = any(r.bad for r in survey if r.y is None)
+    if (blocked or undatable) and not (skip_blocked and not undatable):
+        bad = bad_lines(scope).withColumn("_t", parse_obs_time("DATE"))
+        bad = bad.where(F.col("_t").isNull() | (F.year("_t") * 100 + F.month("_t")).isin(keys)).drop("_t")
+        sample = [r.asDict() for r in bad.limit(5).collect()]
+        raise LoadBlockedError(f"undecodable kept lines for {blocked or months}: {sample}")
+    if blocked:
+        months = [ym for ym in months if ym not in set(blocked)]
+        keys = [y * 100 + m for y, m in months]
+        period = (F.year(t) * 100 + F.month(t)).isin(keys)
+        if not months:
+            return {"written": [], "emptied": [], "blocked": blocked, "loaded_at": loaded_at}
+    written = {(r.y, r.m) for r in survey if r.y is not None and r.own_year and (r.y, r.m) in set(months)}
     lines = kept.where(period & (year_folder_of_path("file_path") == F.year(t).cast("string")))
     first_id = _next_id(spark, wh)
     obs = decode_observations(lines)
@@ -229,7 +243,7 @@ def replace_months(
     stale = sorted(set(_partition_months(spark, wh)) & set(months) - written)
     for yy, mm in stale:
         _empty_partition(spark, wh, yy, mm)
-    return {"written": sorted(written), "emptied": stale, "loaded_at": loaded_at}
+    return {"written": sorted(written), "emptied": stale, "blocked": blocked, "loaded_at": loaded_at}
 
 
 def resume_period_replace(

@@ -273,7 +273,8 @@ def start_late_line_reloads(
     For each micro-batch, the months its kept lines belong to that already
     have rows in the fact table and that the lines reached after the month
     ended are reloaded from every line landed so far; each reload is logged
-    (batch id, year, month, late lines).
+    (batch id, year, month, late lines, status).  A month whose lines cannot
+    all be decoded is left as it is and logged as ``blocked``; the stream goes on.
     """
     from isobar.functions.keys import year_folder_of_path
     from isobar.functions.times import parse_obs_time
@@ -298,10 +299,14 @@ def start_late_line_reloads(
         )
         todo = months.join(loaded, ["year", "month"], "left_semi").orderBy("year", "month").collect()
         landed = s.read.schema(schema).parquet(source)
-        wh_plan.replace_months(s, wh, landed, [(r.year, r.month) for r in todo], loaded_at)
+        result = wh_plan.replace_months(
+            s, wh, landed, [(r.year, r.month) for r in todo], loaded_at, skip_blocked=True
+        )
+        blocked = set(result["blocked"])
         log = s.createDataFrame(
-            [(batch_id, r.year, r.month, r.late_lines) for r in todo],
-            "batch_id long, year int, month int, late_lines long",
+            [(batch_id, r.year, r.month, r.late_lines, "blocked" if (r.year, r.month) in blocked else "reloaded")
+             for r in todo],
+            "batch_id long, year int, month int, late_lines long, status string",
         )
         log.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(
             log_path
