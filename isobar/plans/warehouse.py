@@ -332,3 +332,48 @@ WHERE string_split(file_path, '/')[-2] = '2024' AND string_split(string_split(fi
 """
 
 RAW_YEAR_VIEW_SQL = f"SELECT REPORT_TYPE AS report_type, count(*) AS lines FROM ({INGEST_YEAR_SQL}) GROUP BY 1"
+
+
+# Column definitions of the warehouse tables.
+TABLE_COLUMNS = {
+    "observations": (
+        "id BIGINT, station STRING, date TIMESTAMP_NTZ, source STRING, report_type STRING, wnd DOUBLE, "
+        "cig DOUBLE, vis DOUBLE, tmp DOUBLE, dew DOUBLE, slp DOUBLE, prp DOUBLE, timestamp TIMESTAMP_NTZ, "
+        "obs_year INT, obs_month INT"
+    ),
+    "locations": (
+        "location_id BIGINT, station STRING, usaf STRING, wban STRING, station_name STRING, ctry STRING, "
+        "state STRING, icao STRING, lat DOUBLE, lon DOUBLE, elevation DOUBLE, begin TIMESTAMP_NTZ, "
+        "end TIMESTAMP_NTZ, timestamp TIMESTAMP_NTZ"
+    ),
+    "regions": "id BIGINT, state STRING, region STRING, sub_region STRING, tz_abbreviation STRING, timestamp TIMESTAMP_NTZ",
+    "time_zones": (
+        "id BIGINT, abbreviation STRING, time_zone_name STRING, utc_offset INT, utc_offset_text STRING, "
+        "timestamp TIMESTAMP_NTZ"
+    ),
+}
+
+
+def create_tables(spark: SparkSession, wh: Warehouse, database: str = "weather") -> list[str]:
+    """Register the four warehouse tables in the catalog if absent, over the warehouse's folders.
+
+    The tables are external Parquet tables, so dropping one never removes data.
+    After a period replace, :func:`refresh_catalog` picks up new partitions.
+    """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    made = []
+    for name, cols in TABLE_COLUMNS.items():
+        location = wh.facts if name == "observations" else wh.dimension(name)
+        partitioned = " PARTITIONED BY (obs_year, obs_month)" if name == "observations" else ""
+        spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {database}.{name} ({cols}) USING parquet{partitioned} LOCATION '{location}'"
+        )
+        made.append(f"{database}.{name}")
+    return made
+
+
+def refresh_catalog(spark: SparkSession, database: str = "weather") -> None:
+    """Bring the fact table's partition list up to date after writes to its folders."""
+    spark.sql(f"MSCK REPAIR TABLE {database}.observations SYNC PARTITIONS")
+    for name in TABLE_COLUMNS:
+        spark.catalog.refreshTable(f"{database}.{name}")

@@ -172,3 +172,14 @@ def test_ingest_year_keeps_eleven_text_columns(spark, sf001, scratch):
     assert bag(raw.collect()) == bag(want)
     again = wh.ingest_year(spark, w, Tables(spark, sf001).reports, 2023)
     assert again.count() > 0 and wh.read_raw_year(spark, w, 2024).count() == len(want)
+
+
+def test_catalog_tables_follow_the_folders(spark, sf001, house):
+    made = wh.create_tables(spark, house, database="weather_test")
+    assert "weather_test.observations" in made
+    wh.refresh_catalog(spark, "weather_test")
+    assert spark.table("weather_test.observations").count() == Tables(spark, sf001).facts.count()
+    wh.replace_period(spark, house, Tables(spark, sf001).reports, 2024, 9, L)
+    wh.refresh_catalog(spark, "weather_test")
+    assert spark.table("weather_test.observations").count() == wh.read_facts(spark, house).count()
+    spark.sql("DROP DATABASE weather_test CASCADE")
