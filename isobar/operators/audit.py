@@ -74,7 +74,7 @@ def download_manifest(files: DataFrame, year: str, base_url: str) -> DataFrame:
 
 
 def _text_columns(reports: DataFrame) -> list[str]:
-    return [f.name for f in reports.schema.fields if f.dataType.simpleString() == "string" and f.name != "file_path"]
+    return [f.name for f in reports.schema.fields if f.dataType.simpleString() == "string"]
 
 
 def names_record(reports: DataFrame) -> Column:
@@ -218,9 +218,9 @@ FROM y LEFT JOIN e USING (folder) LEFT JOIN l USING (folder)
 """
 
 
-# Text columns of a landed station line (every column but the file path and the landing time).
+# Text columns of a landed station line (every column but the landing time).
 LINE_TEXT_COLUMNS = [
-    "STATION", "DATE", "SOURCE", "LATITUDE", "LONGITUDE", "ELEVATION", "NAME", "REPORT_TYPE",
+    "file_path", "STATION", "DATE", "SOURCE", "LATITUDE", "LONGITUDE", "ELEVATION", "NAME", "REPORT_TYPE",
     "CALL_SIGN", "QUALITY_CONTROL", "WND", "CIG", "VIS", "TMP", "DEW", "SLP", "AA1", "REM",
 ]
 

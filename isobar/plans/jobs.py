@@ -77,9 +77,18 @@ def load_station_locations(spark: SparkSession, data_dir: str, loaded_at=DEFAULT
     return stored.select(*dimensions.LOCATION_COLUMNS)
 
 
-def load_state_regions(spark: SparkSession, data_dir: str, loaded_at=DEFAULT_LOAD_TIME) -> DataFrame:
+def load_state_regions(spark: SparkSession, data_dir: str, loaded_at=DEFAULT_LOAD_TIME,
+                       stop_on_conflict: bool = False) -> DataFrame:
+    """Replace the regions dimension whole with the lookup as delivered.
+
+    With ``stop_on_conflict`` the load first validates the lookup and stops,
+    changing nothing, when a state is listed with conflicting lines.
+    """
+    t = _t(spark, data_dir)
+    if stop_on_conflict:
+        dimensions.assert_no_region_conflicts(dimensions.region_problems(t.regions, t.zones))
     wh = wh_plan.Warehouse(run_folder(spark, "regions"))
-    rows = dimensions.load_regions(_t(spark, data_dir).regions)
+    rows = dimensions.load_regions(t.regions)
     stored = wh_plan.replace_dimension(spark, wh, "regions", rows, load_time(loaded_at))
     return stored.select(*dimensions.REGION_COLUMNS)
 

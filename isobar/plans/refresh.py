@@ -2,7 +2,7 @@
 
 Run from the command line::
 
-    spark-submit -m isobar.plans.refresh --data <landed tables folder> \\
+    python -m isobar.plans.refresh --data <landed tables folder> \\
         --warehouse <warehouse root> --year 2024 [--month 9] [--loaded-at 2025-01-15T00:00:00]
 
 The process exits non-zero when an argument is invalid (nothing changes) or

@@ -183,8 +183,9 @@ def start_pressure_mart(
 ) -> list[StreamingQuery]:
     """Maintain the pressure-change mart from streaming lines, recomputing only touched stations.
 
-    Each micro-batch appends its decoded rows to a streamed fact store (in the
-    partition of its batch id, so a replay is harmless), then recomputes the
+    Each micro-batch appends its decoded rows to a streamed fact store laid out
+    by station part and batch id (a replay overwrites its own partitions, so it
+    is harmless), then recomputes the
     mart for the hash parts holding the batch's stations from those stations'
     whole history, and swaps those parts into the mart table.  A late line
     thus corrects the lags of every later row of its station.
@@ -195,18 +196,21 @@ def start_pressure_mart(
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
+        staged_batch = batch.withColumn("station_part", station_part("station", parts)).withColumn(
+            "batch_id", F.lit(batch_id)
+        )
         (
-            batch.withColumn("batch_id", F.lit(batch_id))
-            .write.mode("overwrite")
+            staged_batch.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
+            .partitionBy("station_part", "batch_id")
             .parquet(facts_path)
         )
-        touched = [r[0] for r in batch.select(station_part("station", parts)).distinct().collect()]
+        touched = [r[0] for r in s.read.parquet(facts_path).where(F.col("batch_id") == batch_id)
+                   .select("station_part").distinct().collect()]
         if not touched:
             return
-        facts = s.read.parquet(facts_path).drop("batch_id")
-        scope = facts.where(station_part("station", parts).isin(touched))
+        # Partition pruning: only the touched parts' folders are read.
+        scope = s.read.parquet(facts_path).where(F.col("station_part").isin(touched)).drop("station_part", "batch_id")
         mart = pressure_mart(scope, locations, regions).withColumn("station_part", station_part("station", parts))
         staged = f"{staging}/{uuid.uuid4().hex}"
         mart.write.mode("errorifexists").parquet(staged)

@@ -143,3 +143,22 @@ def test_offsets(spark):
     assert clean == {"A": "- 5", "B": "- 10", "C": "+ 10", "D": "+ 10", "E": "- 7", "F": "- 10", "G": "- 4"}
     hours = {r.abbreviation: r.utc_offset for r in clean_time_zones(df).collect()}
     assert hours == {"A": -5, "B": -10, "C": 10, "D": 10, "E": -7, "F": -10, "G": -4}
+
+
+def test_region_conflicts_stop_a_checked_load(spark):
+    from isobar.operators.dimensions import RegionConflictError, assert_no_region_conflicts, region_problems
+
+    # Made-up lookup lines: IL twice identical, GL with two sub-regions, one lower-case region.
+    regions = spark.createDataFrame(
+        [("IL", "MIDWEST", "EAST", "CST"), ("IL", "MIDWEST", "EAST", "CST"), ("GL", "SOUTH", "A", "CST"),
+         ("GL", "SOUTH", "B", "CST"), ("PV", "west", "HIGH", None), ("KP ", "SOUTH", "C", "XXX")],
+        "state string, region string, sub_region string, tz_abbreviation string",
+    )
+    zones = spark.createDataFrame([("CST", "CENTRAL", "UTC - 6")], "abbreviation string, time_zone_name string, utc_offset string")
+    problems = {(r.state, r.sub_region): r.problem for r in region_problems(regions, zones).collect()}
+    assert problems == {
+        ("IL", "EAST"): ["repeated"], ("GL", "A"): ["conflict"], ("GL", "B"): ["conflict"],
+        ("PV", "HIGH"): ["case", "unknown_zone"], ("KP ", "C"): ["blank", "unknown_zone"],
+    }
+    with pytest.raises(RegionConflictError):
+        assert_no_region_conflicts(region_problems(regions, zones))
