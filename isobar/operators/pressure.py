@@ -470,3 +470,51 @@ SELECT {cols}, TIMESTAMP '{loaded_at}' AS timestamp FROM ({fresh}) WHERE {period
 
 # The mart after a 2024-09 month replace, for DuckDB: a full rebuild over the replaced facts.
 INCREMENTAL_MART_SQL = mart_sql_over(_month_reload_sql(2024, 9, "2025-01-15 00:00:00"))
+
+
+def station_vs_sub_region(facts: DataFrame, locations: DataFrame, regions: DataFrame, min_days: int = 10
+                          ) -> DataFrame:
+    """How closely each station's daily mean pressure follows its sub-region's.
+
+    A bounded way to compare places: instead of every pair of stations, each
+    station is compared with the mean over its sub-region's stations of the
+    daily means (the station included).  Daily means are plausible readings'
+    ``slp_mean`` per station and day; a station takes each sub-region it is
+    joined to.  ``corr`` is Pearson's over the days the station reports, NULL
+    for a constant series; only stations with at least ``min_days`` days.
+    All steps are partial aggregations.
+    """
+    daily = station_daily_pressure(facts).select("station", "day", "slp_mean")
+    place = (
+        with_station_region(daily.select("station").distinct(), locations, regions)
+        .select("station", "sub_region").distinct()
+    )
+    rows = daily.join(place, "station")
+    region_day = rows.groupBy("sub_region", "day").agg(
+        F.avg("slp_mean").alias("_region_mean"), F.count(F.lit(1)).alias("_stations")
+    )
+    paired = rows.join(region_day, ["sub_region", "day"])
+    out = paired.groupBy("sub_region", "station").agg(
+        F.count(F.lit(1)).alias("days"),
+        F.corr("slp_mean", "_region_mean").alias("corr"),
+        F.avg("_stations").alias("mean_stations"),
+    )
+    return out.where(F.col("days") >= min_days)
+
+
+def _enriched_sql_for_places() -> str:
+    from isobar.operators.enrich import _enriched_sql
+
+    return _enriched_sql("true")
+
+
+STATION_VS_SUB_REGION_SQL = f"""
+WITH daily AS (SELECT station, CAST(date AS DATE) AS day, avg(slp) AS slp_mean
+               FROM obs_warehouse WHERE report_type = 'FM-15' AND slp BETWEEN 20.0 AND 35.0 AND prp <= 10.0
+               GROUP BY 1, 2),
+     place AS (SELECT DISTINCT station, sub_region FROM ({_enriched_sql_for_places()})),
+     rows AS (SELECT d.*, p.sub_region FROM daily d JOIN place p USING (station)),
+     rd AS (SELECT sub_region, day, avg(slp_mean) AS rm, count(*) AS n FROM rows GROUP BY 1, 2)
+SELECT sub_region, station, count(*) AS days, corr(slp_mean, rm) AS corr, avg(n) AS mean_stations
+FROM rows JOIN rd USING (sub_region, day) GROUP BY 1, 2 HAVING count(*) >= 10
+"""

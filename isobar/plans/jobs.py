@@ -210,6 +210,11 @@ def pressure_fall_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return pressure.pressure_fall_episodes(_t(spark, data_dir).facts)
 
 
+def station_pressure_vs_sub_region_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return pressure.station_vs_sub_region(t.facts, _locations(t), t.regions)
+
+
 def region_monthly_precipitation(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _t(spark, data_dir)
     return climate.region_monthly_precipitation(t.facts, _locations(t), t.regions)
