@@ -201,7 +201,7 @@ def replace_months(
     kept = kept_report_types(scope)
     # One pass over the kept lines: the months the new data covers, and how many
     # lines would block the load (bad and dated in a replaced month, or undatable).
-    survey = (
+    month_checks = (
         kept.select(
             F.year(t).alias("y"), F.month(t).alias("m"),
             (year_folder_of_path("file_path") == F.year(t).cast("string")).alias("own_year"),
@@ -212,8 +212,8 @@ def replace_months(
         .agg(F.count_if("bad").alias("bad"))
         .collect()
     )
-    blocked = sorted({(r.y, r.m) for r in survey if r.bad and r.y is not None})
-    undatable = any(r.bad for r in survey if r.y is None)
+    blocked = sorted({(r.y, r.m) for r in month_checks if r.bad and r.y is not None})
+    undatable = any(r.bad for r in month_checks if r.y is None)
     if (blocked or undatable) and not (skip_blocked and not undatable):
         bad = bad_lines(scope).withColumn("_t", parse_obs_time("DATE"))
         bad = bad.where(F.col("_t").isNull() | (F.year("_t") * 100 + F.month("_t")).isin(keys)).drop("_t")
@@ -225,7 +225,7 @@ def replace_months(
         period = (F.year(t) * 100 + F.month(t)).isin(keys)
         if not months:
             return {"written": [], "emptied": [], "blocked": blocked, "loaded_at": loaded_at}
-    written = {(r.y, r.m) for r in survey if r.y is not None and r.own_year and (r.y, r.m) in set(months)}
+    written = {(r.y, r.m) for r in month_checks if r.y is not None and r.own_year and (r.y, r.m) in set(months)}
     lines = kept.where(period & (year_folder_of_path("file_path") == F.year(t).cast("string")))
     first_id = _next_id(spark, wh)
     obs = decode_observations(lines)
