@@ -121,25 +121,18 @@ def warehouse_drift(reports: DataFrame, facts: DataFrame) -> DataFrame:
     """Per station and month: held rows against a fresh decode of today's files.
 
     ``matched`` is the multiset intersection of the two sides on the decoded
-    values; a month is stale when counts differ or not every fresh row is held.
-    Both sides are first reduced to distinct value rows with multiplicities.
+    values (NULLs equal); a month is stale when counts differ or not every
+    fresh row is held.  Both sides are stacked with a side marker and counted
+    per distinct value row in one aggregation (no join), so repeated rows on
+    either side cost one combined row per task.
     """
     values = ["date", "report_type", "source"] + list(MEASURES)
-    fresh = decode_observations(reports)
-    held = facts.select("station", *values)
-
-    def tally(df: DataFrame, name: str) -> DataFrame:
-        return df.groupBy("station", *values).agg(F.count(F.lit(1)).alias(name))
-
-    both = tally(fresh, "_f").join(tally(held, "_h"), ["station"] + values, "full_outer")
-    both = both.select(
-        "station",
-        F.year("date").alias("year"),
-        F.month("date").alias("month"),
-        F.coalesce("_f", F.lit(0)).alias("_f"),
-        F.coalesce("_h", F.lit(0)).alias("_h"),
+    fresh = decode_observations(reports).select("station", *values, F.lit(1).alias("_f"), F.lit(0).alias("_h"))
+    held = facts.select("station", *values, F.lit(0).alias("_f"), F.lit(1).alias("_h"))
+    per_value = fresh.unionByName(held).groupBy("station", *values).agg(
+        F.sum("_f").alias("_f"), F.sum("_h").alias("_h")
     )
-    out = both.groupBy("station", "year", "month").agg(
+    out = per_value.groupBy("station", F.year("date").alias("year"), F.month("date").alias("month")).agg(
         F.sum("_f").cast("long").alias("fresh"),
         F.sum("_h").cast("long").alias("held"),
         F.sum(F.least("_f", "_h")).cast("long").alias("matched"),
