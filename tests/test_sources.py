@@ -77,3 +77,14 @@ def test_station_csv_matched_by_name(spark, scratch):
     assert rows["A"].AA1 == "01,0002,9,5" and rows["A"].SLP == "10100,1"
     assert rows["B"].AA1 == "01,0003,9,5" and rows["B"].SLP == "10200,1" and rows["B"].CIG == "2,1"
     assert rows["C"].AA1 is None and rows["C"].REPORT_TYPE == "SOD  " and rows["C"].CIG == "3,1"
+
+
+def test_station_history_keeps_leading_zeros(spark, scratch):
+    from isobar.operators.dimensions import clean_locations
+    from isobar.sources.delimited import read_station_history
+
+    _write(f"{scratch}/history.csv",
+           "USAF,WBAN,STATION NAME,CTRY,STATE,ICAO,LAT,LON,ELEV(M),BEGIN,END\n"
+           "010010,03017,DELTA,NO,,,+70.933,-008.667,-0999.9,19310101,20240915\n")
+    row = clean_locations(read_station_history(spark, f"{scratch}/history.csv")).first()
+    assert (row.usaf, row.wban, row.station, row.elevation) == ("010010", "03017", "01001003017", -3280.51)
