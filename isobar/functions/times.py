@@ -54,3 +54,13 @@ def seconds_index(ts: str | Column) -> Column:
     """Seconds since 1970-01-01T00 of a ``timestamp_ntz`` (zone free, monotone)."""
     t = _col(ts)
     return hour_index(t) * 3600 + F.minute(t) * 60 + F.second(t)
+
+
+def ntz_literal(value) -> Column:
+    """A ``timestamp_ntz`` literal for a naive datetime (or ISO text), independent of any time zone.
+
+    Built from text: a Python ``datetime`` literal would be read as an instant
+    in the Python process's zone and then shifted into the session's zone.
+    """
+    text = value.isoformat(sep=" ") if hasattr(value, "isoformat") else str(value).replace("T", " ")
+    return F.lit(text).cast("timestamp_ntz")

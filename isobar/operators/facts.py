@@ -54,13 +54,15 @@ def period_slice(facts: DataFrame, year: int, month: int | None = None) -> DataF
     """
     import datetime as dt
 
+    from isobar.functions.times import ntz_literal
+
     start = dt.datetime(year, month or 1, 1)
     if month:
         end = dt.datetime(year + (month == 12), month % 12 + 1, 1)
     else:
         end = dt.datetime(year + 1, 1, 1)
     return facts.where(
-        (F.col("date") >= F.lit(start).cast("timestamp_ntz")) & (F.col("date") < F.lit(end).cast("timestamp_ntz"))
+        (F.col("date") >= ntz_literal(start)) & (F.col("date") < ntz_literal(end))
     )
 
 

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isobar.functions.keys import file_extension_part, file_name_of_path, year_folder_of_path
-from isobar.functions.times import parse_obs_time
+from isobar.functions.times import ntz_literal, parse_obs_time
 from isobar.operators.decode import (
     FACT_COLUMNS,
     RAW_COLUMNS,
@@ -232,7 +232,7 @@ def replace_months(
     ids = F.lit(first_id).cast("long") + F.monotonically_increasing_id()
     fresh = _with_partitions(
         obs.select(ids.alias("id"), *[F.col(c) for c in FACT_COLUMNS[1:-1]],
-                   F.lit(loaded_at).cast("timestamp_ntz").alias("timestamp"))
+                   ntz_literal(loaded_at).alias("timestamp"))
     )
     (
         _clustered(fresh).write.mode("overwrite")
@@ -313,7 +313,7 @@ def replace_dimension(
     loaded_at = loaded_at or _dt.datetime.now().replace(microsecond=0)
     keyed = rows.select(
         (F.monotonically_increasing_id() + 1).alias(id_column), *rows.columns,
-        F.lit(loaded_at).cast("timestamp_ntz").alias("timestamp"),
+        ntz_literal(loaded_at).alias("timestamp"),
     )
     keyed.write.mode("overwrite").parquet(wh.dimension(name))
     return spark.read.parquet(wh.dimension(name))

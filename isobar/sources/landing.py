@@ -9,6 +9,8 @@ the CSV parser.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,8 +39,10 @@ def landed_listing(spark: SparkSession, root: str) -> DataFrame:
     entries = []
     while it.hasNext():
         st = it.next()
-        entries.append((st.getPath().toString(), int(st.getLen()), int(st.getModificationTime())))
-    files = spark.createDataFrame(entries, "path string, length long, mtime_ms long")
+        mtime = _dt.datetime.fromtimestamp(st.getModificationTime() / 1000, _dt.timezone.utc).replace(tzinfo=None)
+        entries.append((st.getPath().toString(), int(st.getLen()), mtime))
+    # Modification times as naive UTC, whatever the session's zone.
+    files = spark.createDataFrame(entries, "path string, length long, mtime timestamp_ntz")
     rel = _relative(F.col("path"), root)
     parts = F.split(rel, "/")
     folder = F.when(F.size(parts) > 2, F.element_at(parts, -2)).otherwise(F.lit(""))
@@ -47,7 +51,7 @@ def landed_listing(spark: SparkSession, root: str) -> DataFrame:
         folder.alias("folder"),
         F.element_at(parts, -1).alias("file_name"),
         F.col("length").alias("size_bytes"),
-        F.timestamp_millis("mtime_ms").cast("timestamp_ntz").alias("modified_at"),
+        F.col("mtime").alias("modified_at"),
     )
 
 

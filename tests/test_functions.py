@@ -162,3 +162,26 @@ def test_region_conflicts_stop_a_checked_load(spark):
     }
     with pytest.raises(RegionConflictError):
         assert_no_region_conflicts(region_problems(regions, zones))
+
+
+def test_period_and_load_time_literals_ignore_zones(spark, scratch):
+    from isobar.operators.facts import period_slice
+    from isobar.plans import warehouse as wh
+
+    facts = spark.createDataFrame(
+        [(1, "S", dt.datetime(2024, 9, 1, 0, 30), "7", "FM-15", 1.0, 1.0, 1.0, 1.0, 1.0, 30.0, 0.0, dt.datetime(2024, 9, 2))],
+        "id long, station string, date timestamp_ntz, source string, report_type string, wnd double, cig double, "
+        "vis double, tmp double, dew double, slp double, prp double, timestamp timestamp_ntz",
+    )
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        assert period_slice(facts, 2024, 9).count() == 1
+        w = wh.Warehouse(f"{scratch}/w")
+        wh.adopt_fact_table(facts, w)
+        raw = _raw(spark, [line(DATE="2024-09-03T00:00:00")])
+        wh.replace_period(spark, w, raw, 2024, 9, dt.datetime(2025, 1, 15))
+        stamps = {r.timestamp for r in wh.read_facts(spark, w).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert stamps == {dt.datetime(2025, 1, 15)}
