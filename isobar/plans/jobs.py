@@ -40,10 +40,12 @@ def _locations(t: Tables) -> DataFrame:
 # ---------------------------------------------------------------- decoding
 
 def kept_report_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw lines of the loaded report types (FM-12 and FM-15, exact text), all columns as landed."""
     return decode.kept_report_types(_t(spark, data_dir).reports).select("file_path", *decode.RAW_COLUMNS)
 
 
 def decode_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Kept raw lines decoded into typed observations in US units."""
     return decode.decode_observations(_t(spark, data_dir).reports)
 
 
@@ -55,6 +57,7 @@ def validate_raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fact_row_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A deterministic id per decoded row: station, time and an ordinal among equal station-times."""
     obs = decode.decode_observations(_t(spark, data_dir).reports)
     return decode.with_fact_row_ids(obs).select("row_id", "station", "date", "report_type", "ordinal")
 
@@ -62,10 +65,12 @@ def fact_row_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- dimensions
 
 def station_key_from_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station-list line's 11-character key, restoring WBAN's lost leading zeros."""
     return dimensions.station_keys(_t(spark, data_dir).history)
 
 
 def normalize_utc_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Zone offset text rewritten as 'sign blank hours'."""
     return dimensions.normalized_offsets(_t(spark, data_dir).zones)
 
 
@@ -106,35 +111,42 @@ def load_time_zones(spark: SparkSession, data_dir: str, loaded_at=DEFAULT_LOAD_T
 
 
 def region_lookup_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lookup lines with problems: repeats, conflicting states, stray blanks, odd case, unknown zones."""
     t = _t(spark, data_dir)
     return dimensions.region_problems(t.regions, t.zones)
 
 
 def repeated_station_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Station keys listed more than once in the station list (they multiply fact rows in joins)."""
     return dimensions.repeated_station_keys(_t(spark, data_dir).history)
 
 
 # ---------------------------------------------------------------- facts and mart
 
 def plausible_mart_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact rows fit for pressure analysis: hourly reports with plausible pressure and precipitation."""
     return enrich.plausible_rows(_t(spark, data_dir).facts)
 
 
 def enrich_station_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact rows with station name, state, region and sub-region from the dimensions."""
     t = _t(spark, data_dir)
     return enrich.enrich_station_region(t.facts, _locations(t), t.regions)
 
 
 def observation_calendar_parts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Year, month, day and hour of each observation time as stored."""
     return enrich.calendar_parts(_t(spark, data_dir).facts)
 
 
 def local_standard_time_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each matched reading with its region's zone, offset and local standard time."""
     t = _t(spark, data_dir)
     return enrich.local_standard_time(t.facts, _locations(t), t.regions, dimensions.clean_time_zones(t.zones))
 
 
 def orphan_station_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stations whose fact rows the mart loses: no location, or no region for its state."""
     t = _t(spark, data_dir)
     return enrich.orphan_stations(t.facts, _locations(t), t.regions)
 
@@ -153,6 +165,7 @@ def build_pressure_mart(spark: SparkSession, data_dir: str, stations=None) -> Da
 
 
 def pressure_lag_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station, pressure minus the pressure 3, 6 and 24 rows earlier, over the whole fact table."""
     return pressure.pressure_lag_deltas(_t(spark, data_dir).facts)
 
 
@@ -171,51 +184,63 @@ def mart_station_lookup(spark: SparkSession, data_dir: str, station: str | None
 
 
 def region_daily_pressure_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per region, sub-region and day: stations, readings, mean and lowest 24-reading change, falls."""
     return pressure.region_daily_pressure_change(pressure_mart_rows(spark, data_dir))
 
 
 def top_pressure_falls_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten steepest 3-reading pressure falls of each region."""
     return pressure.top_pressure_falls(pressure_mart_rows(spark, data_dir))
 
 
 def pressure_variability_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stations ranked within their region by mean absolute 24-reading change."""
     return pressure.pressure_variability_rank(pressure_mart_rows(spark, data_dir))
 
 
 def approx_pressure_change_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate quantiles of the 24-reading change per region."""
     return pressure.pressure_change_quantiles(pressure_mart_rows(spark, data_dir))
 
 
 def precipitation_by_pressure_tendency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rain frequency and mean amount per 0.02 inHg band of 3-reading change."""
     return pressure.precipitation_by_tendency(_t(spark, data_dir).facts)
 
 
 def station_daily_pressure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily pressure summary per station from plausible hourly readings."""
     return pressure.station_daily_pressure(_t(spark, data_dir).facts)
 
 
 def time_based_pressure_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pressure change against the latest reading 3, 6 and 24 clock hours earlier."""
     return pressure.time_based_change(_t(spark, data_dir).facts)
 
 
 def hourly_resampled_pressure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A regular hourly pressure series per station, carrying a reading forward up to 3 hours."""
     return pressure.hourly_resampled_pressure(_t(spark, data_dir).facts)
 
 
 def gap_filled_hourly_pressure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly pressure with gaps of up to 6 hours filled by straight lines."""
     return pressure.gap_filled_hourly_pressure(_t(spark, data_dir).facts)
 
 
 def pressure_fall_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of consecutive falling readings per station, with start, end, steps and depth."""
     return pressure.pressure_fall_episodes(_t(spark, data_dir).facts)
 
 
 def station_pressure_vs_sub_region_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How closely each station's daily mean pressure follows its sub-region's."""
     t = _t(spark, data_dir)
     return pressure.station_vs_sub_region(t.facts, _locations(t), t.regions)
 
 
 def region_monthly_precipitation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly precipitation totals and wet share per region and sub-region."""
     t = _t(spark, data_dir)
     return climate.region_monthly_precipitation(t.facts, _locations(t), t.regions)
 
@@ -229,6 +254,7 @@ def _fresh_warehouse(spark: SparkSession, data_dir: str, label: str) -> wh_plan.
 
 
 def ingest_year_files(spark: SparkSession, data_dir: str, year=DEFAULT_YEAR) -> DataFrame:
+    """Consolidate one year's station files into the raw yearly table (replacing that year only)."""
     wh = wh_plan.Warehouse(run_folder(spark, "ingest"))
     return wh_plan.ingest_year(spark, wh, _t(spark, data_dir).reports, year)
 
@@ -254,6 +280,7 @@ def reload_year_observations(spark: SparkSession, data_dir: str, year=DEFAULT_YE
 
 def reload_month_observations(spark: SparkSession, data_dir: str, year=DEFAULT_YEAR, month=DEFAULT_MONTH,
                               loaded_at=DEFAULT_LOAD_TIME) -> DataFrame:
+    """Replace one month of the fact table with freshly decoded lines; return the table."""
     wh = _fresh_warehouse(spark, data_dir, "reload-month")
     wh_plan.replace_period(spark, wh, _t(spark, data_dir).reports, year, month, load_time(loaded_at))
     return wh_plan.read_facts(spark, wh)
@@ -277,6 +304,7 @@ def publish_month_to_second_warehouse(
 
 
 def export_year_snapshot(spark: SparkSession, data_dir: str, year=DEFAULT_YEAR) -> DataFrame:
+    """Write one year of the fact table as a Parquet snapshot and return it."""
     wh = _fresh_warehouse(spark, data_dir, "export")
     return wh_plan.export_year_snapshot(spark, wh, year)
 
@@ -340,34 +368,41 @@ def refresh_period_entry(spark: SparkSession, data_dir: str, year=DEFAULT_YEAR,
 # ---------------------------------------------------------------- audits
 
 def landed_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed station files as (year, station) pairs: year folders and CSV names only."""
     return audit.landed_inventory(_t(spark, data_dir).files)
 
 
 def loaded_station_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct (year, station) pairs the fact table holds, with row counts, sorted."""
     return audit.loaded_station_years(_t(spark, data_dir).facts)
 
 
 def list_unloaded_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed station files whose year and station have no fact rows, with the total."""
     t = _t(spark, data_dir)
     return audit.unloaded_files(t.files, t.facts)
 
 
 def unloaded_file_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per year folder, the number of landed station files never loaded."""
     t = _t(spark, data_dir)
     return audit.unloaded_file_count(t.files, t.facts)
 
 
 def download_manifest(spark: SparkSession, data_dir: str, year=DEFAULT_YEAR,
                       base_url: str = DEFAULT_ARCHIVE_URL) -> DataFrame:
+    """Archive address and local path to fetch again for each station file held for a year."""
     return audit.download_manifest(_t(spark, data_dir).files, str(year), base_url)
 
 
 def yearly_record_checksum(spark: SparkSession, data_dir: str, year=DEFAULT_YEAR) -> DataFrame:
+    """Per CSV file of a year: lines naming FM-12 or FM-15 anywhere, with a running total."""
     t = _t(spark, data_dir)
     return audit.yearly_record_checksum(t.files, t.reports, str(year))
 
 
 def checksum_vs_loaded(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per year folder: records expected from the files against rows loaded."""
     t = _t(spark, data_dir)
     return audit.checksum_vs_loaded(t.files, t.reports, t.facts)
 
@@ -375,56 +410,69 @@ def checksum_vs_loaded(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- quality and climate
 
 def duplicate_report_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of raw lines sharing station, time and report type: exact copies or conflicts."""
     return quality.duplicate_report_audit(_t(spark, data_dir).reports)
 
 
 def missing_code_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station and year: how often each measurement carries its missing-value code."""
     return quality.missing_code_profile(_t(spark, data_dir).reports)
 
 
 def late_line_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month: kept lines landed after the month ended, which a month reload must pick up."""
     return quality.late_line_arrivals(_t(spark, data_dir).reports)
 
 
 def out_of_period_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines dated in a year other than their file's year folder."""
     return quality.out_of_period_lines(_t(spark, data_dir).reports)
 
 
 def report_type_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw lines per station, year, report type and source."""
     return quality.report_type_mix(_t(spark, data_dir).reports)
 
 
 def history_period_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stations reporting outside their listed active period, or with no valid listing."""
     t = _t(spark, data_dir)
     return quality.history_period_mismatch(t.reports, _locations(t))
 
 
 def warehouse_drift_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station and month: held fact rows against a fresh decode of today's files."""
     t = _t(spark, data_dir)
     return quality.warehouse_drift(t.reports, t.facts)
 
 
 def station_outage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gaps longer than three hours between consecutive hourly reports of a station."""
     return quality.station_outage_gaps(_t(spark, data_dir).reports)
 
 
 def daily_temperature_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily temperature and dew point extremes per station, missing codes left out."""
     return climate.daily_temperature_extremes(_t(spark, data_dir).reports)
 
 
 def monthly_station_climate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly climate means per station from hourly reports, missing codes left out."""
     return climate.monthly_station_climate(_t(spark, data_dir).reports)
 
 
 def station_year_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of the hours of each station-year that have an hourly report."""
     return climate.station_year_completeness(_t(spark, data_dir).reports)
 
 
 def approx_distinct_stations_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct reporting stations per day and report type."""
     return climate.approx_distinct_stations_per_day(_t(spark, data_dir).reports)
 
 
 def heavy_hitter_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stations delivering at least 1% of all raw lines."""
     return climate.heavy_hitter_stations(_t(spark, data_dir).reports)
 
 
@@ -438,18 +486,21 @@ def rain_after_pressure_fall_model(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def next_pressure_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pressure forecast 3, 6 and 24 readings ahead for every plausible reading."""
     from isobar.operators.models import pressure_forecast
 
     return pressure_forecast(_t(spark, data_dir).facts)
 
 
 def reading_anomaly_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decoded readings that break learned station norms: spikes, far-off values, out of bounds."""
     from isobar.operators.models import reading_anomalies
 
     return reading_anomalies(_t(spark, data_dir).reports)
 
 
 def station_pressure_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stations clustered by their daily pressure cycle and seasonal profile."""
     from isobar.operators.models import station_clusters
 
     return station_clusters(_t(spark, data_dir).facts)
