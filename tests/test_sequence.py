@@ -70,3 +70,23 @@ def test_blocked_plan_has_no_single_station_partition(seq):
     got = ordered_lags(seq, "station", ["date", "slp", "id"], ["slp"], [3], 50)
     plan = got._jdf.queryExecution().executedPlan().toString()
     assert "_seq_blk" in plan
+
+
+def test_mart_and_gaps_with_hot_station_blocks_match_plain(spark, sf001):
+    """On the landed tables, cutting busy stations into small blocks changes no result."""
+    from collections import Counter
+
+    from isobar.operators import dimensions, pressure, quality
+    from isobar.sources.tables import Tables
+
+    t = Tables(spark, sf001)
+    loc = dimensions.clean_locations(t.history)
+    plain = Counter(pressure.pressure_mart(t.facts, loc, t.regions).collect())
+    split = Counter(pressure.pressure_mart(t.facts, loc, t.regions, block_rows=300).collect())
+    assert plain == split
+    assert Counter(quality.station_outage_gaps(t.reports).collect()) == Counter(
+        quality.station_outage_gaps(t.reports, block_rows=250).collect()
+    )
+    assert Counter(pressure.time_based_change(t.facts).collect()) == Counter(
+        pressure.time_based_change(t.facts, block_rows=400).collect()
+    )
