@@ -41,8 +41,9 @@ def refresh_period(
     y = wh_plan._check_year(year)
     m = wh_plan._check_month(month)
     loaded_at = loaded_at or _dt.datetime.now().replace(microsecond=0)
-    wh_plan.ingest_year(spark, wh, reports, y)
-    result = wh_plan.replace_period(spark, wh, reports, y, m, loaded_at)
+    raw = wh_plan.ingest_year(spark, wh, reports, y)
+    # The period is loaded from the raw year just ingested: one partition, not every landed line.
+    result = wh_plan.replace_period(spark, wh, raw, y, m, loaded_at)
     wh_plan.export_year_snapshot(spark, wh, y)
     facts = wh_plan.read_facts(spark, wh)
     checks = audit.checksum_vs_loaded(files, reports, facts).where(F.col("year") == str(y))

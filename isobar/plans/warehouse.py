@@ -185,6 +185,9 @@ def replace_months(
     """Replace several (year, month) periods in one pass: one decode, one partition swap.
 
     Each month takes the kept lines of its year's files dated in that month.
+    ``reports`` is either landed lines with their ``file_path`` or the raw
+    yearly table (``year`` plus the eleven text columns, see :func:`read_raw_year`),
+    whose year partitions are then read alone.
     A month with undecodable kept lines blocks the whole run, changing
     nothing; with ``skip_blocked`` such months are left as they are instead
     and reported under ``blocked``, and the other months are replaced.
@@ -197,6 +200,9 @@ def replace_months(
     years = sorted({str(y) for y, _ in months})
     t = parse_obs_time("DATE")
     period = (F.year(t) * 100 + F.month(t)).isin(keys)
+    if "file_path" not in reports.columns:
+        # Lines from the raw yearly table: its partition column is the year folder.
+        reports = reports.withColumn("file_path", F.concat(F.lit("raw/"), F.col("year"), F.lit("/lines")))
     scope = reports.where(year_folder_of_path("file_path").isin(years))
     kept = kept_report_types(scope)
     # One pass over the kept lines: the months the new data covers, and how many
