@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from isobar.functions.keys import file_name_of_path, is_station_csv, station_from_file_name
+from isobar.functions.keys import is_station_csv, station_from_file_name
 
 # Text the record checksum looks for anywhere in a line.
 CHECKSUM_MARKERS = ("FM-12", "FM-15")
