@@ -396,9 +396,18 @@ def download_manifest(spark: SparkSession, data_dir: str, year=DEFAULT_YEAR,
 
 
 def yearly_record_checksum(spark: SparkSession, data_dir: str, year=DEFAULT_YEAR) -> DataFrame:
-    """Per CSV file of a year: lines naming FM-12 or FM-15 anywhere, with a running total."""
+    """Per CSV file of a year: lines naming FM-12 or FM-15 anywhere, with a running total.
+
+    The per-file counts and the year's file count and record total are
+    written as audit tables under a new run folder; the per-file table is
+    returned.
+    """
     t = _t(spark, data_dir)
-    return audit.yearly_record_checksum(t.files, t.reports, str(year))
+    folder = run_folder(spark, "checksum")
+    audit.yearly_record_checksum(t.files, t.reports, str(year)).write.parquet(f"{folder}/files")
+    per_file = spark.read.parquet(f"{folder}/files")
+    audit.checksum_totals(per_file).withColumn("year", F.lit(str(year))).write.parquet(f"{folder}/totals")
+    return per_file
 
 
 def checksum_vs_loaded(spark: SparkSession, data_dir: str) -> DataFrame:
