@@ -7,8 +7,8 @@ one station holds a third of all rows that task holds a third of the data.
 
 These operators first count rows per station (a partial aggregation, cheap
 and balanced).  Stations above ``block_rows`` rows are *hot*: their time line
-is cut into blocks of roughly ``block_rows`` rows each, and the window runs
-per ``(station, block)``.  Values that must cross a block boundary (the first
+is cut into spans of time holding roughly ``block_rows`` rows each, and the
+window runs per ``(station, block)``.  Values that must cross a block boundary (the first
 ``k`` rows of a block need the last ``k`` rows before it; a running fill needs
 the last value of earlier blocks) are exchanged through small tables whose
 size is bounded by the number of blocks, about ``rows / block_rows``, so they
@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from isobar.functions.times import hour_index
+from isobar.functions.times import seconds_index
 
 # Rows per window task for a hot station.  Sized so a block sorts in memory on a
 # typical executor while keeping the boundary tables tiny.
@@ -62,7 +62,7 @@ def block_by_time(df: DataFrame, key: str, ts: str, block_rows: int = DEFAULT_BL
     broadcast back to the rows.
     """
     spark: SparkSession = df.sparkSession
-    h = hour_index(ts)
+    h = seconds_index(ts)
     hot_rows = (
         df.where(F.col(ts).isNotNull())
         .groupBy(key)
@@ -72,17 +72,17 @@ def block_by_time(df: DataFrame, key: str, ts: str, block_rows: int = DEFAULT_BL
             F.col(key).alias("_hot_key"),
             F.greatest(
                 F.lit(1), F.floor((F.col("h1") - F.col("h0") + 1) * block_rows / F.col("n"))
-            ).cast("long").alias("_hours_per_block"),
+            ).cast("long").alias("_seconds_per_block"),
         )
         .collect()
     )
     if not hot_rows:
         return Blocked(df.withColumn(_BLK, F.lit(0).cast("long")).withColumn(_HOT, F.lit(False)), key, False)
-    hot = spark.createDataFrame(hot_rows, "_hot_key string, _hours_per_block long")
+    hot = spark.createDataFrame(hot_rows, "_hot_key string, _seconds_per_block long")
     joined = df.join(F.broadcast(hot), F.col(key) == F.col("_hot_key"), "left")
-    blk = F.coalesce(F.floor(h / F.col("_hours_per_block")).cast("long"), F.lit(0).cast("long"))
+    blk = F.coalesce(F.floor(h / F.col("_seconds_per_block")).cast("long"), F.lit(0).cast("long"))
     out = joined.withColumn(_BLK, blk).withColumn(_HOT, F.col("_hot_key").isNotNull())
-    return Blocked(out.drop("_hot_key", "_hours_per_block"), key, True)
+    return Blocked(out.drop("_hot_key", "_seconds_per_block"), key, True)
 
 
 def _with_global_rank(b: Blocked, order: Sequence[str | Column]) -> DataFrame:
