@@ -153,3 +153,66 @@ FROM ({rows}) GROUP BY 1, 2, 3, 4
 
 
 REGION_MONTHLY_PRECIPITATION_SQL = _region_monthly_sql()
+
+
+# Aviation flight-category limits: ceiling in feet, visibility in statute miles.
+FLIGHT_CATEGORY_LIMITS = (("LIFR", 500, 1.0), ("IFR", 1000, 3.0), ("MVFR", 3000, 5.0))
+FEET_PER_METRE = 3.28084
+METRES_PER_MILE = 1609.344
+UNLIMITED_CEILING_CODE = 22000
+MISSING_CEILING_CODE = 99999
+MISSING_VISIBILITY_CODE = 999999
+
+
+def flight_category_mix(reports: DataFrame) -> DataFrame:
+    """Monthly mix of flight categories per station from hourly reports.
+
+    Ceiling (``CIG`` part 0, metres; 22000 means no ceiling) and visibility
+    (``VIS`` part 0, metres) are read from the raw groups at full precision.
+    A report is LIFR below 500 ft or 1 mile, IFR below 1000 ft or 3 miles,
+    MVFR at most 3000 ft or 5 miles, VFR otherwise; UNKNOWN when either value
+    is missing.  Counts are per station, year and month of hourly reports.
+    """
+    from isobar.functions.packed import packed_part
+
+    rows = reports.where(F.col("REPORT_TYPE") == "FM-15").select(
+        F.col("STATION").alias("station"), parse_obs_time("DATE").alias("t"),
+        packed_part("CIG", 0).alias("_cig_m"), packed_part("VIS", 0).alias("_vis_m"),
+    )
+    cig_ft = F.when(F.col("_cig_m") == UNLIMITED_CEILING_CODE, F.lit(None)).otherwise(
+        F.col("_cig_m") * FEET_PER_METRE
+    )
+    vis_mi = F.col("_vis_m") / METRES_PER_MILE
+    unknown = (
+        F.col("_cig_m").isNull() | F.col("_vis_m").isNull()
+        | (F.col("_cig_m") == MISSING_CEILING_CODE) | (F.col("_vis_m") == MISSING_VISIBILITY_CODE)
+    )
+    category = F.when(unknown, F.lit("UNKNOWN"))
+    for name, ceiling, vis in FLIGHT_CATEGORY_LIMITS[:2]:
+        category = category.when(F.coalesce(cig_ft < ceiling, F.lit(False)) | (vis_mi < vis), F.lit(name))
+    name, ceiling, vis = FLIGHT_CATEGORY_LIMITS[2]
+    category = category.when(F.coalesce(cig_ft <= ceiling, F.lit(False)) | (vis_mi <= vis), F.lit(name))
+    category = category.otherwise(F.lit("VFR"))
+    tagged = rows.where(F.col("t").isNotNull()).withColumn("category", category)
+    return tagged.groupBy("station", F.year("t").alias("year"), F.month("t").alias("month")).agg(
+        F.count(F.lit(1)).alias("reports"),
+        *[F.count_if(F.col("category") == c).alias(c.lower()) for c in ("VFR", "MVFR", "IFR", "LIFR", "UNKNOWN")],
+    )
+
+
+FLIGHT_CATEGORY_MIX_SQL = """
+WITH r AS (SELECT STATION AS station, CAST(strptime(DATE, '%Y-%m-%dT%H:%M:%S') AS TIMESTAMP) AS t,
+                  TRY_CAST(string_split(CIG, ',')[1] AS DOUBLE) AS c, TRY_CAST(string_split(VIS, ',')[1] AS DOUBLE) AS v
+           FROM station_reports WHERE REPORT_TYPE = 'FM-15'),
+     k AS (SELECT station, t,
+                  CASE WHEN c IS NULL OR v IS NULL OR c = 99999 OR v = 999999 THEN 'UNKNOWN'
+                       WHEN (c <> 22000 AND c * 3.28084 < 500) OR v / 1609.344 < 1 THEN 'LIFR'
+                       WHEN (c <> 22000 AND c * 3.28084 < 1000) OR v / 1609.344 < 3 THEN 'IFR'
+                       WHEN (c <> 22000 AND c * 3.28084 <= 3000) OR v / 1609.344 <= 5 THEN 'MVFR'
+                       ELSE 'VFR' END AS cat FROM r WHERE t IS NOT NULL)
+SELECT station, CAST(year(t) AS INTEGER) AS year, CAST(month(t) AS INTEGER) AS month, count(*) AS reports,
+       count(*) FILTER (WHERE cat = 'VFR') AS vfr, count(*) FILTER (WHERE cat = 'MVFR') AS mvfr,
+       count(*) FILTER (WHERE cat = 'IFR') AS ifr, count(*) FILTER (WHERE cat = 'LIFR') AS lifr,
+       count(*) FILTER (WHERE cat = 'UNKNOWN') AS unknown
+FROM k GROUP BY 1, 2, 3
+"""

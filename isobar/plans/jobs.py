@@ -475,6 +475,11 @@ def station_year_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     return climate.station_year_completeness(_t(spark, data_dir).reports)
 
 
+def flight_category_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly mix of aviation flight categories (VFR, MVFR, IFR, LIFR) per station from hourly reports."""
+    return climate.flight_category_mix(_t(spark, data_dir).reports)
+
+
 def approx_distinct_stations_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct reporting stations per day and report type."""
     return climate.approx_distinct_stations_per_day(_t(spark, data_dir).reports)

@@ -185,3 +185,19 @@ def test_period_and_load_time_literals_ignore_zones(spark, scratch):
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
     assert stamps == {dt.datetime(2025, 1, 15)}
+
+
+def test_flight_categories_at_their_limits(spark):
+    from isobar.operators.climate import flight_category_mix
+
+    cases = [
+        ("22000,1,9,N", "016093,1,9,9"),  # no ceiling, 10 miles: VFR
+        ("00914,1,9,N", "016093,1,9,9"),  # 2999 ft: MVFR
+        ("00300,1,9,N", "016093,1,9,9"),  # 984 ft: IFR
+        ("22000,1,9,N", "001000,1,9,9"),  # 0.62 miles: LIFR
+        ("99999,9,9,N", "016093,1,9,9"),  # ceiling missing: UNKNOWN
+        ("22000,1,9,N", "008047,1,9,9"),  # 5.0 miles: MVFR
+    ]
+    rows = [line(CIG=c, VIS=v, DATE=f"2024-09-01T0{i}:00:00") for i, (c, v) in enumerate(cases)]
+    r = flight_category_mix(_raw(spark, rows)).first()
+    assert (r.reports, r.vfr, r.mvfr, r.ifr, r.lifr, r.unknown) == (6, 1, 2, 1, 1, 1)
