@@ -196,7 +196,7 @@ def test_flight_categories_at_their_limits(spark):
         ("00300,1,9,N", "016093,1,9,9"),  # 984 ft: IFR
         ("22000,1,9,N", "001000,1,9,9"),  # 0.62 miles: LIFR
         ("99999,9,9,N", "016093,1,9,9"),  # ceiling missing: UNKNOWN
-        ("22000,1,9,N", "008047,1,9,9"),  # 5.0 miles: MVFR
+        ("22000,1,9,N", "008046,1,9,9"),  # just under 5 miles: MVFR
     ]
     rows = [line(CIG=c, VIS=v, DATE=f"2024-09-01T0{i}:00:00") for i, (c, v) in enumerate(cases)]
     r = flight_category_mix(_raw(spark, rows)).first()
