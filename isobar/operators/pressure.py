@@ -48,7 +48,10 @@ def pressure_mart(
     if stations:
         rows = rows.where(F.col("station").isin(*stations))
     joined = with_station_region(rows, locations, regions)
-    lagged = ordered_lags(joined, "station", ["date", "slp"], ["slp"], MART_LAGS, block_rows)
+    # Rows a repeated key multiplies are equal in (date, slp); the names break
+    # those ties so each copy always gets the same lags.
+    order = ["date", "slp", "station_name", "state", "region", "sub_region"]
+    lagged = ordered_lags(joined, "station", order, ["slp"], MART_LAGS, block_rows)
     diffs = [
         F.coalesce(exact_difference(F.col("slp"), F.col(f"slp_lag{k}")), F.lit(0.0)).alias(f"slp_{k}hr_diff")
         for k in MART_LAGS
@@ -344,7 +347,7 @@ SELECT station, station_name, region, sub_region, state, date,
        CAST(day(date) AS INTEGER) AS rdg_day, CAST(hour(date) AS INTEGER) AS rdg_hour,
        {diffs}
 FROM ({rows})
-WINDOW w AS (PARTITION BY station ORDER BY date, slp)
+WINDOW w AS (PARTITION BY station ORDER BY date, slp, station_name, state, region, sub_region)
 """
 
 
