@@ -64,3 +64,26 @@ def ntz_literal(value) -> Column:
     """
     text = value.isoformat(sep=" ") if hasattr(value, "isoformat") else str(value).replace("T", " ")
     return F.lit(text).cast("timestamp_ntz")
+
+
+def truncate_to_hour(ts: str | Column) -> Column:
+    """The whole hour of a ``timestamp_ntz``, still ``timestamp_ntz`` and zone free.
+
+    ``date_trunc`` works on zoned timestamps, so it would shift naive times
+    through the session's zone (and lose or double an hour at DST changes).
+    """
+    t = _col(ts)
+    return F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.lit(0), F.lit(0))
+
+
+def format_obs_time(ts: str | Column) -> Column:
+    """A ``timestamp_ntz`` as ``yyyy-MM-ddTHH:mm:ss`` text, zone free."""
+    text = _col(ts).cast("string")
+    return F.concat(F.substring(text, 1, 10), F.lit("T"), F.substring(text, 12, 8))
+
+
+def hour_series(first: str | Column, last: str | Column) -> Column:
+    """Array of every whole hour from ``first`` to ``last`` (both whole hours), zone free."""
+    a, b = _col(first), _col(last)
+    steps = F.sequence(F.lit(0).cast("long"), hour_index(b) - hour_index(a))
+    return F.transform(steps, lambda k: a + F.make_dt_interval(hours=k.cast("int")))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from isobar.functions.times import parse_obs_time
+from isobar.functions.times import parse_obs_time, truncate_to_hour
 from isobar.operators.decode import decode_observations
 from isobar.operators.enrich import plausible_rows, with_station_region
 
@@ -58,7 +58,7 @@ def station_year_completeness(reports: DataFrame) -> DataFrame:
         .where(F.col("t").isNotNull())
     )
     per_year = rows.groupBy("station", F.year("t").alias("year")).agg(
-        F.count_distinct(F.date_trunc("hour", "t")).alias("hours_with_report"),
+        F.count_distinct(truncate_to_hour("t")).alias("hours_with_report"),
         F.min("t").alias("first_report"),
         F.max("t").alias("last_report"),
     )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from isobar.functions.packed import packed_part, packed_text, precipitation_depth
-from isobar.functions.times import parse_obs_time
+from isobar.functions.times import format_obs_time, parse_obs_time
 from isobar.functions.units import (
     meters_to_miles,
     tenths_c_to_fahrenheit,
@@ -130,7 +130,7 @@ def with_fact_row_ids(observations: DataFrame, chunk: int = 1_000_000) -> DataFr
         "ordinal", F.col("ordinal").cast("int")
     )
     row_id = F.concat_ws(
-        "|", F.col("station"), F.date_format("date", "yyyy-MM-dd'T'HH:mm:ss"), F.col("ordinal").cast("string")
+        "|", F.col("station"), format_obs_time("date"), F.col("ordinal").cast("string")
     )
     return rows.select(row_id.alias("row_id"), *[F.col(c) for c in cols], "ordinal")
 

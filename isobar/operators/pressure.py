@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from isobar.functions.times import hour_index, seconds_index
+from isobar.functions.times import hour_index, hour_series, seconds_index, truncate_to_hour
 from isobar.functions.units import exact_difference
 from isobar.operators.enrich import plausible_rows, with_station_region
 from isobar.operators.sequence import DEFAULT_BLOCK_ROWS, ordered_fill, ordered_lags
@@ -234,7 +234,7 @@ def time_based_change(facts: DataFrame, hours: Sequence[int] = MART_LAGS,
 def _hour_latest(facts: DataFrame) -> DataFrame:
     """Per station and clock hour, the latest plausible reading in it (ties: smallest slp)."""
     rows = plausible_rows(facts).select("station", "date", "slp")
-    return rows.groupBy("station", F.date_trunc("hour", "date").alias("hour")).agg(
+    return rows.groupBy("station", truncate_to_hour("date").alias("hour")).agg(
         F.max_by(F.struct("date", "slp"), F.struct(F.col("date"), -F.col("slp"))).alias("_last")
     )
 
@@ -243,7 +243,7 @@ def _hour_grid(per_hour: DataFrame) -> DataFrame:
     """Every whole hour from each station's first to its last hour with a reading."""
     span = per_hour.groupBy("station").agg(F.min("hour").alias("_h0"), F.max("hour").alias("_h1"))
     return span.select(
-        "station", F.explode(F.sequence("_h0", "_h1", F.expr("INTERVAL 1 HOUR"))).alias("hour")
+        "station", F.explode(hour_series("_h0", "_h1")).alias("hour")
     )
 
 

@@ -65,7 +65,7 @@ def late_line_arrivals(reports: DataFrame) -> DataFrame:
     kept = reports.where(is_kept_type()).select(
         "STATION", parse_obs_time("DATE").alias("obs"), "landed_at"
     )
-    month_end = F.add_months(F.date_trunc("month", "obs"), 1)
+    month_end = F.add_months(F.trunc(F.to_date("obs"), "month"), 1)
     late = F.col("landed_at") >= month_end
     delay_days = F.floor((seconds_index("landed_at") - seconds_index("obs")) / 86_400)
     return kept.groupBy(F.year("obs").alias("year"), F.month("obs").alias("month")).agg(

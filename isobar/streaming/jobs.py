@@ -136,12 +136,12 @@ def start_hourly_report_counts(
     folds the partials into the current counts, so windows already reported
     are updated when late lines arrive.
     """
-    from isobar.functions.times import parse_obs_time
+    from isobar.functions.times import parse_obs_time, truncate_to_hour
 
     lines = landed_stream(spark, source, schema).where(is_kept_type())
     rows = lines.select(
         F.col("STATION").alias("station"),
-        F.date_trunc("hour", parse_obs_time("DATE")).alias("hour"),
+        truncate_to_hour(parse_obs_time("DATE")).alias("hour"),
         "landed_at",
     )
 

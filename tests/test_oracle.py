@@ -57,6 +57,13 @@ CASES = {
     "type_mix": (lambda t: quality.report_type_mix(t.reports), quality.REPORT_TYPE_MIX_SQL),
     "outages": (lambda t: quality.station_outage_gaps(t.reports), quality.STATION_OUTAGE_GAPS_SQL),
     "completeness": (lambda t: climate.station_year_completeness(t.reports), climate.STATION_YEAR_COMPLETENESS_SQL),
+    "row_ids": (lambda t: decode.with_fact_row_ids(decode.decode_observations(t.reports))
+                .select("row_id", "station", "date", "report_type", "ordinal"), decode.FACT_ROW_IDS_SQL),
+    "time_based": (lambda t: pressure.time_based_change(t.facts), pressure.TIME_BASED_CHANGE_SQL),
+    "hourly": (lambda t: pressure.hourly_resampled_pressure(t.facts), pressure.HOURLY_RESAMPLED_SQL),
+    "episodes": (lambda t: pressure.pressure_fall_episodes(t.facts), pressure.PRESSURE_FALL_EPISODES_SQL),
+    "flight": (lambda t: climate.flight_category_mix(t.reports), climate.FLIGHT_CATEGORY_MIX_SQL),
+    "drift": (lambda t: quality.warehouse_drift(t.reports, t.facts), quality.WAREHOUSE_DRIFT_SQL),
 }
 
 
@@ -71,3 +78,16 @@ def test_matches_sql_on_odd_tables(spark, data_root, case):
     """The small copy with NULLs, repeated rows and repeated keys."""
     build, sql = CASES[case]
     assert_same_bag(build(Tables(spark, f"{data_root}/odd")), f"{data_root}/odd", sql)
+
+
+@pytest.mark.parametrize("case", ["decode", "row_ids", "calendar", "local_time", "mart", "outages", "completeness",
+                                  "late_lines", "time_based", "hourly", "episodes"])
+def test_results_do_not_depend_on_the_session_zone(spark, sf001, case):
+    """Observation times are naive: a session zone with DST changes must not move them."""
+    build, sql = CASES[case]
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        assert_same_bag(build(Tables(spark, sf001)), sf001, sql)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
