@@ -185,10 +185,12 @@ def start_pressure_mart(
 
     Each micro-batch appends its decoded rows to a streamed fact store laid out
     by station part and batch id (a replay overwrites its own partitions, so it
-    is harmless), then recomputes the
-    mart for the hash parts holding the batch's stations from those stations'
-    whole history, and swaps those parts into the mart table.  A late line
-    thus corrects the lags of every later row of its station.
+    is harmless).  Then only the stations the batch touched are recomputed,
+    from their whole history: the fact store is pruned to their hash parts and
+    semi-joined to the batch's stations.  The new rows are staged and upserted
+    into the mart by station, so only the parts holding those stations are
+    rewritten.  A late line thus corrects the lags of every later row of its
+    station, and adding lines never removes a station's mart rows.
     """
     lines = landed_stream(spark, source, schema)
     obs = decode_observations(lines)
@@ -205,23 +207,20 @@ def start_pressure_mart(
             .partitionBy("station_part", "batch_id")
             .parquet(facts_path)
         )
-        touched = [r[0] for r in s.read.parquet(facts_path).where(F.col("batch_id") == batch_id)
-                   .select("station_part").distinct().collect()]
+        mine = s.read.parquet(facts_path).where(F.col("batch_id") == batch_id)
+        touched = [r[0] for r in mine.select("station_part").distinct().collect()]
         if not touched:
             return
-        # Partition pruning: only the touched parts' folders are read.
-        scope = s.read.parquet(facts_path).where(F.col("station_part").isin(touched)).drop("station_part", "batch_id")
-        mart = pressure_mart(scope, locations, regions).withColumn("station_part", station_part("station", parts))
+        stations = mine.select("station").distinct()
+        # Partition pruning to the touched parts, then only the touched stations.
+        scope = (
+            s.read.parquet(facts_path).where(F.col("station_part").isin(touched))
+            .join(stations, "station", "left_semi")
+            .drop("station_part", "batch_id")
+        )
         staged = f"{staging}/{uuid.uuid4().hex}"
-        mart.write.mode("errorifexists").parquet(staged)
-        rows = s.read.parquet(staged)
-        present = {r[0] for r in rows.select("station_part").distinct().collect()}
-        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-            "station_part"
-        ).parquet(mart_path)
-        for p in set(touched) - present:
-            empty = s.createDataFrame([], rows.drop("station_part").schema)
-            empty.write.mode("overwrite").parquet(f"{mart_path}/station_part={p}")
+        pressure_mart(scope, locations, regions).write.mode("errorifexists").parquet(staged)
+        up.upsert(s, mart_path, s.read.parquet(staged), "station", parts, f"{staging}/upsert")
 
     q = (
         obs.writeStream.foreachBatch(apply)
@@ -233,7 +232,7 @@ def start_pressure_mart(
 
 
 def read_streamed_mart(spark: SparkSession, mart_path: str) -> DataFrame:
-    return spark.read.parquet(mart_path).select(*MART_COLUMNS)
+    return up.read_keyed(spark, mart_path).select(*MART_COLUMNS)
 
 
 # ------------------------------------------------------------------ unloaded file watch
