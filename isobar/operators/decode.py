@@ -121,9 +121,13 @@ def with_fact_row_ids(observations: DataFrame, chunk: int = 1_000_000) -> DataFr
     order = [F.col("report_type"), F.col("source")] + [F.col(m).asc_nulls_first() for m in MEASURES]
     w = Window.partitionBy("station", "date").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     versions = versions.withColumn("_start", F.coalesce(F.sum("_n").over(w), F.lit(0)))
-    chunks = versions.withColumn(
+    # Versions with few copies expand where they are; only versions above one
+    # chunk are cut into chunks and spread over the cluster before expanding.
+    small = versions.where(F.col("_n") <= chunk).withColumn("_chunk", F.lit(0).cast("long"))
+    big = versions.where(F.col("_n") > chunk).withColumn(
         "_chunk", F.explode(F.sequence(F.lit(0), F.floor((F.col("_n") - 1) / chunk).cast("long")))
     ).repartition("station", "date", "_chunk")
+    chunks = small.unionByName(big)
     first = F.col("_start") + F.col("_chunk") * chunk + 1
     last = F.least(F.col("_start") + F.col("_n"), first + (chunk - 1))
     rows = chunks.withColumn("ordinal", F.explode(F.sequence(first, last))).withColumn(
