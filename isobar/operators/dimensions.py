@@ -117,7 +117,7 @@ def region_problems(state_regions: DataFrame, zones: DataFrame) -> DataFrame:
     known = zones.select(F.col("abbreviation").alias("_abbr")).distinct()
     lines = state_regions.select(*REGION_COLUMNS)
     flagged = (
-        lines.join(F.broadcast(known), F.col("tz_abbreviation") == F.col("_abbr"), "left")
+        lines.join(_broadcast_if_small(known), F.col("tz_abbreviation") == F.col("_abbr"), "left")
         .withColumn("_same", F.count(F.lit(1)).over(ident))
         .withColumn("_state_lines", F.count(F.lit(1)).over(by_state))
     )
@@ -145,6 +145,12 @@ def region_problems(state_regions: DataFrame, zones: DataFrame) -> DataFrame:
     )
 
 
+def _broadcast_if_small(df: DataFrame) -> DataFrame:
+    from isobar.operators.enrich import broadcast_if_small
+
+    return broadcast_if_small(df)
+
+
 class RegionConflictError(ValueError):
     """The state to region lookup gives one state two different regions."""
 

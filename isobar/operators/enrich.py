@@ -99,7 +99,7 @@ def orphan_stations(facts: DataFrame, locations: DataFrame, regions: DataFrame)
     reg_states = regions.select(F.col("state").alias("_rstate")).distinct()
     loc = (
         locations.select("station", "state")
-        .join(F.broadcast(reg_states), F.col("state") == F.col("_rstate"), "left")
+        .join(broadcast_if_small(reg_states), F.col("state") == F.col("_rstate"), "left")
         .groupBy("station")
         .agg(F.max(F.col("_rstate").isNotNull()).alias("_has_region"))
     )
