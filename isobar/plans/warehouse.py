@@ -106,6 +106,9 @@ def adopt_fact_table(facts: DataFrame, wh: Warehouse) -> None:
         .partitionBy(*PARTITIONS)
         .parquet(wh.facts)
     )
+    spark = facts.sparkSession
+    top = spark.read.parquet(wh.facts).agg(F.max("id")).first()[0]
+    _write_id_mark(spark, wh, int(top or 0))
 
 
 def read_facts(spark: SparkSession, wh: Warehouse, with_partitions: bool = False) -> DataFrame:
@@ -113,8 +116,27 @@ def read_facts(spark: SparkSession, wh: Warehouse, with_partitions: bool = False
     return df if with_partitions else df.select(*FACT_COLUMNS)
 
 
+def _id_mark(wh: Warehouse) -> str:
+    return f"{wh.root}/id_high_water"
+
+
+def _write_id_mark(spark: SparkSession, wh: Warehouse, top: int) -> None:
+    """Record the highest fact id handed out, so the next load need not scan the table for it."""
+    spark.createDataFrame([(int(top),)], "max_id long").write.mode("overwrite").parquet(_id_mark(wh))
+
+
 def _next_id(spark: SparkSession, wh: Warehouse) -> int:
-    top = spark.read.parquet(wh.facts).agg(F.max("id")).first()[0]
+    """The first id of the next load: one past the recorded high-water mark.
+
+    Without a mark (a warehouse written by other tools), the id column of the
+    table is scanned once.
+    """
+    from isobar.plans.upsert import table_exists
+
+    if table_exists(spark, _id_mark(wh)):
+        top = spark.read.parquet(_id_mark(wh)).agg(F.max("max_id")).first()[0]
+    else:
+        top = spark.read.parquet(wh.facts).agg(F.max("id")).first()[0]
     return int(top or 0) + 1
 
 
@@ -246,6 +268,15 @@ def replace_months(
         .partitionBy(*PARTITIONS)
         .parquet(wh.facts)
     )
+    if written:
+        # The new high-water mark comes from the months just written (partition-pruned), not the whole table.
+        keys_written = [y * 100 + m for y, m in written]
+        top = (
+            spark.read.parquet(wh.facts)
+            .where((F.col("obs_year") * 100 + F.col("obs_month")).isin(keys_written))
+            .agg(F.max("id")).first()[0]
+        )
+        _write_id_mark(spark, wh, max(first_id - 1, int(top or 0)))
     stale = sorted(set(_partition_months(spark, wh)) & set(months) - written)
     for yy, mm in stale:
         _empty_partition(spark, wh, yy, mm)

@@ -183,3 +183,11 @@ def test_catalog_tables_follow_the_folders(spark, sf001, house):
     wh.refresh_catalog(spark, "weather_test")
     assert spark.table("weather_test.observations").count() == wh.read_facts(spark, house).count()
     spark.sql("DROP DATABASE weather_test CASCADE")
+
+
+def test_ids_stay_unique_over_many_loads(spark, sf001, house):
+    reports = Tables(spark, sf001).reports
+    for months in ([(2024, 9)], [(2024, 8), (2024, 9)], [(2023, 1), (2024, 9)]):
+        wh.replace_months(spark, house, reports, months, L)
+    facts = wh.read_facts(spark, house)
+    assert facts.select("id").distinct().count() == facts.count()
