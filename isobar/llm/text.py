@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
+import tempfile
+import zipfile
 from collections.abc import Callable, Iterator
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType, _parse_datatype_string
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
 from isobar.session import run_folder
 
+_shipped: set[str] = set()
+
 ASCII_SPACE = r"[\x20\x09-\x0D]+"
 
 
@@ -40,6 +46,28 @@ def remainder(column: str, divisor: int) -> Column:
     return F.crc32(F.coalesce(F.col(column).cast("string"), F.lit(""))) % divisor
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to the Python workers, once per application.
+
+    Workers then need no installed copy and no search path of their own.
+    """
+    context = spark.sparkContext
+    if context.applicationId not in _shipped:
+        root = Path(__file__).resolve().parents[1]
+        archive = Path(tempfile.mkdtemp(prefix="isobar-package-")) / "isobar.zip"
+        with zipfile.ZipFile(archive, "w") as out:
+            for source in sorted(root.rglob("*.py")):
+                out.write(source, source.relative_to(root.parent))
+        context.addPyFile(str(archive))
+        _shipped.add(context.applicationId)
+
+
+def map_arrow(frame: DataFrame, run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: StructType | str) -> DataFrame:
+    """``frame.mapInArrow`` with this package on the workers."""
+    ship_package(frame.sparkSession)
+    return frame.mapInArrow(run, schema)
+
+
 def text_bytes(column: pa.Array) -> list[bytes]:
     """UTF-8 bytes of each text; a NULL is an empty text."""
     return [t or b"" for t in column.cast(pa.binary()).to_pylist()]
@@ -52,17 +80,15 @@ def map_texts(rows: DataFrame, per_batch: Callable[[list[bytes]], list], fields:
     ``key`` and ``fields`` (a DDL string).  ``per_batch`` returns one list or
     array per field.
     """
-    made: StructType = _parse_datatype_string(fields)
+    made = StructType.fromDDL(fields)
     schema = StructType([rows.schema["key"], *made.fields])
+    names, types = made.names, [to_arrow_type(f.dataType) for f in made.fields]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from pyspark.sql.pandas.types import to_arrow_type
-
-        types = [to_arrow_type(f.dataType) for f in made.fields]
         for batch in batches:
             if batch.num_rows:
                 columns = per_batch(text_bytes(batch.column("text")))
                 arrays = [c if isinstance(c, pa.Array) else pa.array(c, type=t) for c, t in zip(columns, types)]
-                yield pa.RecordBatch.from_arrays([batch.column("key"), *arrays], ["key", *made.names])
+                yield pa.RecordBatch.from_arrays([batch.column("key"), *arrays], ["key", *names])
 
-    return rows.select("key", "text").mapInArrow(run, schema)
+    return map_arrow(rows.select("key", "text"), run, schema)
