@@ -73,6 +73,13 @@ def text_bytes(column: pa.Array) -> list[bytes]:
     return [t or b"" for t in column.cast(pa.binary()).to_pylist()]
 
 
+def in_slices(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, so that what is made from them stays small too."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 def map_texts(rows: DataFrame, per_batch: Callable[[list[bytes]], list], fields: str) -> DataFrame:
     """Replace ``text`` by the columns that ``per_batch`` makes from a list of texts.
 
@@ -85,7 +92,7 @@ def map_texts(rows: DataFrame, per_batch: Callable[[list[bytes]], list], fields:
     names, types = made.names, [to_arrow_type(f.dataType) for f in made.fields]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             if batch.num_rows:
                 columns = per_batch(text_bytes(batch.column("text")))
                 arrays = [c if isinstance(c, pa.Array) else pa.array(c, type=t) for c, t in zip(columns, types)]

@@ -14,13 +14,15 @@ from __future__ import annotations
 import base64
 import functools
 import os
+from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from isobar.llm.text import map_texts, ship_package
+from isobar.llm.text import in_slices, map_arrow, map_texts
 
 VOCABULARY = "byte_bpe_50k.tiktoken"
 #: How this vocabulary splits a text into words before merging bytes; part of its definition.
@@ -125,8 +127,6 @@ def encode(docs: DataFrame, tokenizer_dir: str, id_column: str = "doc_id", text_
     """
 
     def per_batch(texts: list[bytes]) -> list:
-        import pyarrow as pa
-
         ids = [codec(tokenizer_dir).encode(t) for t in texts]
         offsets = np.concatenate(([0], np.cumsum([len(i) for i in ids]))).astype(np.int32)
         return [pa.ListArray.from_arrays(offsets, np.concatenate(ids).astype(np.int32))]
@@ -136,17 +136,19 @@ def encode(docs: DataFrame, tokenizer_dir: str, id_column: str = "doc_id", text_
 
 
 def decode(encoded: DataFrame, tokenizer_dir: str) -> DataFrame:
-    """The columns of ``encoded`` with ``text``, decoded from ``ids``.
+    """``doc_id``, ``ids`` and ``text``, decoded from the ``ids`` of ``encoded``.
 
     Bytes that form no character, as in a token list cut in the middle of one,
     become replacement characters.  NULL ids give an empty text.
     """
 
-    ship_package(encoded.sparkSession)
-
-    @F.pandas_udf("string")
-    def joined(ids: pd.Series) -> pd.Series:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from_ids = codec(tokenizer_dir).decode
-        return ids.map(lambda i: "" if i is None else from_ids(i.tolist()).decode(errors="replace"))
-
-    return encoded.withColumn("text", joined("ids"))
+        for batch in in_slices(batches):
+            lists = batch.column("ids").fill_null([])
+            ids, ends = lists.flatten().to_numpy(), np.cumsum(lists.value_lengths())
+            texts = [from_ids(part.tolist()).decode(errors="replace") for part in np.split(ids, ends)[: len(lists)]]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
+
+    rows = encoded.select("doc_id", "ids")
+    return map_arrow(rows, run, StructType([*rows.schema.fields, StructField("text", StringType())]))
