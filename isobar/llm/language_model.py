@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from isobar.llm.text import map_arrow, stored, text_bytes
+from isobar.llm.text import in_slices, map_arrow, stored, text_bytes
 
 ORDER = 3
 STEP = 1.5
@@ -31,7 +31,8 @@ PROBES = 5
 BITS_PER_ENTRY = 8
 END = np.uint64(0x51ED270B9F6C2A35)
 STARTS = np.array([0x2545F4914F6CDD1D, 0x5851F42D4C957F2D], np.uint64)[2 - (ORDER - 1) :]
-TOKENS_AT_ONCE = 400_000
+TOKENS_AT_ONCE = 200_000
+GRAMS_AT_ONCE = 3_000_000
 
 
 def mixed(values: np.ndarray) -> np.ndarray:
@@ -53,8 +54,8 @@ def word_hashes(text: bytes) -> np.ndarray:
 
 
 def in_portions(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
-    """Slices of the batches with their texts' word hashes, about 400,000 words at a time."""
-    for batch in batches:
+    """Slices of the batches with their texts' word hashes, about 200,000 words at a time."""
+    for batch in in_slices(batches):
         begun, held, size = 0, [], 0
         for i, text in enumerate(text_bytes(batch.column("text"))):
             held.append(word_hashes(text))
@@ -94,11 +95,10 @@ def count_at(steps: np.ndarray) -> np.ndarray:
     return np.where(steps > 1, STEP ** (steps - 0.5), steps)
 
 
-def bit_places(keys: np.ndarray, mark: int, bits: np.ndarray | int) -> np.ndarray:
-    """[probe, key]: the bits that stand for a key with a mark in a slice of so many bits."""
+def bit_walk(keys: np.ndarray, mark: int) -> tuple[np.ndarray, np.ndarray]:
+    """First bit and stride of the walk that stands for each key with a mark, to be taken modulo the slice's bits."""
     h = mixed(keys + np.uint64(mark * 0xD1B54A32D192ED03 % 2**64))
-    first, stride = h & np.uint64(0xFFFFFFFF), (h >> np.uint64(32)) | np.uint64(1)
-    return np.stack([(first + np.uint64(i) * stride) % np.asarray(bits, np.uint64) for i in range(PROBES)])
+    return h & np.uint64(0xFFFFFFFF), (h >> np.uint64(32)) | np.uint64(1)
 
 
 @dataclass
@@ -120,12 +120,12 @@ class CountFilter:
         mark = 0
         while len(alive):
             mark += 1
-            own = slice_of[alive]
-            places = bit_places(keys[alive], mark, self.bits[own])
-            held = np.ones(len(alive), bool)
-            for at in places:
-                held &= (self.data[self.starts[own] + (at >> np.uint64(3)).astype(np.int64)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 == 1
-            alive = alive[held]
+            at, stride = bit_walk(keys[alive], mark)
+            for _ in range(PROBES):
+                own = slice_of[alive]
+                place = at % self.bits[own].astype(np.uint64)
+                held = (self.data[self.starts[own] + (place >> np.uint64(3)).astype(np.int64)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1
+                alive, at, stride = alive[held], at[held] + stride[held], stride[held]
             found[alive] = mark
         return found
 
@@ -184,7 +184,7 @@ def fit(texts: DataFrame, tokens: int, distinct: int, max_filter_bytes: int = 2*
             for n, hashes in enumerate(grams(texts)[0]):
                 held.append(hashes[hashes != 0] if n else hashes)
                 size += len(held[-1])
-            if size >= 10 * TOKENS_AT_ONCE:
+            if size >= GRAMS_AT_ONCE:
                 yield packed(held)
                 held, size = [], 0
         if held:
@@ -202,7 +202,10 @@ def fit(texts: DataFrame, tokens: int, distinct: int, max_filter_bytes: int = 2*
         bits = -(-int(steps.sum()) * BITS_PER_ENTRY // 64) * 64
         marked = np.zeros(bits, bool)
         for mark in range(1, int(steps.max(initial=0)) + 1):
-            marked[bit_places(keys[steps >= mark], mark, bits).ravel().astype(np.int64)] = True
+            at, stride = bit_walk(keys[steps >= mark], mark)
+            for _ in range(PROBES):
+                marked[(at % np.uint64(bits)).astype(np.int64)] = True
+                at = at + stride
         made = np.packbits(marked, bitorder="little").tobytes()
         return pa.table({"slice": part.column("slice")[:1], "bits": pa.array([made], pa.binary())})
 
