@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from isobar.llm.text import map_arrow, map_texts, remainder, text_bytes
+from isobar.llm.text import in_slices, map_arrow, map_texts, remainder, text_bytes
 
 BLOCK = 64
 PREFIXES = (4, 5, 6, 7, 8)
@@ -60,9 +60,7 @@ class ExampleIndex:
     idf: np.ndarray
     ids: list
     labels: np.ndarray
-    starts: np.ndarray  # [term, block]: where the block's postings of the term begin
-    examples: np.ndarray
-    weights: np.ndarray
+    postings: np.ndarray  # [block, term, place in the block]: the term's weight in each example
     block_max: np.ndarray  # [term, block]
     base_rate: float
     memo: dict = field(default_factory=dict)
@@ -75,20 +73,14 @@ class ExampleIndex:
         vectors = [(i, y, {t: (1 + math.log(c)) * idf[t] for t, c in own.items()}) for i, y, own in examples if own]
         vectors.sort(key=lambda e: (max(e[2], key=lambda t: (e[2][t], -t)), e[0] is None, e[0] or 0))
         blocks = max(1, -(-len(vectors) // BLOCK))
-        postings = []
+        postings = np.zeros((blocks, len(selected), BLOCK), np.float32)
         for at, (_, _, own) in enumerate(vectors):
             norm = math.sqrt(sum(w * w for w in own.values()))
-            postings += [(t, at, w / norm) for t, w in own.items()]
-        postings.sort()
-        term, at, weight = (np.array(c) for c in zip(*postings)) if postings else (np.zeros(0, int), np.zeros(0, int), np.zeros(0))
-        cell = term * blocks + at // BLOCK
-        starts = np.searchsorted(cell, np.arange(len(selected) * blocks + 1))
-        block_max = np.zeros(len(selected) * blocks)
-        np.maximum.at(block_max, cell, weight)
-        return ExampleIndex(
-            {t: k for k, (t, _) in enumerate(selected)}, idf, [e[0] for e in vectors], np.array([e[1] for e in vectors], float),
-            starts, at, weight, block_max.reshape(len(selected), blocks), base_rate,
-        )
+            for t, w in own.items():
+                postings[at // BLOCK, t, at % BLOCK] = w / norm
+        numbers = {t: k for k, (t, _) in enumerate(selected)}
+        labels = np.array([e[1] for e in vectors], float)
+        return ExampleIndex(numbers, idf, [e[0] for e in vectors], labels, postings, postings.max(axis=2).T, base_rate)
 
     def vector(self, text: bytes) -> dict[int, float]:
         """The text's unit vector over the index's terms; empty if it has none of them."""
@@ -99,19 +91,14 @@ class ExampleIndex:
 
     def nearest(self, own: dict[int, float], k: int) -> list[tuple[float, int]]:
         """The ``k`` examples of largest cosine as (cosine, example), ties by example number."""
-        blocks = self.block_max.shape[1]
-        query = np.array(list(own))
-        bounds = np.array(list(own.values())) @ self.block_max[query]
+        query, weights = np.array(list(own)), np.array(list(own.values()))
+        bounds = weights @ self.block_max[query]
         top: list[tuple[float, int]] = []
         for block in np.argsort(-bounds, kind="stable"):
             if bounds[block] <= 0 or (len(top) == k and bounds[block] < top[-1][0] - 1e-9):
                 break
-            scores = np.zeros(BLOCK)
-            for t, w in own.items():
-                s, e = self.starts[t * blocks + block], self.starts[t * blocks + block + 1]
-                if s < e:
-                    scores[self.examples[s:e] - block * BLOCK] += w * self.weights[s:e]
-            hits = np.flatnonzero(scores)
+            scores = weights @ self.postings[block, query]
+            hits = np.flatnonzero(scores > (top[-1][0] - 1e-9 if len(top) == k else 0))
             top = sorted([*top, *((round(float(scores[i]), 12), int(block * BLOCK + i)) for i in hits)], key=lambda x: (-x[0], x[1]))[:k]
         return top
 
@@ -138,7 +125,7 @@ def labelled_sample(labels: DataFrame, label: str, most: int) -> DataFrame:
     return known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
 
 
-def fit(docs: DataFrame, labels: DataFrame, label: str = "toxic", max_examples: int = 20_000, max_terms: int = 4096) -> ExampleIndex:
+def fit(docs: DataFrame, labels: DataFrame, label: str = "toxic", max_examples: int = 20_000, max_terms: int = 512) -> ExampleIndex:
     """Index up to ``max_examples`` labelled documents.
 
     The sample and the number of terms are bounded, so the index stays small
@@ -147,16 +134,23 @@ def fit(docs: DataFrame, labels: DataFrame, label: str = "toxic", max_examples:
     sample = F.broadcast(labelled_sample(labels, label, max_examples))
     examples = docs.join(sample, "doc_id").select(F.struct("doc_id", "label").alias("key"), "text").dropDuplicates(["key"])
 
-    def per_batch(texts: list[bytes]) -> list:
-        return [[list(terms(t)) for t in texts]]
-
-    seen = map_texts(examples, per_batch, "terms array<binary>")
-    sizes = {r.label: r.n for r in seen.groupBy("key.label").agg(F.count("*").alias("n")).collect()}
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_slices(batches, 2000):
+            n, hits = Counter(), Counter()
+            for text, label in zip(text_bytes(batch.column("text")), batch.column("label").to_pylist()):
+                found = terms(text).keys()
+                n.update(found)
+                if label:
+                    hits.update(found)
+            yield pa.RecordBatch.from_pydict({"term": pa.array(n, pa.binary()), "n": [*n.values()], "hits": [hits[t] for t in n]})
+
+    sizes = {r.label: r.n for r in examples.groupBy("key.label").agg(F.count("*").alias("n")).collect()}
     positive, total = sizes.get(1, 0), sum(sizes.values())
     if not positive:
         return ExampleIndex.build([], [], total, 0.0)
     rate = positive / total
-    counts = seen.select("key.label", F.explode("terms").alias("term")).groupBy("term").agg(F.count("*").alias("n"), F.sum("label").alias("hits"))
+    counts = map_arrow(examples.select("key.label", "text"), count, "term binary, n bigint, hits bigint")
+    counts = counts.groupBy("term").agg(F.sum("n").alias("n"), F.sum("hits").alias("hits"))
     n, hits = F.col("n"), F.col("hits")
     misses = n - hits
     evidence = 2 * (hits * F.log(hits / (n * rate)) + F.when(misses > 0, misses * F.log(misses / (n * (1 - rate)))).otherwise(0))

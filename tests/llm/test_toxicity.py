@@ -3,6 +3,7 @@ from __future__ import annotations
 import math
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -30,12 +31,9 @@ def index(spark):
 
 def test_nearest_equals_comparing_with_every_example(index):
     vectors = {}
-    for t in range(index.block_max.shape[0]):
-        for b in range(index.block_max.shape[1]):
-            cell = t * index.block_max.shape[1] + b
-            for p in range(index.starts[cell], index.starts[cell + 1]):
-                vectors.setdefault(int(index.examples[p]), {})[t] = float(index.weights[p])
-    assert all(math.isclose(sum(w * w for w in v.values()), 1) for v in vectors.values())
+    for block, term, place in np.argwhere(index.postings):
+        vectors.setdefault(int(block * tx.BLOCK + place), {})[int(term)] = float(index.postings[block, term, place])
+    assert all(math.isclose(sum(w * w for w in v.values()), 1, abs_tol=1e-5) for v in vectors.values())
     for _, text in made_up(80, seed=7):
         own = index.vector(text.encode())
         if own:
