@@ -4,7 +4,7 @@
     python -m isobar --list
 
 ``<job>`` is a function name of :mod:`isobar.plans.jobs`; ``--param`` passes
-keyword arguments (numbers are converted).  The result is written with
+keyword arguments (station keys stay text, lists are split on commas).  The result is written with
 overwrite mode to ``--out``.
 """
 
@@ -15,7 +15,12 @@ import inspect
 import sys
 
 
-def _value(text: str):
+def _value(text: str, kind: str):
+    """The text as the job's parameter declares it: list (split on commas), text, or else a number where it is one."""
+    if "list" in kind:
+        return text.split(",")
+    if "str" in kind:
+        return text
     for cast in (int, float):
         try:
             return cast(text)
@@ -51,11 +56,12 @@ def main(argv: list[str] | None = None) -> int:
         print("unknown job or missing --data/--out; try --list", file=sys.stderr)
         return 2
     params = dict(p.split("=", 1) for p in args.param)
+    kinds = {k: str(p.annotation) for k, p in inspect.signature(jobs[args.job]).parameters.items()}
     from pyspark.sql import SparkSession
 
     spark = SparkSession.builder.appName(f"isobar-{args.job}").getOrCreate()
     try:
-        result = jobs[args.job](spark, args.data, **{k: _value(v) for k, v in params.items()})
+        result = jobs[args.job](spark, args.data, **{k: _value(v, kinds.get(k, "")) for k, v in params.items()})
         result.write.mode("overwrite").parquet(args.out)
     except Exception as err:  # a failed job fails the process
         print(f"{args.job} failed: {err}", file=sys.stderr)

@@ -157,7 +157,7 @@ def pressure_mart_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return pressure.pressure_mart(t.facts, _locations(t), t.regions)
 
 
-def build_pressure_mart(spark: SparkSession, data_dir: str, stations=None) -> DataFrame:
+def build_pressure_mart(spark: SparkSession, data_dir: str, stations: list[str] | None = None) -> DataFrame:
     """Drop and recreate the stored mart, clustered by station; return the stored rows."""
     t = _t(spark, data_dir)
     folder = run_folder(spark, "mart")

@@ -48,7 +48,7 @@ def refresh_period(
     facts = wh_plan.read_facts(spark, wh)
     checks = audit.checksum_vs_loaded(files, reports, facts).where(F.col("year") == str(y))
     checks.write.mode("overwrite").parquet(f"{wh.root}/audit/checksum_vs_loaded/year={y}")
-    unloaded = audit.unloaded_files(files, facts).where(F.col("year") == str(y))
+    unloaded = audit.unloaded_files(files.where(F.col("folder") == str(y)), facts)
     unloaded.write.mode("overwrite").parquet(f"{wh.root}/audit/unloaded_files/year={y}")
     result["checksum"] = [r.asDict() for r in spark.read.parquet(f"{wh.root}/audit/checksum_vs_loaded/year={y}").collect()]
     return result

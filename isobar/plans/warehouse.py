@@ -326,20 +326,17 @@ def year_raw_lines(reports: DataFrame, year) -> DataFrame:
 
 def ingest_year(spark: SparkSession, wh: Warehouse, reports: DataFrame, year) -> DataFrame:
     """Consolidate one year's lines into the raw table, replacing only that year's partition."""
-    raw = year_raw_lines(reports, year)
-    (
-        raw.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("year")
-        .parquet(wh.raw)
-    )
-    return read_raw_year(spark, wh, year)
+    y = str(_check_year(year))
+    # The partition's own folder is overwritten, so a year without lines ends up empty.
+    year_raw_lines(reports, y).drop("year").write.mode("overwrite").parquet(f"{wh.raw}/year={y}")
+    return read_raw_year(spark, wh, y)
 
 
 def read_raw_year(spark: SparkSession, wh: Warehouse, year) -> DataFrame:
+    """One year of the raw table; no rows for a year never ingested."""
     y = str(_check_year(year))
-    df = spark.read.option("basePath", wh.raw).parquet(f"{wh.raw}/year={y}")
-    return df.select(F.col("year").cast("string").alias("year"), *RAW_COLUMNS)
+    columns = ", ".join(f"`{c}` string" for c in ("year", *RAW_COLUMNS))
+    return spark.read.schema(columns).parquet(wh.raw).where(F.col("year") == y).select("year", *RAW_COLUMNS)
 
 
 def replace_dimension(

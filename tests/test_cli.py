@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from isobar.__main__ import available_jobs, main
+from isobar.__main__ import _value, available_jobs, main
 from isobar.plans import refresh
 
 
@@ -17,3 +17,13 @@ def test_job_runner_writes_the_result(spark, sf0001, scratch, capsys):
 def test_refresh_rejects_bad_arguments_before_any_work(scratch):
     assert refresh.main(["--data", "unused", "--warehouse", f"{scratch}/wh", "--year", "24"]) == 2
     assert refresh.main(["--data", "unused", "--warehouse", f"{scratch}/wh", "--year", "2024", "--month", "13"]) == 2
+
+
+def test_parameters_keep_their_declared_kind(spark, sf0001, scratch):
+    key = spark.read.parquet(f"{sf0001}/obs_warehouse.parquet").where("station LIKE '0%'").first().station
+    assert main(["build_pressure_mart", "--data", sf0001, "--out", f"{scratch}/mart", "--param", f"stations={key},99999999999"]) == 0
+    found = {r.station for r in spark.read.parquet(f"{scratch}/mart").select("station").distinct().collect()}
+    assert found <= {key}
+    assert _value(key, "str | None") == key
+    assert _value(f"{key},2", "list[str] | None") == [key, "2"]
+    assert _value("2024", "") == 2024

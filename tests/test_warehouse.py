@@ -191,3 +191,11 @@ def test_ids_stay_unique_over_many_loads(spark, sf001, house):
         wh.replace_months(spark, house, reports, months, L)
     facts = wh.read_facts(spark, house)
     assert facts.select("id").distinct().count() == facts.count()
+
+
+def test_raw_year_without_lines_is_empty(spark, sf0001, scratch):
+    warehouse = wh.Warehouse(f"{scratch}/raw-wh")
+    reports = Tables(spark, sf0001).station_reports
+    assert wh.ingest_year(spark, warehouse, reports, 2024).count() > 0
+    assert wh.read_raw_year(spark, warehouse, 2019).count() == 0
+    assert wh.ingest_year(spark, warehouse, reports.limit(0), 2024).count() == 0
