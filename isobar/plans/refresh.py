@@ -2,9 +2,10 @@
 
 Run from the command line::
 
-    python -m isobar.plans.refresh --data <landed tables folder> \\
+    python -m isobar.plans.refresh --landing <folder with one folder of station CSV files a year> \\
         --warehouse <warehouse root> --year 2024 [--month 9] [--loaded-at 2025-01-15T00:00:00]
 
+``--data`` takes a folder of ready-made Parquet tables instead of ``--landing``.
 The process exits non-zero when an argument is invalid (nothing changes) or
 when any step fails.
 """
@@ -21,6 +22,8 @@ from pyspark.sql import functions as F
 from isobar.operators import audit
 from isobar.plans import warehouse as wh_plan
 from isobar.session import load_time
+from isobar.sources.landing import landed_listing, relative_path
+from isobar.sources.station_csv import read_station_csv
 
 
 def refresh_period(
@@ -45,18 +48,30 @@ def refresh_period(
     # The period is loaded from the raw year just ingested: one partition, not every landed line.
     result = wh_plan.replace_period(spark, wh, raw, y, m, loaded_at)
     wh_plan.export_year_snapshot(spark, wh, y)
-    facts = wh_plan.read_facts(spark, wh)
-    checks = audit.checksum_vs_loaded(files, reports, facts).where(F.col("year") == str(y))
+    # Only the year's files, lines and fact partition are audited.
+    facts = wh_plan.read_facts(spark, wh, with_partitions=True).where(F.col("obs_year") == y)
+    files = files.where(F.col("folder") == str(y))
+    checks = audit.checksum_vs_loaded(files, wh_plan.lines_of_years(reports, [y]), facts)
     checks.write.mode("overwrite").parquet(f"{wh.root}/audit/checksum_vs_loaded/year={y}")
-    unloaded = audit.unloaded_files(files.where(F.col("folder") == str(y)), facts)
+    unloaded = audit.unloaded_files(files, facts)
     unloaded.write.mode("overwrite").parquet(f"{wh.root}/audit/unloaded_files/year={y}")
     result["checksum"] = [r.asDict() for r in spark.read.parquet(f"{wh.root}/audit/checksum_vs_loaded/year={y}").collect()]
     return result
 
 
+def landed_year(spark: SparkSession, landing: str, year) -> tuple[DataFrame, DataFrame]:
+    """One year's lines and file list from the CSV files under ``landing``/``year``, with the same file paths in both."""
+    root = landing.rstrip("/")
+    lines = read_station_csv(spark, f"{root}/{wh_plan._check_year(year)}")
+    lines = lines.withColumn("file_path", relative_path(F.col("file_path"), root))
+    return lines, landed_listing(spark, root).where(F.col("folder") == str(year))
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
-    parser.add_argument("--data", required=True, help="folder of the landed tables")
+    source = parser.add_mutually_exclusive_group(required=True)
+    source.add_argument("--landing", help="folder with one folder of station CSV files a year")
+    source.add_argument("--data", help="folder of the landed tables")
     parser.add_argument("--warehouse", required=True, help="warehouse root folder")
     parser.add_argument("--year", required=True)
     parser.add_argument("--month", default=None)
@@ -71,10 +86,13 @@ def main(argv: list[str] | None = None) -> int:
     from isobar.sources.tables import Tables
 
     spark = SparkSession.builder.appName("isobar-refresh").getOrCreate()
-    t = Tables(spark, args.data)
     try:
+        if args.landing:
+            reports, files = landed_year(spark, args.landing, args.year)
+        else:
+            reports, files = Tables(spark, args.data).reports, Tables(spark, args.data).files
         result = refresh_period(
-            spark, wh_plan.Warehouse(args.warehouse), t.reports, t.files, args.year, args.month,
+            spark, wh_plan.Warehouse(args.warehouse), reports, files, args.year, args.month,
             load_time(args.loaded_at),
         )
     except Exception as err:  # any failed step fails the process

@@ -107,12 +107,13 @@ def adopt_fact_table(facts: DataFrame, wh: Warehouse) -> None:
         .parquet(wh.facts)
     )
     spark = facts.sparkSession
-    top = spark.read.parquet(wh.facts).agg(F.max("id")).first()[0]
+    top = read_facts(spark, wh).agg(F.max("id")).first()[0]
     _write_id_mark(spark, wh, int(top or 0))
 
 
 def read_facts(spark: SparkSession, wh: Warehouse, with_partitions: bool = False) -> DataFrame:
-    df = spark.read.parquet(wh.facts)
+    """The fact table; no rows while nothing has been loaded into its folder."""
+    df = spark.read.schema(TABLE_COLUMNS["observations"]).parquet(wh.facts)
     return df if with_partitions else df.select(*FACT_COLUMNS)
 
 
@@ -135,8 +136,10 @@ def _next_id(spark: SparkSession, wh: Warehouse) -> int:
 
     if table_exists(spark, _id_mark(wh)):
         top = spark.read.parquet(_id_mark(wh)).agg(F.max("max_id")).first()[0]
+    elif table_exists(spark, wh.facts):
+        top = read_facts(spark, wh).agg(F.max("id")).first()[0]
     else:
-        top = spark.read.parquet(wh.facts).agg(F.max("id")).first()[0]
+        top = 0
     return int(top or 0) + 1
 
 
@@ -159,7 +162,7 @@ def _partition_months(spark: SparkSession, wh: Warehouse) -> list[tuple[int, int
 
 def _empty_partition(spark: SparkSession, wh: Warehouse, year: int, month: int) -> None:
     """Overwrite one month partition with zero rows."""
-    schema = spark.read.parquet(wh.facts).select(*FACT_COLUMNS).schema
+    schema = read_facts(spark, wh).schema
     (
         spark.createDataFrame([], schema)
         .write.mode("overwrite")
@@ -174,6 +177,19 @@ def quarantine_bad_lines(reports: DataFrame, wh: Warehouse) -> int:
     return reports.sparkSession.read.parquet(wh.quarantine).count()
 
 
+def lines_of_years(reports: DataFrame, years: list) -> DataFrame:
+    """Lines of the files in the given year folders.
+
+    The year is also asked for as a part of the path, which the scan can check
+    itself; the exact test takes the path apart, which it cannot.
+    """
+    years = [str(y) for y in years]
+    named = F.lit(False)
+    for y in years:
+        named = named | F.col("file_path").contains(f"{y}/")
+    return reports.where(named & year_folder_of_path("file_path").isin(years))
+
+
 def replace_period(
     spark: SparkSession,
     wh: Warehouse,
@@ -224,8 +240,8 @@ def replace_months(
     period = (F.year(t) * 100 + F.month(t)).isin(keys)
     if "file_path" not in reports.columns:
         # Lines from the raw yearly table: its partition column is the year folder.
-        reports = reports.withColumn("file_path", F.concat(F.lit("raw/"), F.col("year"), F.lit("/lines")))
-    scope = reports.where(year_folder_of_path("file_path").isin(years))
+        reports = reports.where(F.col("year").isin(years)).withColumn("file_path", F.concat(F.lit("raw/"), F.col("year"), F.lit("/lines")))
+    scope = lines_of_years(reports, years)
     kept = kept_report_types(scope)
     # One pass over the kept lines: the months the new data covers, and how many
     # lines would block the load (bad and dated in a replaced month, or undatable).
@@ -257,6 +273,9 @@ def replace_months(
     lines = kept.where(period & (year_folder_of_path("file_path") == F.year(t).cast("string")))
     first_id = _next_id(spark, wh)
     obs = decode_observations(lines)
+    # Reserved before any row is written: a load that stops half way never shares ids with the next one.
+    # The ids below take 2^33 numbers per partition of the decoded lines.
+    _write_id_mark(spark, wh, first_id + (obs.rdd.getNumPartitions() << 33))
     ids = F.lit(first_id).cast("long") + F.monotonically_increasing_id()
     fresh = _with_partitions(
         obs.select(ids.alias("id"), *[F.col(c) for c in FACT_COLUMNS[1:-1]],
@@ -272,7 +291,7 @@ def replace_months(
         # The new high-water mark comes from the months just written (partition-pruned), not the whole table.
         keys_written = [y * 100 + m for y, m in written]
         top = (
-            spark.read.parquet(wh.facts)
+            read_facts(spark, wh, with_partitions=True)
             .where((F.col("obs_year") * 100 + F.col("obs_month")).isin(keys_written))
             .agg(F.max("id")).first()[0]
         )
@@ -318,7 +337,7 @@ def year_raw_lines(reports: DataFrame, year) -> DataFrame:
     """Lines of one year's landed station CSV files as the raw yearly table (year + 11 text columns)."""
     y = str(_check_year(year))
     name = file_name_of_path("file_path")
-    lines = reports.where((year_folder_of_path("file_path") == y) & (file_extension_part(name) == "csv"))
+    lines = lines_of_years(reports, [y]).where(file_extension_part(name) == "csv")
     present = set(reports.columns)
     cols = [F.col(c) if c in present else F.lit(None).cast("string").alias(c) for c in RAW_COLUMNS]
     return lines.select(F.lit(y).alias("year"), *cols)

@@ -19,7 +19,7 @@ from isobar.operators.audit import CHECKSUM_MARKERS, running_total
 LISTING_SCHEMA = "file_path string, folder string, file_name string, size_bytes long, modified_at timestamp_ntz"
 
 
-def _relative(path_col, root: str):
+def relative_path(path_col, root: str):
     """The part of a file URI below the landing root, e.g. ``yearly_files_csv/2024/x.csv``."""
     base = root.rstrip("/").split("/")[-1]
     return F.concat(F.lit(base + "/"), F.regexp_extract(path_col, r".*?/" + base + r"/(.*)$", 1))
@@ -43,7 +43,7 @@ def landed_listing(spark: SparkSession, root: str) -> DataFrame:
         entries.append((st.getPath().toString(), int(st.getLen()), mtime))
     # Modification times as naive UTC, whatever the session's zone.
     files = spark.createDataFrame(entries, "path string, length long, mtime timestamp_ntz")
-    rel = _relative(F.col("path"), root)
+    rel = relative_path(F.col("path"), root)
     parts = F.split(rel, "/")
     folder = F.when(F.size(parts) > 2, F.element_at(parts, -2)).otherwise(F.lit(""))
     return files.select(

@@ -5,44 +5,34 @@ Station files of one year do not share a layout: optional groups such as
 Spark's CSV reader binds columns by position, so one read over all files
 would put one file's value under another file's column.
 
-This reader first finds each file's header line (a filtered text scan that
-keeps one row per file), groups the files by header, and reads each group
-with the native CSV reader and that group's own schema.  The groups are then
-united by column name; a column a group lacks is NULL.  Data never passes
-through the driver: only the list of files and their headers does, which is
-what any file source lists anyway.
+This reader keeps each file's first line as its header in a small table, joins
+the lines with it by file, and takes every column from the place that its
+file's header gives it.  Neither lines nor file names pass through the driver.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isobar.operators.decode import RAW_COLUMNS
+from isobar.session import run_folder
 
-# A header line names STATION, DATE and REPORT_TYPE as whole fields.
-_HEADER_FIELDS = ("STATION", "DATE", "REPORT_TYPE")
+# A doubled quote inside a quoted field stands for one; blanks are part of the value.
+CSV_OPTIONS = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
-def _is_header(line):
-    cond = None
-    for name in _HEADER_FIELDS:
-        c = line.rlike(f'(^|,)"?{name}"?(,|$)')
-        cond = c if cond is None else cond & c
-    return cond
+def _lines(spark: SparkSession, path: str, glob: str) -> DataFrame:
+    text = spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", glob).text(path)
+    return text.select(F.col("_metadata.file_path").alias("file_path"), F.col("_metadata.file_block_start").alias("start"), "value")
 
 
-def file_headers(spark: SparkSession, path: str, glob: str = "*.csv") -> dict[str, list[str]]:
-    """The header fields of every CSV file under ``path`` (recursively), by file."""
-    lines = (
-        spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", glob).text(path)
-        .select(F.col("_metadata.file_path").alias("file"), "value")
-        .where(_is_header(F.col("value")))
-        .dropDuplicates(["file"])
-    )
-    return {r.file: [c.strip().strip('"') for c in r.value.split(",")] for r in lines.collect()}
+def file_headers(spark: SparkSession, path: str, glob: str = "*.csv") -> DataFrame:
+    """``file_path``, first line ``header`` and its field names ``fields``, for every file that has lines."""
+    firsts = _lines(spark, path, glob).where("start = 0").withColumn("nth", F.monotonically_increasing_id())
+    headers = firsts.groupBy("file_path").agg(F.min_by("value", "nth").alias("header"))
+    names = F.transform(F.split("header", ","), lambda name: F.regexp_replace(name, r'^[\s\x{FEFF}"]+|[\s"]+$', ""))
+    return headers.withColumn("fields", names)
 
 
 def read_station_csv(
@@ -51,27 +41,20 @@ def read_station_csv(
     """All station CSV files under ``path`` as text columns ``columns``, matched by name per file.
 
     Adds ``file_path`` (the file each line came from).  Every value stays text,
-    blanks included; an empty field reads as NULL, as CSV cannot tell the two apart.
+    blanks included; an empty field reads as NULL, as CSV cannot tell the two
+    apart.  A column that a file lacks is NULL.  Raises ``ValueError`` when a
+    file's first line names none of ``columns``, so no file is left out unseen.
     """
-    groups: dict[tuple[str, ...], list[str]] = defaultdict(list)
-    for file, header in file_headers(spark, path, glob).items():
-        groups[tuple(header)].append(file)
-    parts = []
-    for header, files in sorted(groups.items()):
-        schema = ", ".join(f"`{c}` string" for c in header)
-        df = (
-            spark.read.option("header", True).option("multiLine", False).option("escape", '"')
-            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-            .schema(schema).csv(files)
-            .withColumn("file_path", F.col("_metadata.file_path"))
-        )
-        parts.append(df.select(
-            "file_path", *[F.col(f"`{c}`") if c in header else F.lit(None).cast("string").alias(c) for c in columns]
-        ))
-    if not parts:
-        schema = "file_path string, " + ", ".join(f"`{c}` string" for c in columns)
-        return spark.createDataFrame([], schema)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    folder = run_folder(spark, "headers")
+    file_headers(spark, path, glob).write.parquet(folder)
+    headers = spark.read.parquet(folder)
+    known = F.array(*(F.lit(c) for c in columns))
+    unnamed = [r.file_path for r in headers.where(~F.arrays_overlap("fields", known)).select("file_path").limit(5).collect()]
+    if unnamed:
+        raise ValueError(f"no header with a known column in {unnamed}")
+    width = headers.agg(F.max(F.size("fields"))).first()[0] or 1
+    places = headers.select("file_path", "header", *(F.array_position("fields", c).cast("int").alias(f"at_{c}") for c in columns))
+    lines = _lines(spark, path, glob).where("trim(value) != ''").join(places, "file_path").where("value != header")
+    parsed = F.from_csv("value", ", ".join(f"f{i} string" for i in range(width)), CSV_OPTIONS)
+    lines = lines.withColumn("line", parsed).withColumn("values", F.array(*(F.col(f"line.f{i}") for i in range(width))))
+    return lines.select("file_path", *(F.when(F.col(f"at_{c}") > 0, F.get("values", F.col(f"at_{c}") - 1)).alias(c) for c in columns))

@@ -27,26 +27,9 @@ TABLE_NAMES = (
 )
 
 
-# The tables that grow with the data; the lookups stay small and are read as they are.
-GROWING_TABLES = ("station_reports", "obs_warehouse")
-
-
-def read_table(spark: SparkSession, root: str, name: str, spread: bool | None = None) -> DataFrame:
-    """Read one landed table.
-
-    With ``spread``, a table that arrives in fewer splits than the cluster has
-    cores (a small file with one row group) is dealt round-robin over the
-    cores, so the per-row work after the scan runs in parallel.  Large tables
-    already have many splits and are left as read.
-    """
-    df = spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
-    if spread is None:
-        spread = name in GROWING_TABLES
-    if spread:
-        cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
-            df = df.repartition(cores)
-    return df
+def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Read one landed table."""
+    return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
 @dataclass(frozen=True)

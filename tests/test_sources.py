@@ -5,6 +5,8 @@ Every file here is made up for the test.
 
 from __future__ import annotations
 
+import pytest
+
 import os
 
 from isobar.sources.delimited import (
@@ -79,6 +81,14 @@ def test_station_csv_matched_by_name(spark, scratch):
     assert rows["C"].AA1 is None and rows["C"].REPORT_TYPE == "SOD  " and rows["C"].CIG == "3,1"
 
 
+def test_station_file_without_known_header_is_named(spark, scratch):
+    _write(f"{scratch}/2024/A.csv", "STATION,DATE\nA,2024-01-01T00:00:00\n")
+    assert [r.STATION for r in read_station_csv(spark, f"{scratch}/2024").collect()] == ["A"]
+    _write(f"{scratch}/2024/B.csv", "B,2024-01-01T00:00:00\n")
+    with pytest.raises(ValueError, match="B.csv"):
+        read_station_csv(spark, f"{scratch}/2024")
+
+
 def test_station_history_keeps_leading_zeros(spark, scratch):
     from isobar.operators.dimensions import clean_locations
     from isobar.sources.delimited import read_station_history

@@ -193,6 +193,27 @@ def test_ids_stay_unique_over_many_loads(spark, sf001, house):
     assert facts.select("id").distinct().count() == facts.count()
 
 
+def test_ids_stay_unique_after_a_stopped_load(spark, scratch, monkeypatch):
+    w = wh.Warehouse(f"{scratch}/w")
+    wh.adopt_fact_table(_facts(spark, START), w)
+    reports = spark.createDataFrame([_line("2024-08-06T00:00:00"), _line("2024-09-06T00:00:00")], RAW)
+    marks, write = [], wh._write_id_mark
+
+    def stop_at_second(*args):
+        marks.append(args[-1])
+        if len(marks) == 2:
+            raise RuntimeError("stopped")
+        write(*args)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(wh, "_write_id_mark", stop_at_second)
+        with pytest.raises(RuntimeError, match="stopped"):
+            wh.replace_period(spark, w, reports, 2024, 8, L)
+    wh.replace_period(spark, w, reports, 2024, 9, L)
+    ids = [r.id for r in wh.read_facts(spark, w).collect()]
+    assert len(ids) == len(set(ids)) == 3
+
+
 def test_raw_year_without_lines_is_empty(spark, sf0001, scratch):
     warehouse = wh.Warehouse(f"{scratch}/raw-wh")
     reports = Tables(spark, sf0001).station_reports
