@@ -228,7 +228,8 @@ def replace_months(
     whose year partitions are then read alone.
     A month with undecodable kept lines blocks the whole run, changing
     nothing; with ``skip_blocked`` such months are left as they are instead
-    and reported under ``blocked``, and the other months are replaced.
+    and reported under ``blocked``, and the other months are replaced.  The
+    undecodable lines, those without a readable date too, then go to quarantine.
     """
     months = sorted({(_check_year(y), _check_month(m)) for y, m in months})
     if not months:
@@ -258,7 +259,9 @@ def replace_months(
     )
     blocked = sorted({(r.y, r.m) for r in month_checks if r.bad and r.y is not None})
     undatable = any(r.bad for r in month_checks if r.y is None)
-    if (blocked or undatable) and not (skip_blocked and not undatable):
+    if (blocked or undatable) and skip_blocked:
+        quarantine_bad_lines(scope, wh)
+    elif blocked or undatable:
         bad = bad_lines(scope).withColumn("_t", parse_obs_time("DATE"))
         bad = bad.where(F.col("_t").isNull() | (F.year("_t") * 100 + F.month("_t")).isin(keys)).drop("_t")
         sample = [r.asDict() for r in bad.limit(5).collect()]

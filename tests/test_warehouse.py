@@ -193,6 +193,15 @@ def test_ids_stay_unique_over_many_loads(spark, sf001, house):
     assert facts.select("id").distinct().count() == facts.count()
 
 
+def test_undatable_line_goes_to_quarantine_when_blocked_months_are_skipped(spark, scratch):
+    w = wh.Warehouse(f"{scratch}/w")
+    wh.adopt_fact_table(_facts(spark, START), w)
+    reports = spark.createDataFrame([_line("2024-09-07T00:00:00"), _line("2024-13-45T00:00:00")], RAW)
+    result = wh.replace_months(spark, w, reports, [(2024, 9)], L, skip_blocked=True)
+    assert result["written"] == [(2024, 9)] and result["blocked"] == []
+    assert [r.DATE for r in spark.read.parquet(w.quarantine).collect()] == ["2024-13-45T00:00:00"]
+
+
 def test_ids_stay_unique_after_a_stopped_load(spark, scratch, monkeypatch):
     w = wh.Warehouse(f"{scratch}/w")
     wh.adopt_fact_table(_facts(spark, START), w)
