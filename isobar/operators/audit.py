@@ -45,13 +45,18 @@ def loaded_station_years(facts: DataFrame) -> DataFrame:
 
 
 def unloaded_files(files: DataFrame, facts: DataFrame) -> DataFrame:
-    """Landed station files whose (year, station) has no fact row, with the total on every row.
+    """Landed station files whose (year, station) has no fact row, with the total on every row."""
+    return without_facts(landed_inventory(files), facts)
+
+
+def without_facts(landed: DataFrame, facts: DataFrame) -> DataFrame:
+    """Rows of ``landed`` whose (year, station) has no fact row, with their total on every row.
 
     A hash anti-join against the distinct loaded pairs; pairs loaded without a
     file do not appear.  The total is a global count attached as a scalar.
     """
     loaded = facts.select(F.year("date").cast("string").alias("year"), "station").distinct()
-    missing = landed_inventory(files).join(loaded, ["year", "station"], "left_anti").select("year", "station")
+    missing = landed.join(loaded, ["year", "station"], "left_anti").select("year", "station")
     total = missing.agg(F.count(F.lit(1))).scalar()
     return missing.select("year", "station", total.cast("long").alias("unloaded_total"))
 

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from isobar.operators import audit, climate, decode, dimensions, enrich, pressure, quality
+from isobar.operators import audit, climate, decode, dimensions, enrich, facts, pressure, quality
 from isobar.plans import mart as mart_plan
 from isobar.plans import warehouse as wh_plan
 from isobar.session import load_time, run_folder
@@ -169,8 +169,12 @@ def pressure_lag_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
     return pressure.pressure_lag_deltas(_t(spark, data_dir).facts)
 
 
-def mart_station_lookup(spark: SparkSession, data_dir: str, station: str | None = None) -> DataFrame:
-    """One station's rows from the stored mart; by default the station with the most fact rows."""
+def mart_station_lookup(spark: SparkSession, data_dir: str, station: str | None = None, table: str | None = None) -> DataFrame:
+    """One station's rows from the stored mart; by default the station with the most fact rows.
+
+    ``table`` names the mart's catalog table, which is only read.  Without it,
+    a mart is built in a folder of this run.
+    """
     t = _t(spark, data_dir)
     if station is None:
         top = (
@@ -178,9 +182,10 @@ def mart_station_lookup(spark: SparkSession, data_dir: str, station: str | None
             .orderBy(F.col("n").desc(), F.col("station").asc()).first()
         )
         station = top.station
-    folder = run_folder(spark, "mart")
-    mart_plan.build_and_store(spark, t.facts, _locations(t), t.regions, f"{folder}/mart")
-    return mart_plan.lookup_station(spark, station)
+    if table is not None:
+        return mart_plan.lookup_station(spark.table(table), station)
+    rows = pressure.pressure_mart(t.facts, _locations(t), t.regions)
+    return mart_plan.lookup_station(mart_plan.write_mart(rows, run_folder(spark, "mart")), station)
 
 
 def region_daily_pressure_change(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -305,23 +310,19 @@ def publish_month_to_second_warehouse(
 
 def export_year_snapshot(spark: SparkSession, data_dir: str, year=DEFAULT_YEAR) -> DataFrame:
     """Write one year of the fact table as a Parquet snapshot and return it."""
-    wh = _fresh_warehouse(spark, data_dir, "export")
-    return wh_plan.export_year_snapshot(spark, wh, year)
+    wh = wh_plan.Warehouse(run_folder(spark, "export"))
+    return wh_plan.write_snapshot(spark, wh, year, facts.period_slice(_t(spark, data_dir).facts, int(year)))
 
 
 def period_slice(spark: SparkSession, data_dir: str, year=DEFAULT_YEAR, month=DEFAULT_MONTH) -> DataFrame:
     """One year, or one month of a year, of the fact table (a date range pushed to the scan)."""
-    from isobar.operators.facts import period_slice as slice_rows
-
-    rows = slice_rows(_t(spark, data_dir).facts, int(year), int(month) if month else None)
+    rows = facts.period_slice(_t(spark, data_dir).facts, int(year), int(month) if month else None)
     return rows.select("id", "station", "date", "report_type", "slp", "timestamp")
 
 
 def dedupe_fact_reruns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop rows a rerun appended twice (keeping each group's first load) and rewrite the table."""
-    from isobar.operators.facts import first_loads
-
-    kept = first_loads(_t(spark, data_dir).facts)
+    kept = facts.first_loads(_t(spark, data_dir).facts)
     target = wh_plan.Warehouse(run_folder(spark, "dedupe"))
     return wh_plan.rewrite_facts(spark, kept, target)
 
@@ -332,7 +333,9 @@ def incremental_mart_refresh(spark: SparkSession, data_dir: str, year=DEFAULT_YE
     t = _t(spark, data_dir)
     wh = _fresh_warehouse(spark, data_dir, "incremental-mart")
     locations = _locations(t)
-    mart_plan.build_and_store(spark, wh_plan.read_facts(spark, wh), locations, t.regions, f"{wh.root}/mart")
+    # A table of this run, so that the shared mart is never replaced.
+    table = f"{mart_plan.DEFAULT_TABLE}_{wh.root.rsplit('-', 1)[1]}"
+    mart_plan.build_and_store(spark, wh_plan.read_facts(spark, wh), locations, t.regions, f"{wh.root}/mart", table)
     y, m = int(year), int(month)
 
     def month_stations() -> DataFrame:
@@ -349,9 +352,9 @@ def incremental_mart_refresh(spark: SparkSession, data_dir: str, year=DEFAULT_YE
     wh_plan.replace_period(spark, wh, t.reports, y, m, load_time(loaded_at))
     affected = spark.read.parquet(before_path).unionByName(month_stations()).distinct()
     mart_plan.refresh_stations(
-        spark, wh_plan.read_facts(spark, wh), locations, t.regions, affected, f"{wh.root}/mart_staging"
+        spark, wh_plan.read_facts(spark, wh), locations, t.regions, affected, f"{wh.root}/mart_staging", table
     )
-    return spark.table(mart_plan.DEFAULT_TABLE).select(*pressure.MART_COLUMNS)
+    return spark.table(table).select(*pressure.MART_COLUMNS)
 
 
 def refresh_period_entry(spark: SparkSession, data_dir: str, year=DEFAULT_YEAR, month=None,

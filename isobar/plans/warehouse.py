@@ -331,9 +331,14 @@ def resume_period_replace(
 def export_year_snapshot(spark: SparkSession, wh: Warehouse, year) -> DataFrame:
     """Write one year of the fact table, all columns, as a Parquet snapshot; return it read back."""
     y = _check_year(year)
-    rows = read_facts(spark, wh, with_partitions=True).where(F.col("obs_year") == y).select(*FACT_COLUMNS)
-    rows.write.mode("overwrite").parquet(wh.snapshot(y))
-    return spark.read.parquet(wh.snapshot(y))
+    return write_snapshot(spark, wh, y, read_facts(spark, wh, with_partitions=True).where(F.col("obs_year") == y))
+
+
+def write_snapshot(spark: SparkSession, wh: Warehouse, year, rows: DataFrame) -> DataFrame:
+    """Store fact rows as the year's snapshot and return it read back."""
+    path = wh.snapshot(_check_year(year))
+    rows.select(*FACT_COLUMNS).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def year_raw_lines(reports: DataFrame, year) -> DataFrame:

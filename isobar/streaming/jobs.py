@@ -16,7 +16,6 @@ deployment uses a processing-time trigger instead.
 
 from __future__ import annotations
 
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -218,9 +217,8 @@ def start_pressure_mart(
             .join(stations, "station", "left_semi")
             .drop("station_part", "batch_id")
         )
-        staged = f"{staging}/{uuid.uuid4().hex}"
-        pressure_mart(scope, locations, regions).write.mode("errorifexists").parquet(staged)
-        up.upsert(s, mart_path, s.read.parquet(staged), "station", parts, f"{staging}/upsert")
+        with up.staged(pressure_mart(scope, locations, regions), staging) as rows:
+            up.upsert(s, mart_path, rows, "station", parts, f"{staging}/upsert")
 
     q = (
         obs.writeStream.foreachBatch(apply)
@@ -238,20 +236,18 @@ def read_streamed_mart(spark: SparkSession, mart_path: str) -> DataFrame:
 # ------------------------------------------------------------------ unloaded file watch
 
 def start_unloaded_file_watch(
-    spark: SparkSession, source: str, schema: StructType, facts: DataFrame, sink_path: str, checkpoint: str,
+    spark: SparkSession, source: str, schema: StructType, sink_path: str, checkpoint: str,
 ) -> list[StreamingQuery]:
-    """Keep the list of landed station files whose (year, station) is not in the fact table.
+    """Collect the (year, station) of every station file as it lands.
 
-    A stream-static anti-join of arriving listing rows against the loaded
-    (year, station) pairs, appended through a file sink.
+    :func:`unloaded_list` compares them with the fact table when it is read, so
+    a file loaded after it arrived leaves the list.
     """
     from isobar.operators.audit import landed_inventory
 
     files = landed_stream(spark, source, schema)
-    loaded = facts.select(F.year("date").cast("string").alias("year"), "station").distinct()
-    unloaded = landed_inventory(files).join(loaded, ["year", "station"], "left_anti").select("year", "station")
     q = (
-        unloaded.writeStream.format("parquet")
+        landed_inventory(files).select("year", "station").writeStream.format("parquet")
         .option("checkpointLocation", f"{checkpoint}/unloaded")
         .trigger(availableNow=True)
         .start(sink_path)
@@ -259,10 +255,11 @@ def start_unloaded_file_watch(
     return [q]
 
 
-def unloaded_list(spark: SparkSession, sink_path: str) -> DataFrame:
-    rows = spark.read.parquet(sink_path)
-    total = rows.agg(F.count(F.lit(1))).scalar()
-    return rows.select("year", "station", total.cast("long").alias("unloaded_total"))
+def unloaded_list(spark: SparkSession, sink_path: str, facts: DataFrame) -> DataFrame:
+    """The station files landed so far whose (year, station) has no row in ``facts``, with their total."""
+    from isobar.operators.audit import without_facts
+
+    return without_facts(spark.read.schema("year string, station string").parquet(sink_path), facts)
 
 
 # ------------------------------------------------------------------ late-line month reloads

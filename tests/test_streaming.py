@@ -95,3 +95,16 @@ def test_streamed_mart_equals_rebuild(spark, scratch):
     got = stream.read_streamed_mart(spark, mart)
     assert sorted(got.collect()) == sorted(want.collect())
     assert got.where(F.col("slp_3hr_diff") != 0).count() == 9
+
+
+def test_unloaded_list_follows_later_loads(spark, scratch):
+    listing = "folder string, file_name string, size_bytes long"
+    src, sink, ckpt = (f"{scratch}/{n}" for n in ("files", "sink", "ckpt"))
+    spark.createDataFrame([("2024", "A.csv", 10), ("2024", "B.csv", 10), ("notes", "C.csv", 10)], listing).write.parquet(src)
+    schema = spark.read.parquet(src).schema
+    stream.run_until_caught_up(stream.start_unloaded_file_watch(spark, src, schema, sink, ckpt))
+    loaded = [("A", dt.datetime(2024, 1, 1)), ("B", dt.datetime(2024, 1, 1))]
+    for known, left in ((0, ["A", "B"]), (1, ["B"]), (2, [])):
+        facts = spark.createDataFrame(loaded[:known], "station string, date timestamp_ntz")
+        rows = stream.unloaded_list(spark, sink, facts).collect()
+        assert sorted((r.station, r.unloaded_total) for r in rows) == [(s, len(left)) for s in left]
