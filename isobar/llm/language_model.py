@@ -4,22 +4,23 @@ The n-grams of the training texts are counted, and each count is rounded to a
 step on a logarithmic scale.  An n-gram on step ``q`` enters a Bloom filter ``q``
 times, marked 1 to ``q``.  To read a count, the filter is asked for the n-gram
 with mark 1, then 2, and so on until it says no; the last yes gives the step.
-The filter is a few bits per n-gram, small enough to broadcast, and workers
-compute smoothed probabilities from such probes alone.
+The filter takes a few bits per n-gram, and smoothed probabilities are computed
+from such probes alone.
 
-The filter is built in slices, one for each range of n-gram hashes.  It grows
-with the n-grams up to ``max_filter_bytes``.  Beyond that, every slice leaves
-out its rarest counts, as few as needed to fit; such n-grams then count as
-unseen, and the smoothing falls back to shorter ones.
+The filter is built in slices of bounded size, one for each range of n-gram
+hashes, and holds every n-gram: more text means more slices.  A filter of up to
+``max_broadcast_bytes`` travels to the workers whole.  With a larger one, the
+n-grams of the texts travel to its slices, and the counts back to the texts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,6 +34,9 @@ END = np.uint64(0x51ED270B9F6C2A35)
 STARTS = np.array([0x2545F4914F6CDD1D, 0x5851F42D4C957F2D], np.uint64)[2 - (ORDER - 1) :]
 TOKENS_AT_ONCE = 200_000
 GRAMS_AT_ONCE = 3_000_000
+#: Text bytes whose n-grams are looked up together, and n-grams that one slice is asked for at once.
+PORTION_BYTES = 2**20
+ASKED_AT_ONCE = 2**22
 
 
 def mixed(values: np.ndarray) -> np.ndarray:
@@ -105,17 +109,26 @@ def bit_walk(keys: np.ndarray, mark: int) -> tuple[np.ndarray, np.ndarray]:
 class CountFilter:
     """Quantised n-gram counts, sliced by hash."""
 
-    slices: int
     starts: np.ndarray  # first byte of each slice
     bits: np.ndarray  # bits in each slice, 0 for an empty one
     data: np.ndarray
-    tokens: int
-    distinct: int
+
+    @staticmethod
+    def of(rows: pa.Table, slices: int) -> CountFilter:
+        """The filter whose slices are given as ``slice`` and ``bits``."""
+        rows = rows.sort_by("slice")
+        sizes = np.zeros(slices, np.int64)
+        sizes[rows.column("slice").to_numpy()] = [len(b.as_buffer()) for b in rows.column("bits")]
+        data = np.concatenate([np.zeros(1, np.uint8), *(np.frombuffer(b.as_buffer(), np.uint8) for b in rows.column("bits"))])
+        return CountFilter(1 + np.cumsum(sizes) - sizes, sizes * 8, data)
 
     def steps(self, hashes: np.ndarray) -> np.ndarray:
-        """The step of each n-gram's count, by asking for mark after mark."""
-        slice_of, keys = split_hash(hashes, self.slices)
-        found = np.zeros(len(hashes), np.int64)
+        """The step of each n-gram's count."""
+        return self.steps_in(*split_hash(hashes, len(self.bits)))
+
+    def steps_in(self, slice_of: np.ndarray, keys: np.ndarray) -> np.ndarray:
+        """The step of each key's count in its slice, by asking for mark after mark."""
+        found = np.zeros(len(keys), np.int64)
         alive = np.flatnonzero(self.bits[slice_of] > 0)
         mark = 0
         while len(alive):
@@ -129,26 +142,68 @@ class CountFilter:
             found[alive] = mark
         return found
 
-    def log10_words(self, texts: list[np.ndarray], trust: float) -> np.ndarray:
+
+@dataclass
+class Scorer:
+    """What the workers need besides n-gram counts to score texts."""
+
+    tokens: int
+    distinct: int
+    trust: float
+    word: np.ndarray  # hashes of the common words, sorted
+    n: np.ndarray  # and their counts
+
+    def log10_words(self, texts: list[np.ndarray], steps: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
         """log10 probability of each word of the texts, end marks included.
 
-        The share of a history's continuations is blended with the estimate of
-        the next shorter history, which counts as ``trust`` observations; at
-        the bottom stands the word's own frequency with one added to each count.
+        ``steps`` gives the step of each of the texts' distinct n-gram hashes,
+        which it gets in ascending order.  The share of a history's
+        continuations is blended with the estimate of the next shorter history,
+        which counts as ``trust`` observations; at the bottom stands the word's
+        own frequency with one added to each count.
         """
         orders, words = grams(texts)
         hashes, back = np.unique(np.concatenate(orders), return_inverse=True)
-        counts = count_at(self.steps(hashes))[back].reshape(ORDER, -1)
+        counts = count_at(steps(hashes))[back].reshape(ORDER, -1)
         chance = (counts[0] + 1) / (self.tokens + self.distinct + 1)
         for n in range(1, ORDER):
             history = np.concatenate(([0.0], counts[n - 1][:-1]))
-            chance = (np.minimum(counts[n], history) + trust * chance) / (history + trust)
+            chance = (np.minimum(counts[n], history) + self.trust * chance) / (history + self.trust)
         return np.log10(chance[words])
 
+    def rows(self, keys: pa.Array, texts: list[np.ndarray], steps: Callable[[np.ndarray], np.ndarray]) -> dict[str, pa.Array]:
+        """Columns for each text: its length, what the common words tell, the score, and the other words."""
+        lengths = np.array([len(t) for t in texts])
+        firsts = np.cumsum(lengths) - lengths
+        hashes = np.concatenate(texts).view(np.int64)
+        at = np.searchsorted(self.word, hashes)
+        at[at == len(self.word)] = 0
+        hit = self.word[at] == hashes if len(self.word) else np.zeros(len(hashes), bool)
+        logs = np.zeros(len(hashes))
+        logs[hit] = np.log10(self.n[at[hit]] + 1.0)
+        rare = np.concatenate(([0], np.cumsum(~hit)))
+        offsets = rare[np.concatenate((firsts, [len(hashes)]))].astype(np.int32)
+        return {
+            "key": keys,
+            "n_tokens": pa.array(lengths, pa.int64()),
+            "common": pa.array(np.add.reduceat(hit.astype(np.int64), firsts), pa.int64()),
+            "logs": pa.array(np.add.reduceat(logs, firsts)),
+            "score": pa.array(np.add.reduceat(self.log10_words(texts, steps), firsts)),
+            "rare": pa.ListArray.from_arrays(offsets, hashes[~hit]),
+        }
+
 
 def split_hash(hashes: np.ndarray, slices: int) -> tuple[np.ndarray, np.ndarray]:
-    """Slice and 32-bit key of each hash."""
-    return (hashes >> np.uint64(32)).astype(np.int64) % slices, hashes & np.uint64(0xFFFFFFFF)
+    """Slice and 32-bit key of each hash; slices ascend with the hashes."""
+    return ((hashes >> np.uint64(32)) * np.uint64(slices) >> np.uint64(32)).astype(np.int64), hashes & np.uint64(0xFFFFFFFF)
+
+
+def by_slice(hashes: np.ndarray, slices: int, *others: np.ndarray) -> tuple[np.ndarray, list[pa.Array]]:
+    """The slices that sorted hashes fall in; for each, the packed keys and the packed parts of the other arrays."""
+    own, keys = split_hash(hashes, slices)
+    edges = np.searchsorted(own, np.arange(slices + 1))
+    full = np.flatnonzero(np.diff(edges))
+    return full, [pa.array([c[edges[s] : edges[s + 1]].tobytes() for s in full], pa.binary()) for c in (keys.astype("<u4"), *others)]
 
 
 def word_counts(texts: DataFrame) -> DataFrame:
@@ -163,21 +218,14 @@ def word_counts(texts: DataFrame) -> DataFrame:
     return stored(parts.groupBy("word").agg(F.sum("n").alias("n")), "words")
 
 
-def fit(texts: DataFrame, tokens: int, distinct: int, max_filter_bytes: int = 2**26) -> CountFilter:
-    """Count the n-grams of all rows of ``text`` and build the filter, at most ``max_filter_bytes`` large."""
-    slices = max(16, -(-tokens * ORDER // 2**20))
+def filter_slices(texts: DataFrame, slices: int) -> DataFrame:
+    """Count the n-grams of all rows of ``text``; the filter's slices as ``slice`` and ``bits``, stored."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def packed(held: list[np.ndarray]) -> pa.RecordBatch:
             hashes, n = np.unique(np.concatenate(held), return_counts=True)
-            own, keys = split_hash(hashes, slices)
-            order = np.argsort(own, kind="stable")
-            edges = np.searchsorted(own[order], np.arange(slices + 1))
-            keys, n = keys[order].astype("<u4"), n[order].astype("<u4")
-            full = np.flatnonzero(np.diff(edges))
-            columns = [pa.array(full, pa.int32())]
-            columns += [pa.array([c[edges[s] : edges[s + 1]].tobytes() for s in full], pa.binary()) for c in (keys, n)]
-            return pa.RecordBatch.from_arrays(columns, ["slice", "keys", "counts"])
+            full, columns = by_slice(hashes, slices, n.astype("<u4"))
+            return pa.RecordBatch.from_arrays([pa.array(full, pa.int32()), *columns], ["slice", "keys", "counts"])
 
         held, size = [], 0
         for _, texts in in_portions(batches):
@@ -190,15 +238,11 @@ def fit(texts: DataFrame, tokens: int, distinct: int, max_filter_bytes: int = 2*
         if held:
             yield packed(held)
 
-    most_bits = max_filter_bytes * 8 // slices
-
     def build(part: pa.Table) -> pa.Table:
         keys, n = (np.frombuffer(b"".join(part.column(c).to_pylist()), "<u4") for c in ("keys", "counts"))
         keys, back = np.unique(keys, return_inverse=True)
         steps = steps_of(np.bincount(back, weights=n))
-        entries = np.bincount(steps, weights=steps)[::-1].cumsum()[::-1]  # of all counts from a step on
-        least = np.count_nonzero(entries * BITS_PER_ENTRY > most_bits)
-        keys, steps = keys[steps >= least].astype(np.uint64), steps[steps >= least]
+        keys = keys.astype(np.uint64)
         bits = -(-int(steps.sum()) * BITS_PER_ENTRY // 64) * 64
         marked = np.zeros(bits, bool)
         for mark in range(1, int(steps.max(initial=0)) + 1):
@@ -210,14 +254,46 @@ def fit(texts: DataFrame, tokens: int, distinct: int, max_filter_bytes: int = 2*
         return pa.table({"slice": part.column("slice")[:1], "bits": pa.array([made], pa.binary())})
 
     parts = map_arrow(texts.select("text"), count, "slice int, keys binary, counts binary")
-    rows = parts.groupBy("slice").applyInArrow(build, "slice int, bits binary").toArrow().sort_by("slice")
-    sizes = np.zeros(slices, np.int64)
-    sizes[rows.column("slice").to_numpy()] = [len(b.as_buffer()) for b in rows.column("bits")]
-    data = np.concatenate([np.zeros(1, np.uint8), *(np.frombuffer(b.as_buffer(), np.uint8) for b in rows.column("bits"))])
-    return CountFilter(slices, 1 + np.cumsum(sizes) - sizes, sizes * 8, data, tokens, distinct)
+    return stored(parts.groupBy("slice").applyInArrow(build, "slice int, bits binary"), "filter")
+
 
+def scored_at_slices(keyed: DataFrame, filters: DataFrame, slices: int, scorer: Broadcast, made: str) -> DataFrame:
+    """Score texts with a filter of any size: each slice answers for its n-grams, then the answers meet the texts again.
 
-def language_scores(docs: DataFrame, training: DataFrame, trust: float = 50.0, max_filter_bytes: int = 2**26, common_words: int = 2**20) -> DataFrame:
+    Texts are dealt into portions of about 1 MB.  No step holds more than a
+    portion, or one slice and some 4 million n-grams, in memory.
+    """
+    keyed = stored(keyed, "keyed")
+    size = keyed.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    turns = 1 + size // 2 // slices // ASKED_AT_ONCE
+    dealt = keyed.withColumn("portion", F.pmod(F.xxhash64("key.row"), F.lit(1 + size // PORTION_BYTES)))
+
+    def ask(part: pa.Table) -> pa.Table:
+        orders, _ = grams([word_hashes(t) for t in text_bytes(part.column("text"))])
+        full, (keys,) = by_slice(np.unique(np.concatenate(orders)), slices)
+        portion = part.column("portion")[0].as_py()
+        turn, portion = (pa.array([x] * len(full), pa.int64()) for x in (portion % turns, portion))
+        return pa.table({"slice": pa.array(full, pa.int32()), "turn": turn, "portion": portion, "keys": keys})
+
+    def answer(asked: pa.Table, held: pa.Table) -> pa.Table:
+        own = CountFilter.of(pa.table({"slice": pa.array([0] * held.num_rows, pa.int32()), "bits": held.column("bits")}), 1)
+        keys = [np.frombuffer(k, "<u4") for k in asked.column("keys").to_pylist()]
+        steps = [own.steps_in(np.zeros(len(k), np.int64), k.astype(np.uint64)).astype(np.uint8).tobytes() for k in keys]
+        return pa.table({"portion": asked.column("portion"), "slice": asked.column("slice"), "steps": pa.array(steps, pa.binary())})
+
+    def score(part: pa.Table, answers: pa.Table) -> pa.Table:
+        steps = np.frombuffer(b"".join(answers.sort_by("slice").column("steps").to_pylist()), np.uint8).astype(np.int64)
+        texts = [word_hashes(t) for t in text_bytes(part.column("text"))]
+        return pa.table(scorer.value.rows(part.column("key"), texts, lambda _: steps))
+
+    asked = dealt.select("portion", "text").groupBy("portion").applyInArrow(ask, "slice int, turn bigint, portion bigint, keys binary")
+    held = filters.withColumn("turn", F.explode(F.expr(f"sequence(0L, {turns - 1}L)")))
+    met = asked.groupBy("slice", "turn").cogroup(held.groupBy("slice", "turn"))
+    answers = met.applyInArrow(answer, "portion bigint, slice int, steps binary")
+    return dealt.groupBy("portion").cogroup(answers.groupBy("portion")).applyInArrow(score, made)
+
+
+def language_scores(docs: DataFrame, training: DataFrame, trust: float = 50.0, max_broadcast_bytes: int = 2**26, common_words: int = 2**20) -> DataFrame:
     """Score each text by its words' own frequencies and by the n-gram model.
 
     ``docs`` has ``key`` and ``text``, ``training`` has ``text``.  Returns
@@ -229,14 +305,17 @@ def language_scores(docs: DataFrame, training: DataFrame, trust: float = 50.0, m
     scored alike, and an empty table gives an empty result.
 
     The ``common_words`` most frequent words travel to the workers; counts of
-    the others are joined to the texts that use them.
+    the others are joined to the texts that use them.  ``max_broadcast_bytes``
+    decides how the n-gram filter is consulted, not what it holds.
     """
     spark = docs.sparkSession
     words = word_counts(training)
     level = F.floor(F.log2("n") * 8).cast("int")
     levels = words.groupBy(level.alias("level")).agg(F.sum("n").alias("n"), F.count("*").alias("words")).orderBy(F.desc("level")).collect()
     tokens, distinct = sum(r.n for r in levels), sum(r.words for r in levels)
-    model = fit(training, tokens, distinct, max_filter_bytes)
+    slices = max(16, -(-tokens * ORDER // 2**20))
+    filters = filter_slices(training, slices)
+    filter_bytes = filters.agg(F.sum(F.octet_length("bits"))).first()[0] or 0
 
     least, room = 10**6, common_words
     for r in levels:
@@ -246,35 +325,22 @@ def language_scores(docs: DataFrame, training: DataFrame, trust: float = 50.0, m
         least = r.level
     common = words.where(level >= least).toArrow().sort_by("word")
     known = common.column("word").to_numpy(), common.column("n").to_numpy()
-    shared = spark.sparkContext.broadcast((model, known))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, (word, n) = shared.value
-        for rows, texts in in_portions(batches):
-            lengths = np.array([len(t) for t in texts])
-            firsts = np.cumsum(lengths) - lengths
-            hashes = np.concatenate(texts).view(np.int64)
-            at = np.searchsorted(word, hashes)
-            at[at == len(word)] = 0
-            hit = word[at] == hashes if len(word) else np.zeros(len(hashes), bool)
-            logs = np.zeros(len(hashes))
-            logs[hit] = np.log10(n[at[hit]] + 1.0)
-            rare = np.concatenate(([0], np.cumsum(~hit)))
-            offsets = rare[np.concatenate((firsts, [len(hashes)]))].astype(np.int32)
-            columns = {
-                "key": rows.column("key"),
-                "n_tokens": pa.array(lengths, pa.int64()),
-                "common": pa.array(np.add.reduceat(hit.astype(np.int64), firsts), pa.int64()),
-                "logs": pa.array(np.add.reduceat(logs, firsts)),
-                "score": pa.array(np.add.reduceat(model.log10_words(texts, trust), firsts)),
-                "rare": pa.ListArray.from_arrays(offsets, hashes[~hit]),
-            }
-            yield pa.RecordBatch.from_pydict(columns)
+    scorer = spark.sparkContext.broadcast(Scorer(tokens, distinct, trust, *known))
 
     kind = docs.schema["key"].dataType.simpleString()
     keyed = docs.select(F.struct(F.monotonically_increasing_id().alias("row"), F.col("key").alias("own")).alias("key"), "text")
     made = f"key struct<row: bigint, own: {kind}>, n_tokens bigint, common bigint, logs double, score double, rare array<bigint>"
-    scored = stored(map_arrow(keyed, run, made), "scored")
+    if filter_bytes <= max_broadcast_bytes:
+        model = spark.sparkContext.broadcast(CountFilter.of(filters.toArrow(), slices))
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for rows, texts in in_portions(batches):
+                yield pa.RecordBatch.from_pydict(scorer.value.rows(rows.column("key"), texts, model.value.steps))
+
+        scored = map_arrow(keyed, run, made)
+    else:
+        scored = scored_at_slices(keyed, filters, slices, scorer, made)
+    scored = stored(scored, "scored")
 
     rest = scored.select("key.row", F.explode("rare").alias("word")).join(words, "word")
     rest = rest.groupBy("row").agg(F.count("*").alias("rare_known"), F.sum(F.log10(F.col("n") + 1)).alias("rare_logs"))

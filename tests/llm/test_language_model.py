@@ -53,14 +53,20 @@ def test_filter_returns_the_quantised_counts(documents):
     texts = [lm.word_hashes((t or "").encode()) for _, t in train]
     orders, _ = lm.grams(texts)
     hashes, counts = np.unique(np.concatenate([o[o != 0] for o in orders]), return_counts=True)
-    model = lm.fit(documents(train), 6000, 51)
+    model = lm.CountFilter.of(lm.filter_slices(documents(train), 16).toArrow(), 16)
     steps = model.steps(hashes)
     assert (steps >= lm.steps_of(counts)).all()
     assert np.mean(steps == lm.steps_of(counts)) > 0.95
     assert np.mean(model.steps(lm.mixed(hashes)) > 0) < 0.05
-    small = lm.fit(documents(train), 6000, 51, max_filter_bytes=2048)
-    assert len(small.data) <= 2049
-    assert (small.steps(hashes[counts >= 100]) > 0).mean() > 0.5
+
+
+def test_a_filter_too_large_to_broadcast_loses_nothing(documents, monkeypatch):
+    monkeypatch.setattr(lm, "PORTION_BYTES", 1000)
+    monkeypatch.setattr(lm, "ASKED_AT_ONCE", 100)
+    train = documents(made_up(300, 1))
+    docs = documents([*made_up(100, 2), (500, None), (501, "never seen Ä")]).withColumnRenamed("doc_id", "key")
+    whole, sliced = ({r.key: r for r in lm.language_scores(docs, train, max_broadcast_bytes=most).collect()} for most in (2**26, 2048))
+    assert whole == sliced
 
 
 def test_nothing_to_learn_from_or_to_score(documents):
