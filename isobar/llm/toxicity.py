@@ -1,12 +1,10 @@
 """Toxicity by the nearest labelled examples.
 
-A bounded sample of labelled texts becomes an index.  Its terms are words and
-word beginnings (so that inflected forms meet) which speak for the label far
-more often than chance allows; everything else would only add noise to the
-cosine.  A text is compared with the examples by exact TF-IDF cosine.  The
-index stores, per term, the largest weight in each block of examples; the sum
-of these is the best cosine a block can hold, and blocks that cannot reach the
-current top are never opened.  The neighbours vote with their cosine as weight,
+A bounded sample of labelled texts becomes an index of all their terms: words,
+and word beginnings so that inflected forms meet.  A text is compared with
+every example by exact TF-IDF cosine.  Terms that speak for the label weigh
+more the less likely chance explains them, so one telling word counts among
+hundreds of ordinary ones.  The neighbours vote with their cosine as weight,
 and a prior vote keeps weak evidence near the base rate.
 """
 
@@ -22,13 +20,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from isobar.llm.text import in_slices, map_arrow, map_texts, remainder, text_bytes
+from isobar.llm.text import in_slices, map_arrow, map_texts, remainder, stored, text_bytes
 
-BLOCK = 64
 PREFIXES = (4, 5, 6, 7, 8)
 REPEATS = (2, 4, 8)
-#: Likelihood-ratio statistic a term needs; about one word in 60,000 gets there by chance.
-LEAST_EVIDENCE = 17.0
+#: Parts, by range of term hashes, in which the index is put together.
+PARTS = 64
 #: Every character that is no letter, digit or part of one becomes a blank; A-Z become lower case.
 LETTERS = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or chr(c).isalnum() else 32 for c in range(256))
 
@@ -52,69 +49,100 @@ def terms(text: bytes) -> Counter:
     return counts
 
 
+def hashed_terms(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of each term of the text, and one plus the logarithm of its count."""
+    from xxhash import xxh64_intdigest
+
+    own = terms(text)
+    return np.fromiter(map(xxh64_intdigest, own), np.uint64, len(own)), 1 + np.log(np.fromiter(own.values(), np.float32, len(own)))
+
+
+def number_kind(most: int) -> np.dtype:
+    """The smallest type that numbers so many things."""
+    return np.min_scalar_type(most)
+
+
 @dataclass
 class ExampleIndex:
-    """Inverted index of labelled examples with a weight bound per term and block."""
+    """Inverted index of all terms of the labelled examples."""
 
-    term_ids: dict[bytes, int]
-    idf: np.ndarray
     ids: list
     labels: np.ndarray
-    postings: np.ndarray  # [block, term, place in the block]: the term's weight in each example
-    block_max: np.ndarray  # [term, block]
     base_rate: float
+    terms: np.ndarray  # hashes in ascending order
+    weights: np.ndarray  # of the terms
+    starts: np.ndarray  # where each term's postings begin, and the end of the last
+    examples: np.ndarray  # postings: the example
+    counts: np.ndarray  # postings: which of the levels the term's count there has
+    levels: np.ndarray  # one plus the logarithm of each count that occurs
+    lengths: np.ndarray  # of the examples' weighted vectors
     memo: dict = field(default_factory=dict)
 
     @staticmethod
-    def build(selected: list[tuple[bytes, int]], examples: list[tuple], total: int, base_rate: float) -> ExampleIndex:
-        """``selected``: terms with the number of examples that have them.  ``examples``: (id, label, {term number: count})."""
-        idf = np.array([math.log(1 + total / n) for _, n in selected])
-        # Examples with the same strongest term share blocks, which keeps the bounds tight.
-        vectors = [(i, y, {t: (1 + math.log(c)) * idf[t] for t, c in own.items()}) for i, y, own in examples if own]
-        vectors.sort(key=lambda e: (max(e[2], key=lambda t: (e[2][t], -t)), e[0] is None, e[0] or 0))
-        blocks = max(1, -(-len(vectors) // BLOCK))
-        postings = np.zeros((blocks, len(selected), BLOCK), np.float32)
-        for at, (_, _, own) in enumerate(vectors):
-            norm = math.sqrt(sum(w * w for w in own.values()))
-            for t, w in own.items():
-                postings[at // BLOCK, t, at % BLOCK] = w / norm
-        numbers = {t: k for k, (t, _) in enumerate(selected)}
-        labels = np.array([e[1] for e in vectors], float)
-        return ExampleIndex(numbers, idf, [e[0] for e in vectors], labels, postings, postings.max(axis=2).T, base_rate)
-
-    def vector(self, text: bytes) -> dict[int, float]:
-        """The text's unit vector over the index's terms; empty if it has none of them."""
-        found = {self.term_ids[t]: c for t, c in terms(text).items() if t in self.term_ids}
-        own = {t: (1 + math.log(c)) * self.idf[t] for t, c in sorted(found.items())}
-        norm = math.sqrt(sum(w * w for w in own.values()))
-        return {t: w / norm for t, w in own.items()}
-
-    def nearest(self, own: dict[int, float], k: int) -> list[tuple[float, int]]:
+    def build(ids: list, labels: list[int], base_rate: float, parts: list[dict]) -> ExampleIndex:
+        """``parts``: packed terms, weights, sizes, examples and counts, by ascending terms."""
+        kinds = {"terms": np.uint64, "weights": np.float32, "sizes": np.int32, "examples": number_kind(len(ids))}
+        terms, weights, sizes, examples = (np.frombuffer(b"".join(p[c] for p in parts), kind) for c, kind in kinds.items())
+        counts = [np.zeros(0, np.float32), *(np.frombuffer(p["counts"], np.float32) for p in parts)]
+        levels = np.unique(np.concatenate([np.unique(c) for c in counts]))
+        counts = np.concatenate([np.searchsorted(levels, c).astype(number_kind(len(levels))) for c in counts])
+        squares = np.zeros(len(ids))
+        starts = np.concatenate(([0], np.cumsum(sizes, dtype=np.int64)))
+        for at in range(0, len(terms), 2**16):
+            own = slice(starts[at], starts[min(at + 2**16, len(terms))])
+            held = np.repeat(weights[at : at + 2**16], sizes[at : at + 2**16]) * levels[counts[own]]
+            squares += np.bincount(examples[own], held.astype(float) ** 2, len(ids))
+        return ExampleIndex(ids, np.array(labels, float), base_rate, terms, weights, starts, examples, counts, levels, np.sqrt(squares))
+
+    def __getstate__(self) -> dict:
+        """The arrays travel compressed, without remembered scores."""
+        import zstandard
+
+        pack = zstandard.ZstdCompressor(level=3).compress
+        state = {**self.__dict__, "memo": {}}
+        return {k: (v.dtype.str, pack(v.tobytes())) if isinstance(v, np.ndarray) else v for k, v in state.items()}
+
+    def __setstate__(self, state: dict) -> None:
+        import zstandard
+
+        unpack = zstandard.ZstdDecompressor().decompress
+        self.__dict__.update({k: np.frombuffer(unpack(v[1]), v[0]) if isinstance(v, tuple) else v for k, v in state.items()})
+
+    def cosines(self, text: bytes) -> np.ndarray:
+        """The text's cosine with every example, over the terms that the index knows; empty if it has none of them."""
+        hashes, counts = hashed_terms(text)
+        at = np.searchsorted(self.terms, hashes)
+        known = at < len(self.terms)
+        known[known] = self.terms[at[known]] == hashes[known]
+        at, own = at[known], counts[known] * self.weights[at[known]]
+        if not len(at):
+            return np.zeros(0)
+        order = np.argsort(at)
+        at, own = at[order], own[order]
+        spans = [slice(s, e) for s, e in zip(self.starts[at].tolist(), self.starts[at + 1].tolist())]
+        shares = np.repeat(own * self.weights[at], self.starts[at + 1] - self.starts[at]) * self.levels[np.concatenate([self.counts[s] for s in spans])]
+        dots = np.bincount(np.concatenate([self.examples[s] for s in spans]), shares, len(self.ids))
+        return dots / np.maximum(self.lengths, 1e-9) / math.sqrt(float(own.astype(float) @ own))
+
+    def nearest(self, text: bytes, k: int) -> list[tuple[float, int]]:
         """The ``k`` examples of largest cosine as (cosine, example), ties by example number."""
-        query, weights = np.array(list(own)), np.array(list(own.values()))
-        bounds = weights @ self.block_max[query]
-        top: list[tuple[float, int]] = []
-        for block in np.argsort(-bounds, kind="stable"):
-            if bounds[block] <= 0 or (len(top) == k and bounds[block] < top[-1][0] - 1e-9):
-                break
-            scores = weights @ self.postings[block, query]
-            hits = np.flatnonzero(scores > (top[-1][0] - 1e-9 if len(top) == k else 0))
-            top = sorted([*top, *((round(float(scores[i]), 12), int(block * BLOCK + i)) for i in hits)], key=lambda x: (-x[0], x[1]))[:k]
-        return top
+        cosines = self.cosines(text).round(9)
+        least = np.partition(cosines, -k)[-k] if len(cosines) > k else 0
+        hits = np.flatnonzero((cosines >= least) & (cosines > 0))
+        return [(float(cosines[e]), int(e)) for e in hits[np.argsort(-cosines[hits], kind="stable")][:k]]
 
     def score(self, text: bytes, k: int, prior_votes: float) -> tuple[float, list]:
         """Probability of the label and the neighbours it rests on."""
-        own = self.vector(text)
-        if not own:
-            return self.base_rate, []
-        key = tuple(own.items())
+        from xxhash import xxh128_digest
+
+        key = xxh128_digest(text)
         if key not in self.memo:
             if len(self.memo) >= 20_000:
                 self.memo.clear()
-            top = self.nearest(own, k)
+            top = self.nearest(text, k)
             votes = sum(c for c, _ in top) + prior_votes
-            score = (sum(c * self.labels[e] for c, e in top) + prior_votes * self.base_rate) / votes
-            self.memo[key] = score, [{"doc_id": self.ids[e], "cosine": c, "label": int(self.labels[e])} for c, e in top]
+            score = (sum(c * self.labels[e] for c, e in top) + prior_votes * self.base_rate) / votes if top else self.base_rate
+            self.memo[key] = float(score), [{"doc_id": self.ids[e], "cosine": c, "label": int(self.labels[e])} for c, e in top]
         return self.memo[key]
 
 
@@ -125,54 +153,66 @@ def labelled_sample(labels: DataFrame, label: str, most: int) -> DataFrame:
     return known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
 
 
-def fit(docs: DataFrame, labels: DataFrame, label: str = "toxic", max_examples: int = 20_000, max_terms: int = 512) -> ExampleIndex:
-    """Index up to ``max_examples`` labelled documents.
+def fit(docs: DataFrame, labels: DataFrame, label: str = "toxic", max_examples: int = 20_000) -> ExampleIndex:
+    """Index up to ``max_examples`` labelled documents with all their terms.
 
-    The sample and the number of terms are bounded, so the index stays small
-    whatever the corpus holds.
+    The sample is bounded, so the index stays small whatever the corpus holds.
+    Equal texts count once when terms are weighed.
     """
     sample = F.broadcast(labelled_sample(labels, label, max_examples))
     examples = docs.join(sample, "doc_id").select(F.struct("doc_id", "label").alias("key"), "text").dropDuplicates(["key"])
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    examples = stored(examples, "examples")
+    rows = examples.select("key.*", F.sha2(F.coalesce("text", F.lit("")), 256).alias("digest")).orderBy("doc_id").collect()
+    if not any(r.label for r in rows):
+        return ExampleIndex.build([], [], 0.0, [])
+    numbers = {r.doc_id: k for k, r in enumerate(rows)}
+    firsts: dict[str, int] = {}
+    once, hit = np.zeros(len(rows)), np.zeros(len(rows))
+    for k, r in enumerate(rows):
+        first = firsts.setdefault(r.digest, k)
+        once[first], hit[first] = 1, max(hit[first], r.label)
+    kind = number_kind(len(rows))
+    total, rate = once.sum(), hit.sum() / once.sum()
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches, 2000):
-            n, hits = Counter(), Counter()
-            for text, label in zip(text_bytes(batch.column("text")), batch.column("label").to_pylist()):
-                found = terms(text).keys()
-                n.update(found)
-                if label:
-                    hits.update(found)
-            yield pa.RecordBatch.from_pydict({"term": pa.array(n, pa.binary()), "n": [*n.values()], "hits": [hits[t] for t in n]})
-
-    sizes = {r.label: r.n for r in examples.groupBy("key.label").agg(F.count("*").alias("n")).collect()}
-    positive, total = sizes.get(1, 0), sum(sizes.values())
-    if not positive:
-        return ExampleIndex.build([], [], total, 0.0)
-    rate = positive / total
-    counts = map_arrow(examples.select("key.label", "text"), count, "term binary, n bigint, hits bigint")
-    counts = counts.groupBy("term").agg(F.sum("n").alias("n"), F.sum("hits").alias("hits"))
-    n, hits = F.col("n"), F.col("hits")
-    misses = n - hits
-    evidence = 2 * (hits * F.log(hits / (n * rate)) + F.when(misses > 0, misses * F.log(misses / (n * (1 - rate)))).otherwise(0))
-    telling = counts.where((hits > n * rate) & (hits * 2 > n)).withColumn("evidence", evidence).where(F.col("evidence") >= LEAST_EVIDENCE)
-    selected = [(bytes(r.term), r.n) for r in telling.orderBy(F.desc("evidence"), "term").limit(max_terms).collect()]
-    numbers = {t: k for k, (t, _) in enumerate(selected)}
-
-    def term_counts(texts: list[bytes]) -> list:
-        own = [[(numbers[t], c) for t, c in terms(x).items() if t in numbers] for x in texts]
-        return [[[t for t, _ in x] for x in own], [[c for _, c in x] for x in own]]
-
-    rows = map_texts(examples, term_counts, "term array<int>, count array<int>").select("key.*", "term", "count").collect()
-    vectors = [(r.doc_id, r.label, dict(zip(r.term, r["count"]))) for r in rows]
-    bare = [y for _, y, own in vectors if not own]
-    return ExampleIndex.build(selected, vectors, total, (sum(bare) + 0.5 * rate) / (len(bare) + 0.5))
+            own = [hashed_terms(t) for t in text_bytes(batch.column("text"))]
+            hashes, counts = (np.concatenate(c) for c in zip(*own))
+            number = np.repeat([numbers[i] for i in batch.column("doc_id").to_pylist()], [len(h) for h, _ in own]).astype(kind)
+            order = np.argsort(hashes)
+            found, sizes = np.unique(hashes, return_counts=True)
+            by_term, by_posting = ((h // np.uint64(2**64 // PARTS)).astype(np.int32) for h in (found, hashes[order]))
+            for p in np.unique(by_term):
+                packed = [c[by_term == p].tobytes() for c in (found, sizes.astype(np.int32))]
+                packed += [c[order][by_posting == p].tobytes() for c in (number, counts.astype(np.float32))]
+                yield pa.RecordBatch.from_pydict({"part": pa.array([p], pa.int32()), **{c: [v] for c, v in zip(("terms", "sizes", "examples", "counts"), packed)}})
+
+    def weigh(part: pa.Table) -> pa.Table:
+        kinds = {"terms": np.uint64, "sizes": np.int32, "examples": kind, "counts": np.float32}
+        hashes, sizes, number, counts = (np.frombuffer(b"".join(part.column(c).to_pylist()), k) for c, k in kinds.items())
+        hashes = np.repeat(hashes, sizes)
+        order = np.lexsort((number, hashes))
+        hashes, number, counts = hashes[order], number[order], counts[order]
+        found, starts, sizes = np.unique(hashes, return_index=True, return_counts=True)
+        n, hits = np.add.reduceat(once[number], starts), np.add.reduceat(hit[number], starts)
+        misses = n - hits
+        with np.errstate(divide="ignore", invalid="ignore"):
+            evidence = 2 * (hits * np.log(hits / (n * rate)) + np.where(misses > 0, misses * np.log(misses / (n * (1 - rate))), 0))
+        weights = np.log(1 + total / n) * (1 + np.where(hits > n * rate, evidence, 0))
+        made = {"terms": found, "weights": weights.astype(np.float32), "sizes": sizes.astype(np.int32), "examples": number, "counts": counts}
+        return pa.table({"part": part.column("part")[:1], **{c: pa.array([v.tobytes()], pa.binary()) for c, v in made.items()}})
+
+    parts = map_arrow(examples.select("key.doc_id", "text"), split, "part int, terms binary, sizes binary, examples binary, counts binary")
+    made = "part int, terms binary, weights binary, sizes binary, examples binary, counts binary"
+    parts = parts.groupBy("part").applyInArrow(weigh, made).toArrow().sort_by("part").to_pylist()
+    return ExampleIndex.build([r.doc_id for r in rows], [r.label for r in rows], float(rate), parts)
 
 
 def toxicity(docs: DataFrame, index: ExampleIndex, neighbours: int = 15, prior_votes: float = 1.0) -> DataFrame:
     """``doc_id``, ``score`` (0 to 1) and ``evidence``, the neighbours with id, cosine and label.
 
     A text with none of the index's terms (empty and NULL texts too) gets the
-    share of labelled texts among such examples and no evidence.  Without any
+    share of labelled texts among all examples and no evidence.  Without any
     labelled example every score is 0.  Repeated rows are scored alike, other
     columns are ignored, and an empty table gives an empty result.
     """

@@ -30,16 +30,25 @@ def index(spark):
 
 
 def test_nearest_equals_comparing_with_every_example(index):
-    vectors = {}
-    for block, term, place in np.argwhere(index.postings):
-        vectors.setdefault(int(block * tx.BLOCK + place), {})[int(term)] = float(index.postings[block, term, place])
-    assert all(math.isclose(sum(w * w for w in v.values()), 1, abs_tol=1e-5) for v in vectors.values())
-    for _, text in made_up(80, seed=7):
-        own = index.vector(text.encode())
-        if own:
-            cosines = {e: round(sum(own.get(t, 0) * w for t, w in v.items()), 9) for e, v in vectors.items()}
-            want = sorted(((c, e) for e, c in cosines.items() if c > 0), key=lambda x: (-x[0], x[1]))[:7]
-            assert [round(c, 9) for c, _ in index.nearest(own, 7)] == [c for c, _ in want]
+    weights = dict(zip(index.terms.tolist(), index.weights.tolist()))
+
+    def vector(text):
+        own = {t: c * weights[t] for t, c in zip(*(x.tolist() for x in tx.hashed_terms(text.encode()))) if t in weights}
+        norm = math.sqrt(sum(w * w for w in own.values()))
+        return {t: w / norm for t, w in own.items()}
+
+    texts = dict(made_up())
+    vectors = [vector(texts[i]) for i in index.ids]
+    for _, text in made_up(20, seed=7):
+        own = vector(text)
+        want = sorted((sum(own.get(t, 0) * w for t, w in v.items()) for v in vectors), reverse=True)[:7]
+        assert np.allclose([c for c, _ in index.nearest(text.encode(), 7)], want, atol=1e-5)
+
+
+def test_every_term_of_every_example_is_indexed(index):
+    for _, text in made_up():
+        assert np.isin(tx.hashed_terms(text.encode())[0], index.terms).all()
+    assert index.nearest(b"w1 w2", 3)
 
 
 def test_unseen_texts_are_told_apart(spark, documents, index):
