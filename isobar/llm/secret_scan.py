@@ -26,6 +26,8 @@ HEX = re.compile(r"[0-9a-f]{16,}")
 HINTS = (b"passw", b"secret", b"token", b"api", b"credential", b"private", b"bearer", b"auth", b"akia")
 CONTEXT = re.compile(r"password|passwd|secret|token|api[_ -]?key|credential|private[_ -]?key|bearer|authorization|access[_ -]?key", re.I | re.A)
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=.-]{12,}")
+#: Words and short numbers with separators between them; keys mix letters and digits within a piece.
+IDENTIFIER = re.compile(r"[=.-]*[A-Za-z]{2,}(?:[+/_=.-]+(?:[A-Za-z]{2,}|[0-9]{1,4}))*[=.-]*")
 REACH = 64
 SURROUNDINGS = 512
 #: Compressed bytes per character from which a string counts as new: random hexadecimal takes about 0.5.
@@ -80,9 +82,10 @@ def spelled(spans: Iterable[tuple[int, int, str]]) -> str:
 
 
 def identifier_dictionary(docs: DataFrame, text_column: str = "text", size: int = 2000) -> bytes:
-    """The strings near sensitive words that most documents share, commonest last, plus the sensitive words.
+    """The identifiers near sensitive words that most distinct texts share, commonest last, plus the sensitive words.
 
-    Counted over all texts; at most ``size`` strings of up to 64 characters are
+    Only strings spelled from words and short numbers enter, so a leaked key
+    stays new however many texts repeat it.  Counted over all texts; at most ``size`` strings of up to 64 characters are
     kept, so the dictionary stays below 130 KB.
     """
 
@@ -91,11 +94,11 @@ def identifier_dictionary(docs: DataFrame, text_column: str = "text", size: int
         for raw in texts:
             low = raw.lower()
             text = raw.decode() if any(h in low for h in HINTS) else ""
-            found.append(sorted({text[s:e] for s, e in candidates(text) if e - s <= 64}))
+            found.append(sorted({text[s:e] for s, e in candidates(text) if e - s <= 64 and IDENTIFIER.fullmatch(text, s, e)}))
         return [found]
 
-    strings = map_texts(docs.select(F.lit(0).alias("key"), F.col(text_column).alias("text")), per_batch, "strings array<string>")
-    counts = strings.select(F.explode("strings").alias("string")).groupBy("string").agg(F.count("*").alias("n"))
+    strings = map_texts(docs.select(F.xxhash64(text_column).alias("key"), F.col(text_column).alias("text")), per_batch, "strings array<string>")
+    counts = strings.select("key", F.explode("strings").alias("string")).distinct().groupBy("string").agg(F.count("*").alias("n"))
     common = counts.where("n >= 50").orderBy(F.desc("n"), "string").limit(size).collect()
     words = "password passwd secret token api_key apikey credential private_key bearer authorization access_key = :"
     return "\n".join([*(r.string for r in reversed(common)), words]).encode()

@@ -48,6 +48,14 @@ def test_dictionary_holds_what_many_documents_share(documents):
     assert b"common_client_id_77" in ss.identifier_dictionary(documents(shared))
 
 
+def test_a_key_pasted_into_many_documents_stays_new(documents):
+    texts = [f"note {i}: the bearer {KEY} and common_client_id_77" for i in range(60)]
+    dictionary = ss.identifier_dictionary(documents([*enumerate(texts), *((100 + i, "token my_copied_name_5") for i in range(60))]))
+    assert KEY.encode() not in dictionary and b"my_copied_name_5" not in dictionary
+    assert b"common_client_id_77" in dictionary
+    assert ss.novel_spans(texts[0], dictionary)
+
+
 def test_odd_rows(documents):
     rows = ss.scan_secrets(documents([(1, None), (1, ""), (None, "token=" + "a1" * 50_000)]), b"").collect()
     assert sorted(r.n_assign for r in rows) == [0, 0, 1]
