@@ -23,7 +23,7 @@ ASSIGN = re.compile(r"""(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\
 ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
 #: A text without any of these holds no assignment and no sensitive context.
-HINTS = (b"passw", b"secret", b"token", b"api", b"credential", b"private", b"bearer", b"auth", b"akia")
+HINTS = (b"passw", b"secret", b"token", b"api", b"credential", b"private", b"bearer", b"auth", b"access", b"akia")
 CONTEXT = re.compile(r"password|passwd|secret|token|api[_ -]?key|credential|private[_ -]?key|bearer|authorization|access[_ -]?key", re.I | re.A)
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=.-]{12,}")
 #: Words and short numbers with separators between them; keys mix letters and digits within a piece.

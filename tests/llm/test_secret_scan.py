@@ -56,6 +56,13 @@ def test_a_key_pasted_into_many_documents_stays_new(documents):
     assert ss.novel_spans(texts[0], dictionary)
 
 
+def test_each_sensitive_word_alone_starts_the_search(documents):
+    words = ["password", "passwd", "secret", "token", "api_key", "api key", "apikey", "credential", "private_key", "private key", "bearer", "authorization", "access key", "access_key", "access-key"]
+    assert all(ss.CONTEXT.fullmatch(w) for w in words)
+    found = ss.scan_secrets(documents([(i, f"{w}: {KEY}") for i, w in enumerate(words)]), b"").collect()
+    assert [r.n_novel for r in found] == [1] * len(words)
+
+
 def test_odd_rows(documents):
     rows = ss.scan_secrets(documents([(1, None), (1, ""), (None, "token=" + "a1" * 50_000)]), b"").collect()
     assert sorted(r.n_assign for r in rows) == [0, 0, 1]
