@@ -28,6 +28,8 @@ CONTEXT = re.compile(r"password|passwd|secret|token|api[_ -]?key|credential|priv
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=.-]{12,}")
 #: Words and short numbers with separators between them; keys mix letters and digits within a piece.
 IDENTIFIER = re.compile(r"[=.-]*[A-Za-z]{2,}(?:[+/_=.-]+(?:[A-Za-z]{2,}|[0-9]{1,4}))*[=.-]*")
+#: What goes on after the first line of a key: full lines, and a shorter one before the END line.
+KEY_LINES = re.compile(r"(?:\r?\n[A-Za-z0-9+/=]{40,}(?=\r?\n|\Z))*(?:\r?\n[A-Za-z0-9+/=]+(?=\r?\n-----END))?")
 REACH = 64
 SURROUNDINGS = 512
 #: Compressed bytes per character from which a string counts as new: random hexadecimal takes about 0.5.
@@ -43,14 +45,19 @@ def known_spans(text: str) -> list[tuple[int, int, str]]:
 
 
 def candidates(text: str) -> list[tuple[int, int]]:
-    """Strings of 12 or more key characters that begin within 64 characters after a sensitive word."""
-    found = {}
-    for context in CONTEXT.finditer(text):
-        for m in CANDIDATE.finditer(text, context.end()):
-            if m.start() >= context.end() + REACH:
-                break
-            found[m.start()] = m.end()
-    return sorted(found.items())
+    """Strings of 12 or more key characters within 64 characters of a sensitive word, before or after it.
+
+    A key of several lines is one string.
+    """
+    found = []
+    contexts = [m.span() for m in CONTEXT.finditer(text)]
+    done = 0
+    for (_, begin), (end, _) in zip([(0, -REACH), *contexts], [*contexts, (len(text) + REACH, 0)] if contexts else []):
+        for m in CANDIDATE.finditer(text, max(begin, done, 0), end):
+            if m.start() >= done and (m.start() < begin + REACH or m.end() > end - REACH):
+                done = KEY_LINES.match(text, m.end()).end()
+                found.append((m.start(), done))
+    return found
 
 
 @functools.lru_cache(maxsize=4)

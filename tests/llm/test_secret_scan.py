@@ -63,6 +63,16 @@ def test_each_sensitive_word_alone_starts_the_search(documents):
     assert [r.n_novel for r in found] == [1] * len(words)
 
 
+def test_keys_before_their_word_and_over_several_lines():
+    rng = random.Random(5)
+    lines = ["".join(rng.choices("ABCDEFGHabcdefgh0123456789+/", k=n)) for n in (64, 64, 64, 10)]
+    made_up = "-----BEGIN PRIVATE KEY-----\n" + "\n".join(lines) + "\n-----END PRIVATE KEY-----\n"
+    assert [made_up[s:e] for s, e, _ in ss.novel_spans(made_up, b"")] == ["\n".join(lines)]
+    before = f"{KEY} is the password"
+    assert [before[s:e] for s, e, _ in ss.novel_spans(before, b"")] == [KEY]
+    assert not ss.novel_spans(f"{KEY} {'far away ' * 10} password {'far away ' * 10} {KEY}", b"")
+
+
 def test_odd_rows(documents):
     rows = ss.scan_secrets(documents([(1, None), (1, ""), (None, "token=" + "a1" * 50_000)]), b"").collect()
     assert sorted(r.n_assign for r in rows) == [0, 0, 1]
