@@ -69,9 +69,14 @@ def _compressor(dictionary: bytes):
 
 
 def novelty(text: str, start: int, end: int, dictionary: bytes) -> float:
-    """Compressed bytes that the string adds to its surroundings, per character."""
+    """Compressed bytes that the string adds to its surroundings, per character.
+
+    Other places with the same string do not count as surroundings.
+    """
     pack = _compressor(dictionary).compress
-    before, after = text[max(0, start - SURROUNDINGS) : start].encode(), text[end : end + SURROUNDINGS].encode()
+    own, reach = text[start:end].strip("=.-"), SURROUNDINGS + end - start
+    before = text[max(0, start - reach) : start].replace(own, "")[-SURROUNDINGS:].encode()
+    after = text[end : end + reach].replace(own, "")[:SURROUNDINGS].encode()
     return (len(pack(after + before + text[start:end].encode())) - len(pack(after + before))) / (end - start)
 
 

@@ -73,6 +73,10 @@ def test_keys_before_their_word_and_over_several_lines():
     assert not ss.novel_spans(f"{KEY} {'far away ' * 10} password {'far away ' * 10} {KEY}", b"")
 
 
+def test_a_key_written_twice_is_new_in_both_places():
+    assert len(ss.novel_spans(f"password={KEY}\nlogin with password '{KEY}'", b"")) == 2
+
+
 def test_odd_rows(documents):
     rows = ss.scan_secrets(documents([(1, None), (1, ""), (None, "token=" + "a1" * 50_000)]), b"").collect()
     assert sorted(r.n_assign for r in rows) == [0, 0, 1]
