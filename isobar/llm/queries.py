@@ -15,11 +15,14 @@ from isobar.llm import (
     exact_duplicates,
     fingerprints,
     language_model,
+    manifest,
     mixing,
+    ngram_join,
     quality,
     secret_scan,
     sharding,
     simhash,
+    spelling,
     tokenization,
     toxicity,
 )
@@ -102,3 +105,28 @@ def phrase_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's phrase fingerprint against that of an edited version and of the next document."""
     made = fingerprints.fingerprint_stability(read_documents(spark, data_dir))
     return made.select("doc_id", "n_chars", _sha256("edited_text").alias("edited_sha256"), "fingerprint", "edited_fingerprint", "near_edited", "near_next")
+
+
+def spelling_forms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every longer word with its near words and the form most people write.
+
+    One word in 31 loses a letter first, so that the result can be held against known slips.
+    """
+    return spelling.spelling_variants(spelling.vocabulary(read_documents(spark, data_dir), slip_one_in=31))
+
+
+def ngram_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the smallest id it reaches over links of nine tenths shared three-word shingles."""
+    return ngram_join.ngram_components(read_documents(spark, data_dir))
+
+
+def manifest_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's place in the dataset's manifest, and whether it still leads to the root.
+
+    For a fifth of the documents the text is taken as received in lower case, which the root must expose.
+    """
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    changed = F.when(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.translate("text", letters, letters.lower())).otherwise(F.col("text"))
+    proven = manifest.manifest(read_documents(spark, data_dir), {"text": changed})
+    proof = _sha256(manifest.siblings(F.col("path"))).alias("proof_sha256")
+    return proven.select("doc_id", "leaf", "subroot", "root", proof, "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
