@@ -88,7 +88,7 @@ def fit(docs: DataFrame, labels: DataFrame, label: str = "quality", max_examples
     gives the smoothed share of the label.
     """
     sample = F.broadcast(labelled_sample(labels, label, max_examples))
-    measured = docs.join(sample, "doc_id").dropDuplicates(["doc_id"]).select(F.col("label").cast("double"), "text")
+    measured = docs.select("doc_id", "text").join(sample, "doc_id").dropDuplicates(["doc_id"]).select(F.col("label").cast("double"), "text")
     named = statistics(F.col("text"))
     names = list(named)
     examples = stored(measured.select("label", *(c.alias(n) for n, c in named.items())), "examples").coalesce(4).cache()

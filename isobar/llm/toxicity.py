@@ -1,8 +1,10 @@
 """Toxicity by the nearest labelled examples.
 
-A bounded sample of labelled texts becomes an index of all their terms: words,
-and word beginnings so that inflected forms meet.  A text is compared with
-every example by exact TF-IDF cosine.  Terms that speak for the label weigh
+A bounded sample of labelled texts becomes an inverted index of all their terms:
+words, and word beginnings so that inflected forms meet.  Blocks of similar
+examples know the largest weight of each term, so a text is compared only with
+blocks that can still hold a nearer neighbour.  The neighbours are those of
+largest TF-IDF cosine among all examples.  Terms that speak for the label weigh
 more the less likely chance explains them, so one telling word counts among
 hundreds of ordinary ones.  The neighbours vote with their cosine as weight,
 and a prior vote keeps weak evidence near the base rate.
@@ -14,6 +16,7 @@ import math
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -26,35 +29,45 @@ PREFIXES = (4, 5, 6, 7, 8)
 REPEATS = (2, 4, 8)
 #: Parts, by range of term hashes, in which the index is put together.
 PARTS = 64
+#: Examples in a block, and texts that are compared at once.
+BLOCK, TEXTS_AT_ONCE = 128, 250
+#: A term is frequent if more than one example in so many has it.
+FREQUENT = 20
 #: Every character that is no letter, digit or part of one becomes a blank; A-Z become lower case.
 LETTERS = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or chr(c).isalnum() else 32 for c in range(256))
 
 
-def terms(text: bytes) -> Counter:
-    """How often each word and each word beginning (marked by a star) occurs.
+_known: dict[bytes, np.ndarray] = {}
 
-    One that occurs at least 2, 4 or 8 times is also a term with that mark: a
-    beginning that anyone may use once can be telling when it keeps coming.
-    """
-    counts: Counter = Counter()
-    for word, n in Counter(text.translate(LETTERS).split()).items():
-        counts[word] += n
-        for size in PREFIXES:
-            if len(word) >= size:
-                counts[word[:size] + b"*"] += n
-    for term, n in [x for x in counts.items() if x[1] > 1]:
-        for least in REPEATS:
-            if n >= least:
-                counts[b"%b>%d" % (term, least)] = 1
-    return counts
+
+def word_terms(word: bytes) -> np.ndarray:
+    """Hashes of a word and of its beginnings, each marked by a star; remembered for the next text."""
+    from xxhash import xxh64_intdigest
+
+    if len(_known) >= 200_000:
+        _known.clear()
+    _known[word] = np.array([xxh64_intdigest(t) for t in (word, *(word[:n] + b"*" for n in PREFIXES if len(word) >= n))], np.uint64)
+    return _known[word]
 
 
 def hashed_terms(text: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of each term of the text, and one plus the logarithm of its count."""
-    from xxhash import xxh64_intdigest
+    """Hash of each term of the text, ascending, and one plus the logarithm of its count.
 
-    own = terms(text)
-    return np.fromiter(map(xxh64_intdigest, own), np.uint64, len(own)), 1 + np.log(np.fromiter(own.values(), np.float32, len(own)))
+    Terms are words and word beginnings.  One that occurs at least 2, 4 or 8
+    times is also a term with that mark: a beginning that anyone may use once
+    can be telling when it keeps coming.
+    """
+    words = Counter(text.translate(LETTERS).split())
+    if not words:
+        return np.zeros(0, np.uint64), np.zeros(0, np.float32)
+    own = [found if (found := _known.get(w)) is not None else word_terms(w) for w in words]
+    hashes, place = np.unique(np.concatenate(own), return_inverse=True)
+    counts = np.bincount(place, np.repeat(np.fromiter(words.values(), np.int64, len(words)), [len(t) for t in own]))
+    marked = [(hashes[counts >= n] ^ np.uint64(n)) * np.uint64(0x9E3779B97F4A7C15) for n in REPEATS]
+    counts = np.concatenate((counts, np.ones(sum(map(len, marked)))))
+    hashes = np.concatenate((hashes, *marked))
+    order = np.argsort(hashes)
+    return hashes[order], (1 + np.log(counts[order])).astype(np.float32)
 
 
 def number_kind(most: int) -> np.dtype:
@@ -77,6 +90,7 @@ class ExampleIndex:
     levels: np.ndarray  # one plus the logarithm of each count that occurs
     lengths: np.ndarray  # of the examples' weighted vectors
     memo: dict = field(default_factory=dict)
+    made: Blocks | None = None
 
     @staticmethod
     def build(ids: list, labels: list[int], base_rate: float, parts: list[dict]) -> ExampleIndex:
@@ -99,7 +113,7 @@ class ExampleIndex:
         import zstandard
 
         pack = zstandard.ZstdCompressor(level=3).compress
-        state = {**self.__dict__, "memo": {}}
+        state = {**self.__dict__, "memo": {}, "made": None}
         return {k: (v.dtype.str, pack(v.tobytes())) if isinstance(v, np.ndarray) else v for k, v in state.items()}
 
     def __setstate__(self, state: dict) -> None:
@@ -108,42 +122,117 @@ class ExampleIndex:
         unpack = zstandard.ZstdDecompressor().decompress
         self.__dict__.update({k: np.frombuffer(unpack(v[1]), v[0]) if isinstance(v, tuple) else v for k, v in state.items()})
 
-    def cosines(self, text: bytes) -> np.ndarray:
-        """The text's cosine with every example, over the terms that the index knows; empty if it has none of them."""
-        hashes, counts = hashed_terms(text)
-        at = np.searchsorted(self.terms, hashes)
-        known = at < len(self.terms)
-        known[known] = self.terms[at[known]] == hashes[known]
-        at, own = at[known], counts[known] * self.weights[at[known]]
-        if not len(at):
-            return np.zeros(0)
-        order = np.argsort(at)
-        at, own = at[order], own[order]
-        spans = [slice(s, e) for s, e in zip(self.starts[at].tolist(), self.starts[at + 1].tolist())]
-        shares = np.repeat(own * self.weights[at], self.starts[at + 1] - self.starts[at]) * self.levels[np.concatenate([self.counts[s] for s in spans])]
-        dots = np.bincount(np.concatenate([self.examples[s] for s in spans]), shares, len(self.ids))
-        return dots / np.maximum(self.lengths, 1e-9) / math.sqrt(float(own.astype(float) @ own))
-
-    def nearest(self, text: bytes, k: int) -> list[tuple[float, int]]:
-        """The ``k`` examples of largest cosine as (cosine, example), ties by example number."""
-        cosines = self.cosines(text).round(9)
-        least = np.partition(cosines, -k)[-k] if len(cosines) > k else 0
-        hits = np.flatnonzero((cosines >= least) & (cosines > 0))
-        return [(float(cosines[e]), int(e)) for e in hits[np.argsort(-cosines[hits], kind="stable")][:k]]
-
-    def score(self, text: bytes, k: int, prior_votes: float) -> tuple[float, list]:
-        """Probability of the label and the neighbours it rests on."""
+    def blocks(self) -> Blocks:
+        """The index in blocks of similar examples, made once in every process that searches it."""
+        if self.made is None:
+            self.made = Blocks(self)
+        return self.made
+
+    def nearest(self, texts: list[bytes], k: int) -> list[list[tuple[float, int]]]:
+        """Per text the ``k`` examples of largest cosine as (cosine, example), ties by example number."""
+        found = []
+        for start in range(0, len(texts), TEXTS_AT_ONCE):
+            found += self.blocks().nearest(texts[start : start + TEXTS_AT_ONCE], k) if self.ids else [[]] * len(texts[start : start + TEXTS_AT_ONCE])
+        return found
+
+    def scores(self, texts: list[bytes], k: int, prior_votes: float) -> list[tuple[float, list]]:
+        """Per text the probability of the label and the neighbours it rests on."""
         from xxhash import xxh128_digest
 
-        key = xxh128_digest(text)
-        if key not in self.memo:
-            if len(self.memo) >= 20_000:
-                self.memo.clear()
-            top = self.nearest(text, k)
+        keys = [xxh128_digest(t) for t in texts]
+        new = {key: t for key, t in zip(keys, texts) if key not in self.memo}
+        if len(self.memo) >= 20_000:
+            self.memo.clear()
+            new = dict(zip(keys, texts))
+        for key, top in zip(new, self.nearest(list(new.values()), k)):
             votes = sum(c for c, _ in top) + prior_votes
             score = (sum(c * self.labels[e] for c, e in top) + prior_votes * self.base_rate) / votes if top else self.base_rate
             self.memo[key] = float(score), [{"doc_id": self.ids[e], "cosine": c, "label": int(self.labels[e])} for c, e in top]
-        return self.memo[key]
+        return [self.memo[key] for key in keys]
+
+
+class Blocks:
+    """The index laid out in blocks of examples, each with the largest share of every frequent term.
+
+    The shares of rare terms are added up over their postings.  With the
+    largest shares of the frequent ones they give a limit for all cosines of a
+    block.  Each text is compared with its most promising blocks first, and
+    then only with those whose limit is above its ``k``-th best cosine so far,
+    so the result is that of comparing it with every example.
+    """
+
+    def __init__(self, index: ExampleIndex) -> None:
+        self.index, n = index, len(index.ids)
+        sizes = np.diff(index.starts)
+        self.shares = (np.repeat(index.weights, sizes) * index.levels[index.counts] / np.maximum(index.lengths, 1e-9)[index.examples]).astype(float)
+        frequent = np.flatnonzero(sizes * FREQUENT > n)
+        self.row = np.full(len(sizes), -1, np.int32)
+        self.row[frequent] = np.arange(len(frequent))
+        owner, at = spread(index.starts[frequent], sizes[frequent])
+        table = np.zeros((len(frequent), -(-n // BLOCK) * BLOCK), np.float32)
+        table[owner, index.examples[at]] = self.shares[at]
+        self.order = self._similar_together(table[:, :n])
+        place = np.argsort(self.order)
+        self.place = place[index.examples].astype(np.intp)
+        table[:, :n] = table[:, self.order]
+        self.tables = np.ascontiguousarray(table.reshape(len(frequent), -1, BLOCK).transpose(1, 0, 2))
+        self.largest = np.ascontiguousarray(self.tables.max(axis=2).T) if len(self.tables) else np.zeros((len(frequent), 0), np.float32)
+
+    @staticmethod
+    def _similar_together(table: np.ndarray) -> np.ndarray:
+        """An order of the examples by the directions in which they differ most, found by repeated multiplication."""
+        axes = np.random.default_rng(0).standard_normal((table.shape[1], 3)).astype(np.float32)
+        for _ in range(8 if table.size else 0):
+            axes = table.T @ (table @ (axes - axes.mean(axis=0)))
+            axes = np.linalg.qr(axes - axes.mean(axis=0))[0]
+        return np.lexsort((axes[:, -1], *(axes > 0).T)) if axes.shape[1] else np.arange(table.shape[1])
+
+    def nearest(self, texts: list[bytes], k: int) -> list[list[tuple[float, int]]]:
+        index = self.index
+        blocks, width = len(self.tables), len(self.tables) * BLOCK
+        asked = np.zeros((len(texts), len(self.largest)), np.float32)
+        cosines = np.zeros((len(texts), width), np.float32)
+        for i, text in enumerate(texts):
+            hashes, counts = hashed_terms(text)
+            at = np.searchsorted(index.terms, hashes)
+            known = at < len(index.terms)
+            known[known] = index.terms[at[known]] == hashes[known]
+            at, own = at[known], counts[known] * index.weights[at[known]]
+            if not len(at):
+                continue
+            own = own / math.sqrt(float(own.astype(float) @ own))
+            row = self.row[at]
+            asked[i, row[row >= 0]] = own[row >= 0]
+            at, own = at[row < 0], own[row < 0]
+            owner, postings = spread(index.starts[at], index.starts[at + 1] - index.starts[at])
+            cosines[i] = np.bincount(self.place[postings], own[owner] * self.shares[postings], width)
+        limits = asked @ self.largest + cosines.reshape(len(texts), blocks, BLOCK).max(axis=2)
+
+        open_blocks = np.ones((len(texts), blocks), bool)
+        first = np.argsort(-limits, axis=1)[:, : -(-k // BLOCK) + 1]
+        now = np.zeros_like(open_blocks)
+        np.put_along_axis(now, first, True, axis=1)
+        best = np.full((len(texts), width), -1, np.float32)
+        for _ in range(2):
+            for b in np.flatnonzero(now.any(axis=0)).tolist():
+                rows, own = np.flatnonzero(now[:, b]), slice(b * BLOCK, (b + 1) * BLOCK)
+                best[rows, own] = cosines[rows, own] + asked[rows] @ self.tables[b]
+            open_blocks &= ~now
+            least = np.partition(best, -k, axis=1)[:, -k] if width > k else np.full(len(texts), -1, np.float32)
+            now = open_blocks & (limits + 1e-5 >= least[:, None])
+        return [self._top(row, k) for row in best]
+
+    def _top(self, cosines: np.ndarray, k: int) -> list[tuple[float, int]]:
+        cosines = cosines[: len(self.order)].astype(float).round(6)
+        least = np.partition(cosines, -k)[-k] if len(cosines) > k else 0
+        hits = np.flatnonzero((cosines >= least) & (cosines > 0))
+        return sorted(((float(cosines[h]), int(self.order[h])) for h in hits), key=lambda x: (-x[0], x[1]))[:k]
+
+
+def spread(starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each range its number, as often as it is long, and all the places in it."""
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    return owner, np.arange(len(owner)) - np.repeat(np.cumsum(sizes) - sizes, sizes) + starts[owner]
 
 
 def labelled_sample(labels: DataFrame, label: str, most: int) -> DataFrame:
@@ -153,16 +242,21 @@ def labelled_sample(labels: DataFrame, label: str, most: int) -> DataFrame:
     return known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
 
 
-def fit(docs: DataFrame, labels: DataFrame, label: str = "toxic", max_examples: int = 20_000) -> ExampleIndex:
-    """Index up to ``max_examples`` labelled documents with all their terms.
+def fit(docs: DataFrame, labels: DataFrame, label: str = "toxic", max_examples: int = 4000, max_bytes: int = 2**26) -> ExampleIndex:
+    """Index up to ``max_examples`` labelled documents, of ``max_bytes`` in all, with all their terms.
 
-    The sample is bounded, so the index stays small whatever the corpus holds.
-    Equal texts count once when terms are weighed.
+    The sample is drawn by hash and bounded, so the index stays small whatever
+    the corpus holds.  Equal texts count once when terms are weighed.  A term's
+    weight is its inverse document frequency, times what it tells about the
+    label where it speaks for it.  Rows without an id are no examples; without
+    any labelled example the index is empty.
     """
     sample = F.broadcast(labelled_sample(labels, label, max_examples))
-    examples = docs.join(sample, "doc_id").select(F.struct("doc_id", "label").alias("key"), "text").dropDuplicates(["key"])
+    examples = docs.select("doc_id", "text").join(sample, "doc_id").select(F.struct("doc_id", "label").alias("key"), "text").dropDuplicates(["key"])
     examples = stored(examples, "examples")
-    rows = examples.select("key.*", F.sha2(F.coalesce("text", F.lit("")), 256).alias("digest")).orderBy("doc_id").collect()
+    text = F.coalesce("text", F.lit(""))
+    rows = examples.select("key.*", F.sha2(text, 256).alias("digest"), F.octet_length(text).alias("size")).orderBy(F.xxhash64("key.doc_id")).collect()
+    rows = sorted((r for r, total in zip(rows, accumulate(r["size"] for r in rows)) if total <= max_bytes), key=lambda r: r.doc_id)
     if not any(r.label for r in rows):
         return ExampleIndex.build([], [], 0.0, [])
     numbers = {r.doc_id: k for k, r in enumerate(rows)}
@@ -176,6 +270,9 @@ def fit(docs: DataFrame, labels: DataFrame, label: str = "toxic", max_examples:
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches, 2000):
+            batch = batch.filter(pa.array([i in numbers for i in batch.column("doc_id").to_pylist()], pa.bool_()))
+            if not batch.num_rows:
+                continue
             own = [hashed_terms(t) for t in text_bytes(batch.column("text"))]
             hashes, counts = (np.concatenate(c) for c in zip(*own))
             number = np.repeat([numbers[i] for i in batch.column("doc_id").to_pylist()], [len(h) for h, _ in own]).astype(kind)
@@ -219,7 +316,7 @@ def toxicity(docs: DataFrame, index: ExampleIndex, neighbours: int = 15, prior_v
     shared = docs.sparkSession.sparkContext.broadcast(index)
 
     def per_batch(texts: list[bytes]) -> list:
-        scored = [shared.value.score(t, neighbours, prior_votes) for t in texts]
+        scored = shared.value.scores(texts, neighbours, prior_votes)
         return [[s for s, _ in scored], [e for _, e in scored]]
 
     fields = "score double, evidence array<struct<doc_id: bigint, cosine: double, label: int>>"
@@ -233,7 +330,7 @@ def without_toxic(docs: DataFrame, index: ExampleIndex, threshold: float = 0.3,
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = text_bytes(batch.column("text"))
-            yield batch.filter(pa.array([shared.value.score(t, neighbours, prior_votes)[0] < threshold for t in texts], pa.bool_()))
+            yield batch.filter(pa.array([s < threshold for s, _ in shared.value.scores(texts, neighbours, prior_votes)], pa.bool_()))
 
     return map_arrow(docs, run, docs.schema)
 

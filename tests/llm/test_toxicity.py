@@ -42,13 +42,13 @@ def test_nearest_equals_comparing_with_every_example(index):
     for _, text in made_up(20, seed=7):
         own = vector(text)
         want = sorted((sum(own.get(t, 0) * w for t, w in v.items()) for v in vectors), reverse=True)[:7]
-        assert np.allclose([c for c, _ in index.nearest(text.encode(), 7)], want, atol=1e-5)
+        assert np.allclose([c for c, _ in index.nearest([text.encode()], 7)[0]], want, atol=1e-5)
 
 
 def test_every_term_of_every_example_is_indexed(index):
     for _, text in made_up():
         assert np.isin(tx.hashed_terms(text.encode())[0], index.terms).all()
-    assert index.nearest(b"w1 w2", 3)
+    assert index.nearest([b"w1 w2"], 3)[0]
 
 
 def test_unseen_texts_are_told_apart(spark, documents, index):
@@ -63,6 +63,10 @@ def test_unseen_texts_are_told_apart(spark, documents, index):
 
 
 def test_odd_rows_and_missing_labels(spark, documents, index):
+    made = documents(made_up()).withColumns({"label": F.lit("clash"), "toxic": F.lit("clash")})
+    assert tx.fit(made, spark.createDataFrame([(0, 1), (1, 0)], "doc_id bigint, toxic int")).ids == [0, 1]
+    size = len(made_up()[0][1].encode())
+    assert len(tx.fit(made, spark.createDataFrame([(i, 1) for i in range(9)], "doc_id bigint, toxic int"), max_bytes=3 * size + 20).ids) in (2, 3)
     odd = documents([(1, None), (1, ""), (None, "grubling " * 20000), (2, "w1 w2")])
     scores = {(r.doc_id, len(r.evidence) > 0): r.score for r in tx.toxicity(odd, index).collect()}
     assert scores[None, True] > 0.3 > scores[1, False]
