@@ -19,13 +19,23 @@ def packed_text(field: str | Column, index: int) -> Column:
     return F.get(F.split(_col(field), ","), index)
 
 
+def number(text: str | Column) -> Column:
+    """The number a text holds, as a double; NULL when it is none.
+
+    Signs, zero padding and exponents are accepted.  Texts that only a
+    programming language takes for numbers (``12f``, ``NaN``, ``Infinity``) are not.
+    """
+    text = _col(text)
+    return F.when(~text.rlike("[A-DF-Za-df-z]"), text.try_cast("double"))
+
+
 def packed_part(field: str | Column, index: int) -> Column:
     """Part ``index`` of a comma-packed field as a double.
 
     Signs and zero padding are accepted (``'+0217'`` is 217.0).  NULL when the
     field is NULL, the part is missing or the part is not a number.
     """
-    return packed_text(field, index).try_cast("double")
+    return number(packed_text(field, index))
 
 
 def precipitation_depth(aa1: str | Column) -> Column:
@@ -36,4 +46,4 @@ def precipitation_depth(aa1: str | Column) -> Column:
     part that is not a number gives NULL, which validation reports as bad.
     """
     depth = packed_text(aa1, 1)
-    return F.when(depth.isNull(), F.lit(0.0)).otherwise(depth.try_cast("double"))
+    return F.when(depth.isNull(), F.lit(0.0)).otherwise(number(depth))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from isobar.functions.packed import packed_part, packed_text, precipitation_depth
+from isobar.functions.packed import number, packed_part, packed_text, precipitation_depth
 from isobar.functions.times import format_obs_time, parse_obs_time
 from isobar.functions.units import (
     meters_to_miles,
@@ -82,7 +82,7 @@ def bad_line_reason() -> Column:
     for field, index in REQUIRED_PARTS:
         checks.append((field, packed_part(field, index).isNull()))
     depth = packed_text("AA1", 1)
-    checks.append(("AA1", depth.isNotNull() & depth.try_cast("double").isNull()))
+    checks.append(("AA1", depth.isNotNull() & number(depth).isNull()))
     reason = F.lit(None).cast("string")
     for name, failed in reversed(checks):
         reason = F.when(failed, F.lit(name)).otherwise(reason)

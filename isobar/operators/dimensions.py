@@ -17,6 +17,7 @@ from pyspark.sql.window import Window
 
 from isobar.functions.keys import station_key
 from isobar.functions.offsets import offset_clean_text, offset_hours
+from isobar.functions.packed import number
 from isobar.functions.times import parse_history_date
 from isobar.functions.units import meters_to_feet
 
@@ -40,9 +41,9 @@ def clean_locations(history: DataFrame) -> DataFrame:
     Repeated lines and repeated keys stay.  Missing text becomes ``''``.
     Elevation is converted from metres to feet (``-0999.9`` stays as data).
     """
-    lat = F.col("lat").try_cast("double")
-    lon = F.col("lon").try_cast("double")
-    elev = F.col("elev_m").try_cast("double")
+    lat = number("lat")
+    lon = number("lon")
+    elev = number("elev_m")
     out = history.select(
         station_key("usaf", "wban").alias("station"),
         F.col("usaf"),

@@ -20,7 +20,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isobar.operators import audit
+from isobar.operators.decode import RAW_COLUMNS, bad_lines
 from isobar.plans import warehouse as wh_plan
+from isobar.plans.versions import publish
 from isobar.session import load_time
 from isobar.sources.landing import landed_listing, relative_path
 from isobar.sources.station_csv import read_station_csv
@@ -44,9 +46,10 @@ def refresh_period(
     y = wh_plan._check_year(year)
     m = wh_plan._check_month(month)
     loaded_at = loaded_at or _dt.datetime.now().replace(microsecond=0)
-    raw = wh_plan.ingest_year(spark, wh, reports, y)
+    version, raw = wh_plan.stage_raw_year(spark, wh, reports, y)
     # The period is loaded from the raw year just ingested: one partition, not every landed line.
     result = wh_plan.replace_period(spark, wh, raw, y, m, loaded_at)
+    publish(spark, version)
     wh_plan.export_year_snapshot(spark, wh, y)
     # Only the year's files, lines and fact partition are audited.
     facts = wh_plan.read_facts(spark, wh, with_partitions=True).where(F.col("obs_year") == y)
@@ -59,14 +62,39 @@ def refresh_period(
     return result
 
 
+#: Columns that every station file must have; ``AA1`` is missing where no precipitation was measured.
+NEEDED_COLUMNS = tuple(c for c in RAW_COLUMNS if c != "AA1")
+
+
 def landed_year(spark: SparkSession, landing: str, year) -> tuple[DataFrame, DataFrame]:
     """One year's lines and file list from the CSV files under ``landing``/``year``, with the same file paths in both."""
     root = landing.rstrip("/")
-    lines = read_station_csv(spark, f"{root}/{wh_plan._check_year(year)}")
+    lines = read_station_csv(spark, f"{root}/{wh_plan._check_year(year)}", needed=NEEDED_COLUMNS)
     lines = lines.withColumn("file_path", relative_path(F.col("file_path"), root))
     return lines, landed_listing(spark, root).where(F.col("folder") == str(year))
 
 
+def refresh_year_from_files(
+    spark: SparkSession, wh: wh_plan.Warehouse, landing: str, year, loaded_at: _dt.datetime | None = None
+) -> dict:
+    """Replace one year of the raw and the fact table by what its station files hold, and store its snapshot.
+
+    The files are read once, into the raw year's next version; everything after
+    that reads the version.  A file that lacks a needed column, or any kept line
+    that cannot be decoded, stops the run while the old year is still in place.
+    Running it again gives the same rows.
+    """
+    lines, _ = landed_year(spark, landing, year)
+    version, raw = wh_plan.stage_raw_year(spark, wh, lines, year)
+    bad = bad_lines(raw.withColumn("file_path", F.lit(None).cast("string"))).drop("file_path").limit(5).collect()
+    if bad:
+        raise wh_plan.LoadBlockedError(f"undecodable kept lines in {year}: {[r.asDict() for r in bad]}")
+    result = wh_plan.replace_period(spark, wh, raw, year, None, loaded_at)
+    publish(spark, version)
+    wh_plan.export_year_snapshot(spark, wh, year)
+    return result
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     source = parser.add_mutually_exclusive_group(required=True)

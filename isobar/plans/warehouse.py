@@ -3,9 +3,10 @@
 Layout under a warehouse root (a shared folder on the cluster):
 
 ``observations/obs_year=Y/obs_month=M/``   the fact table
-``raw/year=Y/``                             the raw yearly table (11 text columns)
+``raw/year=Y/v.../``                        the raw yearly table (11 text columns), in versions
 ``snapshots/year=Y/``                       clean one-year exports
-``dimensions/<name>/``                      locations, regions, time_zones
+``dimensions/<name>/v.../``                 locations, regions, time_zones, in versions
+``id_high_water/``                          the highest fact id reserved, one small file a load
 ``quarantine/``                             kept lines that cannot be decoded
 
 A period replace writes the new rows first, with dynamic partition overwrite,
@@ -13,7 +14,8 @@ so a failed run leaves the old rows in place: the new partitions only become
 visible when the write job commits.  Months of the period that the new data
 no longer has are then overwritten with zero rows.  The two steps are not one
 transaction, but rerunning the replace repairs any state an interruption left
-(see :func:`resume_period_replace`).
+(see :func:`resume_period_replace`).  Raw years and dimensions are replaced in
+one step (see :mod:`isobar.plans.versions`).
 """
 
 from __future__ import annotations
@@ -34,8 +36,10 @@ from isobar.operators.decode import (
     decode_observations,
     kept_report_types,
 )
+from isobar.plans.versions import current_version, publish, read_current, write_version
 
 PARTITIONS = ("obs_year", "obs_month")
+RAW_SCHEMA = ", ".join(f"`{c}` string" for c in RAW_COLUMNS)
 
 
 class LoadBlockedError(RuntimeError):
@@ -122,24 +126,23 @@ def _id_mark(wh: Warehouse) -> str:
 
 
 def _write_id_mark(spark: SparkSession, wh: Warehouse, top: int) -> None:
-    """Record the highest fact id handed out, so the next load need not scan the table for it."""
-    spark.createDataFrame([(int(top),)], "max_id long").write.mode("overwrite").parquet(_id_mark(wh))
+    """Reserve all fact ids up to ``top``, in a file of its own; a stopped write leaves the earlier ones readable."""
+    spark.createDataFrame([(int(top),)], "max_id long").coalesce(1).write.mode("append").parquet(_id_mark(wh))
 
 
 def _next_id(spark: SparkSession, wh: Warehouse) -> int:
-    """The first id of the next load: one past the recorded high-water mark.
+    """The first id of the next load: one past the highest reserved one.
 
-    Without a mark (a warehouse written by other tools), the id column of the
-    table is scanned once.
+    Without a reservation (a warehouse written by other tools), the id column
+    of the table is scanned once.
     """
     from isobar.plans.upsert import table_exists
 
+    top = None
     if table_exists(spark, _id_mark(wh)):
-        top = spark.read.parquet(_id_mark(wh)).agg(F.max("max_id")).first()[0]
-    elif table_exists(spark, wh.facts):
+        top = spark.read.schema("max_id long").parquet(_id_mark(wh)).agg(F.max("max_id")).first()[0]
+    if top is None and table_exists(spark, wh.facts):
         top = read_facts(spark, wh).agg(F.max("id")).first()[0]
-    else:
-        top = 0
     return int(top or 0) + 1
 
 
@@ -290,15 +293,6 @@ def replace_months(
         .partitionBy(*PARTITIONS)
         .parquet(wh.facts)
     )
-    if written:
-        # The new high-water mark comes from the months just written (partition-pruned), not the whole table.
-        keys_written = [y * 100 + m for y, m in written]
-        top = (
-            read_facts(spark, wh, with_partitions=True)
-            .where((F.col("obs_year") * 100 + F.col("obs_month")).isin(keys_written))
-            .agg(F.max("id")).first()[0]
-        )
-        _write_id_mark(spark, wh, max(first_id - 1, int(top or 0)))
     stale = sorted(set(_partition_months(spark, wh)) & set(months) - written)
     for yy, mm in stale:
         _empty_partition(spark, wh, yy, mm)
@@ -351,33 +345,54 @@ def year_raw_lines(reports: DataFrame, year) -> DataFrame:
     return lines.select(F.lit(y).alias("year"), *cols)
 
 
-def ingest_year(spark: SparkSession, wh: Warehouse, reports: DataFrame, year) -> DataFrame:
-    """Consolidate one year's lines into the raw table, replacing only that year's partition."""
+def stage_raw_year(spark: SparkSession, wh: Warehouse, reports: DataFrame, year) -> tuple[str, DataFrame]:
+    """Write one year's lines as the next version of its raw table: the version to publish, and its rows."""
     y = str(_check_year(year))
-    # The partition's own folder is overwritten, so a year without lines ends up empty.
-    year_raw_lines(reports, y).drop("year").write.mode("overwrite").parquet(f"{wh.raw}/year={y}")
-    return read_raw_year(spark, wh, y)
+    version = write_version(year_raw_lines(reports, y).drop("year"), f"{wh.raw}/year={y}")
+    return version, _raw_rows(spark.read.schema(RAW_SCHEMA).parquet(version), y)
+
+
+def ingest_year(spark: SparkSession, wh: Warehouse, reports: DataFrame, year) -> DataFrame:
+    """Consolidate one year's lines into the raw table, replacing only that year, in one step."""
+    version, rows = stage_raw_year(spark, wh, reports, year)
+    publish(spark, version)
+    return rows
+
+
+def _raw_rows(rows: DataFrame, year: str) -> DataFrame:
+    return rows.select(F.lit(year).alias("year"), *RAW_COLUMNS)
 
 
 def read_raw_year(spark: SparkSession, wh: Warehouse, year) -> DataFrame:
     """One year of the raw table; no rows for a year never ingested."""
     y = str(_check_year(year))
-    columns = ", ".join(f"`{c}` string" for c in ("year", *RAW_COLUMNS))
-    return spark.read.schema(columns).parquet(wh.raw).where(F.col("year") == y).select("year", *RAW_COLUMNS)
+    return _raw_rows(read_current(spark, f"{wh.raw}/year={y}", RAW_SCHEMA), y)
 
 
-def replace_dimension(
-    spark: SparkSession, wh: Warehouse, name: str, rows: DataFrame, loaded_at: _dt.datetime | None = None,
-    id_column: str = "id",
-) -> DataFrame:
-    """Replace a dimension whole, with a surrogate key and one load time on every row."""
+def stage_dimension(
+    wh: Warehouse, name: str, rows: DataFrame, loaded_at: _dt.datetime | None = None, id_column: str = "id"
+) -> str:
+    """Write a dimension's next version, with a surrogate key and one load time on every row; return what to publish."""
     loaded_at = loaded_at or _dt.datetime.now().replace(microsecond=0)
     keyed = rows.select(
         (F.monotonically_increasing_id() + 1).alias(id_column), *rows.columns,
         ntz_literal(loaded_at).alias("timestamp"),
     )
-    keyed.write.mode("overwrite").parquet(wh.dimension(name))
-    return spark.read.parquet(wh.dimension(name))
+    return write_version(keyed, wh.dimension(name))
+
+
+def read_dimension(spark: SparkSession, wh: Warehouse, name: str) -> DataFrame:
+    """The current rows of a dimension; none for one never loaded."""
+    return read_current(spark, wh.dimension(name), TABLE_COLUMNS[name])
+
+
+def replace_dimension(
+    spark: SparkSession, wh: Warehouse, name: str, rows: DataFrame, loaded_at: _dt.datetime | None = None,
+    id_column: str = "id",
+) -> DataFrame:
+    """Replace a dimension whole, in one step: a load that fails leaves the old rows."""
+    publish(spark, stage_dimension(wh, name, rows, loaded_at, id_column))
+    return read_dimension(spark, wh, name)
 
 
 def rewrite_facts(spark: SparkSession, keep: DataFrame, target: Warehouse) -> DataFrame:
@@ -419,12 +434,14 @@ def create_tables(spark: SparkSession, wh: Warehouse, database: str = "weather")
     """Register the four warehouse tables in the catalog if absent, over the warehouse's folders.
 
     The tables are external Parquet tables, so dropping one never removes data.
-    After a period replace, :func:`refresh_catalog` picks up new partitions.
+    After a load, :func:`refresh_catalog` brings them up to date.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     made = []
     for name, cols in TABLE_COLUMNS.items():
-        location = wh.facts if name == "observations" else wh.dimension(name)
+        if name != "observations" and current_version(spark, wh.dimension(name)) is None:
+            publish(spark, write_version(spark.createDataFrame([], cols), wh.dimension(name)))
+        location = wh.facts if name == "observations" else current_version(spark, wh.dimension(name))
         partitioned = " PARTITIONED BY (obs_year, obs_month)" if name == "observations" else ""
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {database}.{name} ({cols}) USING parquet{partitioned} LOCATION '{location}'"
@@ -433,8 +450,10 @@ def create_tables(spark: SparkSession, wh: Warehouse, database: str = "weather")
     return made
 
 
-def refresh_catalog(spark: SparkSession, database: str = "weather") -> None:
-    """Bring the fact table's partition list up to date after writes to its folders."""
+def refresh_catalog(spark: SparkSession, wh: Warehouse, database: str = "weather") -> None:
+    """Point the tables at the rows last loaded: new months of the fact table, current versions of the dimensions."""
     spark.sql(f"MSCK REPAIR TABLE {database}.observations SYNC PARTITIONS")
     for name in TABLE_COLUMNS:
+        if name != "observations":
+            spark.sql(f"ALTER TABLE {database}.{name} SET LOCATION '{current_version(spark, wh.dimension(name))}'")
         spark.catalog.refreshTable(f"{database}.{name}")

@@ -201,3 +201,11 @@ def test_flight_categories_at_their_limits(spark):
     rows = [line(CIG=c, VIS=v, DATE=f"2024-09-01T0{i}:00:00") for i, (c, v) in enumerate(cases)]
     r = flight_category_mix(_raw(spark, rows)).first()
     assert (r.reports, r.vfr, r.mvfr, r.ifr, r.lifr, r.unknown) == (6, 1, 2, 1, 1, 1)
+
+
+def test_only_plain_numbers_are_numbers(spark):
+    from isobar.functions.packed import number
+
+    texts = ["12", "+0217", "-1.5", "1e2", " 7 ", "12f", "12d", "NaN", "Infinity", "0x10", "", None]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(number("t")).collect()
+    assert [r[0] for r in rows] == [12.0, 217.0, -1.5, 100.0, 7.0, *[None] * 7]

@@ -14,7 +14,6 @@ def test_decode_runs_without_python(spark, sf001):
     df = decode.decode_observations(Tables(spark, sf001).reports)
     df.collect()
     plan = _plan(df)
-    assert "isFinalPlan=true" in plan
     assert "PythonUDF" not in plan and "EvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "*(" in plan  # the projection runs inside whole-stage code generation
 

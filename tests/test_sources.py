@@ -98,3 +98,20 @@ def test_station_history_keeps_leading_zeros(spark, scratch):
            "010010,03017,DELTA,NO,,,+70.933,-008.667,-0999.9,19310101,20240915\n")
     row = clean_locations(read_station_history(spark, f"{scratch}/history.csv")).first()
     assert (row.usaf, row.wban, row.station, row.elevation) == ("010010", "03017", "01001003017", -3280.51)
+
+
+def test_quoted_values_hold_commas_quotes_and_line_breaks(spark, scratch):
+    root = f"{scratch}/2024"
+    _write(f"{root}/A.csv", 'REM,STATION,DATE,SLP\n"one, ""two""\nSTATION",A,2024-01-01T00:00:00,"10100,1"\n  x ,A,2024-01-02T00:00:00,\n')
+    _write(f"{root}/B.csv", '\ufeff"STATION","DATE"\r\n"B","2024-01-03T00:00:00"\r\n\r\n')
+    _write(f"{root}/C.csv", "")
+    rows = read_station_csv(spark, root, ("STATION", "DATE", "SLP", "REM")).drop("file_path")
+    assert sorted(map(tuple, rows.collect())) == [
+        ("A", "2024-01-01T00:00:00", "10100,1", 'one, "two"\nSTATION'),
+        ("A", "2024-01-02T00:00:00", None, "  x "),
+        ("B", "2024-01-03T00:00:00", None, None),
+    ]
+    with pytest.raises(ValueError, match="B.csv lacks SLP"):
+        read_station_csv(spark, root, ("STATION", "DATE", "SLP"), needed=("STATION", "SLP"))
+    _write(f"{scratch}/regions.csv", 'IL,"MID ""WEST""","EAST\nNORTH",CST\n')
+    assert [tuple(r) for r in read_region_lookup(spark, f"{scratch}/regions.csv").collect()] == [("IL", 'MID "WEST"', "EAST\nNORTH", "CST")]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -177,10 +178,10 @@ def test_ingest_year_keeps_eleven_text_columns(spark, sf001, scratch):
 def test_catalog_tables_follow_the_folders(spark, sf001, house):
     made = wh.create_tables(spark, house, database="weather_test")
     assert "weather_test.observations" in made
-    wh.refresh_catalog(spark, "weather_test")
+    wh.refresh_catalog(spark, house, "weather_test")
     assert spark.table("weather_test.observations").count() == Tables(spark, sf001).facts.count()
     wh.replace_period(spark, house, Tables(spark, sf001).reports, 2024, 9, L)
-    wh.refresh_catalog(spark, "weather_test")
+    wh.refresh_catalog(spark, house, "weather_test")
     assert spark.table("weather_test.observations").count() == wh.read_facts(spark, house).count()
     spark.sql("DROP DATABASE weather_test CASCADE")
 
@@ -206,18 +207,16 @@ def test_ids_stay_unique_after_a_stopped_load(spark, scratch, monkeypatch):
     w = wh.Warehouse(f"{scratch}/w")
     wh.adopt_fact_table(_facts(spark, START), w)
     reports = spark.createDataFrame([_line("2024-08-06T00:00:00"), _line("2024-09-06T00:00:00")], RAW)
-    marks, write = [], wh._write_id_mark
 
-    def stop_at_second(*args):
-        marks.append(args[-1])
-        if len(marks) == 2:
-            raise RuntimeError("stopped")
-        write(*args)
+    def stop(rows):
+        raise RuntimeError("stopped")
 
     with monkeypatch.context() as patch:
-        patch.setattr(wh, "_write_id_mark", stop_at_second)
+        patch.setattr(wh, "_clustered", stop)
         with pytest.raises(RuntimeError, match="stopped"):
             wh.replace_period(spark, w, reports, 2024, 8, L)
+    # A reservation that stopped half way leaves a folder without its file.
+    os.makedirs(f"{w.root}/id_high_water/_temporary/0")
     wh.replace_period(spark, w, reports, 2024, 9, L)
     ids = [r.id for r in wh.read_facts(spark, w).collect()]
     assert len(ids) == len(set(ids)) == 3
@@ -229,3 +228,25 @@ def test_raw_year_without_lines_is_empty(spark, sf0001, scratch):
     assert wh.ingest_year(spark, warehouse, reports, 2024).count() > 0
     assert wh.read_raw_year(spark, warehouse, 2019).count() == 0
     assert wh.ingest_year(spark, warehouse, reports.limit(0), 2024).count() == 0
+
+
+def _failing(spark, rows):
+    """Rows whose computation stops part way."""
+    return rows.withColumn(rows.columns[0], F.when(F.rand() >= 0, F.raise_error(F.lit("source lost"))).otherwise(F.col(rows.columns[0])))
+
+
+def test_a_failed_source_leaves_the_old_dimension_and_raw_year(spark, sf0001, scratch):
+    w = wh.Warehouse(f"{scratch}/w")
+    t = Tables(spark, sf0001)
+    zones = t.zones.select("abbreviation", "time_zone_name")
+    wh.replace_dimension(spark, w, "time_zones", zones, L)
+    wh.ingest_year(spark, w, t.reports, 2024)
+    before = bag(wh.read_dimension(spark, w, "time_zones").collect()), wh.read_raw_year(spark, w, 2024).count()
+    with pytest.raises(Exception, match="source lost"):
+        wh.replace_dimension(spark, w, "time_zones", _failing(spark, zones), L)
+    with pytest.raises(Exception, match="source lost"):
+        wh.ingest_year(spark, w, t.reports.withColumn("WND", F.raise_error(F.lit("source lost")).cast("string")), 2024)
+    assert before == (bag(wh.read_dimension(spark, w, "time_zones").collect()), wh.read_raw_year(spark, w, 2024).count())
+    assert before[0] and before[1]
+    wh.replace_dimension(spark, w, "time_zones", zones.limit(2), L)
+    assert wh.read_dimension(spark, w, "time_zones").count() == 2
