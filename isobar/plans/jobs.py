@@ -368,6 +368,16 @@ def refresh_period_entry(spark: SparkSession, data_dir: str, year=DEFAULT_YEAR,
     return wh_plan.read_facts(spark, wh)
 
 
+def reload_changed_station_files(spark: SparkSession, data_dir: str, loaded_at="2026-07-01T00:00:00") -> DataFrame:
+    """Reload only the station-years whose file is newer than their facts or was never loaded; return the table."""
+    from isobar.plans.station_files import reload_changed_files
+
+    t = _t(spark, data_dir)
+    wh = _fresh_warehouse(spark, data_dir, "changed-files")
+    reload_changed_files(spark, wh, t.files, t.reports, load_time(loaded_at))
+    return wh_plan.read_facts(spark, wh)
+
+
 # ---------------------------------------------------------------- audits
 
 def landed_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:

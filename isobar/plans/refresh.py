@@ -75,9 +75,10 @@ def landed_year(spark: SparkSession, landing: str, year) -> tuple[DataFrame, Dat
 
 
 def refresh_year_from_files(
-    spark: SparkSession, wh: wh_plan.Warehouse, landing: str, year, loaded_at: _dt.datetime | None = None
+    spark: SparkSession, wh: wh_plan.Warehouse, landing: str, year, loaded_at: _dt.datetime | None = None,
+    snapshot: bool = True,
 ) -> dict:
-    """Replace one year of the raw and the fact table by what its station files hold, and store its snapshot.
+    """Replace one year of the raw and the fact table by what its station files hold, and store its ``snapshot``.
 
     The files are read once, into the raw year's next version; everything after
     that reads the version.  A file that lacks a needed column, or any kept line
@@ -91,7 +92,8 @@ def refresh_year_from_files(
         raise wh_plan.LoadBlockedError(f"undecodable kept lines in {year}: {[r.asDict() for r in bad]}")
     result = wh_plan.replace_period(spark, wh, raw, year, None, loaded_at)
     publish(spark, version)
-    wh_plan.export_year_snapshot(spark, wh, year)
+    if snapshot:
+        wh_plan.export_year_snapshot(spark, wh, year)
     return result
 
 

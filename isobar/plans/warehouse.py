@@ -115,6 +115,19 @@ def adopt_fact_table(facts: DataFrame, wh: Warehouse) -> None:
     _write_id_mark(spark, wh, int(top or 0))
 
 
+def write_months(rows: DataFrame, wh: Warehouse) -> None:
+    """Write fact rows in place of the months they cover; other months stay.
+
+    The months' old rows go when the write commits, not before.
+    """
+    (
+        _clustered(_with_partitions(rows)).write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*PARTITIONS)
+        .parquet(wh.facts)
+    )
+
+
 def read_facts(spark: SparkSession, wh: Warehouse, with_partitions: bool = False) -> DataFrame:
     """The fact table; no rows while nothing has been loaded into its folder."""
     df = spark.read.schema(TABLE_COLUMNS["observations"]).parquet(wh.facts)
@@ -283,16 +296,7 @@ def replace_months(
     # The ids below take 2^33 numbers per partition of the decoded lines.
     _write_id_mark(spark, wh, first_id + (obs.rdd.getNumPartitions() << 33))
     ids = F.lit(first_id).cast("long") + F.monotonically_increasing_id()
-    fresh = _with_partitions(
-        obs.select(ids.alias("id"), *[F.col(c) for c in FACT_COLUMNS[1:-1]],
-                   ntz_literal(loaded_at).alias("timestamp"))
-    )
-    (
-        _clustered(fresh).write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*PARTITIONS)
-        .parquet(wh.facts)
-    )
+    write_months(obs.select(ids.alias("id"), *FACT_COLUMNS[1:-1], ntz_literal(loaded_at).alias("timestamp")), wh)
     stale = sorted(set(_partition_months(spark, wh)) & set(months) - written)
     for yy, mm in stale:
         _empty_partition(spark, wh, yy, mm)
@@ -437,6 +441,8 @@ def create_tables(spark: SparkSession, wh: Warehouse, database: str = "weather")
     After a load, :func:`refresh_catalog` brings them up to date.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    facts = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(wh.facts)
+    facts.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(facts)
     made = []
     for name, cols in TABLE_COLUMNS.items():
         if name != "observations" and current_version(spark, wh.dimension(name)) is None:
