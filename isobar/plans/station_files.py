@@ -45,7 +45,6 @@ def reload_changed_files(
     Their rows are put together in a folder of their own first, so the old ones
     stay until the new ones are complete.
     """
-    loaded_at = loaded_at or _dt.datetime.now().replace(microsecond=0)
     staging, month = f"{wh.root}/staging", F.col("obs_year") * 100 + F.col("obs_month")
     facts = wh_plan.read_facts(spark, wh, with_partitions=True)
     with staged(changed_station_years(files, facts), staging) as changed:
@@ -57,12 +56,8 @@ def reload_changed_files(
         lines = lines.join(unloadable, "file_path", "left_anti")
         lines = lines.where((F.col("STATION") == F.col("station_of_file")) & (F.year(parse_obs_time("DATE")) == F.col("year")))
 
-        first_id = wh_plan._next_id(spark, wh)
-        fresh = decode_observations(lines)
-        wh_plan._write_id_mark(spark, wh, first_id + (fresh.rdd.getNumPartitions() << 33))
-        ids = F.lit(first_id).cast("long") + F.monotonically_increasing_id()
-        fresh = fresh.select(ids.alias("id"), *FACT_COLUMNS[1:-1], wh_plan.ntz_literal(loaded_at).alias("timestamp"))
-        with staged(wh_plan._with_partitions(fresh), staging) as fresh:
+        fresh = wh_plan.with_load_columns(decode_observations(lines), wh, loaded_at)
+        with staged(fresh, staging) as fresh:
             keys = due.select(F.col("station_of_file").alias("station"), F.col("year").alias("obs_year")).distinct()
             touched = facts.join(keys, ["station", "obs_year"], "left_semi").select(month.alias("m")).union(fresh.select(month))
             touched = [r.m for r in touched.distinct().collect()]

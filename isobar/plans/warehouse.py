@@ -115,17 +115,16 @@ def adopt_fact_table(facts: DataFrame, wh: Warehouse) -> None:
     _write_id_mark(spark, wh, int(top or 0))
 
 
+def _write_months(laid_out: DataFrame, wh: Warehouse) -> None:
+    laid_out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*PARTITIONS).parquet(wh.facts)
+
+
 def write_months(rows: DataFrame, wh: Warehouse) -> None:
     """Write fact rows in place of the months they cover; other months stay.
 
     The months' old rows go when the write commits, not before.
     """
-    (
-        _clustered(_with_partitions(rows)).write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*PARTITIONS)
-        .parquet(wh.facts)
-    )
+    _write_months(_clustered(_with_partitions(rows)), wh)
 
 
 def read_facts(spark: SparkSession, wh: Warehouse, with_partitions: bool = False) -> DataFrame:
@@ -159,6 +158,20 @@ def _next_id(spark: SparkSession, wh: Warehouse) -> int:
     return int(top or 0) + 1
 
 
+def with_load_columns(rows: DataFrame, wh: Warehouse, loaded_at: _dt.datetime | None = None) -> DataFrame:
+    """Decoded rows as fact rows, ready to write by month: with new ids, one load time, and their partition.
+
+    The ids are reserved before any row is written, so a load that stops half
+    way never shares them with the next one.  They take 2^33 numbers per
+    partition of the rows.
+    """
+    first_id = _next_id(rows.sparkSession, wh)
+    _write_id_mark(rows.sparkSession, wh, first_id + (rows.rdd.getNumPartitions() << 33))
+    ids = F.lit(first_id).cast("long") + F.monotonically_increasing_id()
+    loaded_at = loaded_at or _dt.datetime.now().replace(microsecond=0)
+    return _clustered(_with_partitions(rows.select(ids.alias("id"), *FACT_COLUMNS[1:-1], ntz_literal(loaded_at).alias("timestamp"))))
+
+
 def _partition_months(spark: SparkSession, wh: Warehouse) -> list[tuple[int, int]]:
     """The (year, month) partitions present in the fact table, from the folder listing."""
     jvm = spark.sparkContext._jvm
@@ -290,13 +303,7 @@ def replace_months(
             return {"written": [], "emptied": [], "blocked": blocked, "loaded_at": loaded_at}
     written = {(r.y, r.m) for r in month_checks if r.y is not None and r.own_year and (r.y, r.m) in set(months)}
     lines = kept.where(period & (year_folder_of_path("file_path") == F.year(t).cast("string")))
-    first_id = _next_id(spark, wh)
-    obs = decode_observations(lines)
-    # Reserved before any row is written: a load that stops half way never shares ids with the next one.
-    # The ids below take 2^33 numbers per partition of the decoded lines.
-    _write_id_mark(spark, wh, first_id + (obs.rdd.getNumPartitions() << 33))
-    ids = F.lit(first_id).cast("long") + F.monotonically_increasing_id()
-    write_months(obs.select(ids.alias("id"), *FACT_COLUMNS[1:-1], ntz_literal(loaded_at).alias("timestamp")), wh)
+    _write_months(with_load_columns(decode_observations(lines), wh, loaded_at), wh)
     stale = sorted(set(_partition_months(spark, wh)) & set(months) - written)
     for yy, mm in stale:
         _empty_partition(spark, wh, yy, mm)

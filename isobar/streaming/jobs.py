@@ -5,6 +5,8 @@ input), keeps its progress in a checkpoint folder, and writes through a sink
 that makes a replayed micro-batch harmless:
 
 * file sinks (append, exactly once through the sink's own log);
+* ``foreachBatch`` appends to the fact table that write a batch once and then
+  move its files into place (see :func:`append_once`);
 * ``foreachBatch`` writers that overwrite a partition named by the batch id,
   or upsert by key, so writing the same batch twice gives the same table.
 
@@ -16,6 +18,7 @@ deployment uses a processing-time trigger instead.
 
 from __future__ import annotations
 
+import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +28,7 @@ from pyspark.sql.types import StructType
 from isobar.operators.decode import OBSERVATION_COLUMNS, bad_line_reason, decode_observations, is_kept_type
 from isobar.operators.pressure import MART_COLUMNS, pressure_mart
 from isobar.plans import upsert as up
+from isobar.plans import warehouse as wh_plan
 from isobar.plans.mart import station_part
 
 
@@ -47,26 +51,55 @@ def run_until_caught_up(queries: list[StreamingQuery]) -> None:
 
 # ------------------------------------------------------------------ decode and append
 
+def append_once(rows: DataFrame, wh: wh_plan.Warehouse, folder: str, loaded_at: _dt.datetime | None = None) -> None:
+    """Append decoded rows to the fact table; a further call with the same ``folder`` adds nothing.
+
+    The rows get their ids and load time when they are written to ``folder``.
+    From there each file is moved into its month of the fact table, so a run
+    that stops between two moves goes on with the files that are left.
+    """
+    spark = rows.sparkSession
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    fs = path(wh.facts).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.mkdirs(path(wh.facts))
+    if not fs.exists(path(f"{folder}/_SUCCESS")):
+        wh_plan.with_load_columns(rows, wh, loaded_at).write.mode("overwrite").partitionBy(*wh_plan.PARTITIONS).parquet(folder)
+    left, files = fs.listFiles(path(folder), True), []
+    while left.hasNext():
+        files.append(left.next().getPath())
+    for file in files:
+        if file.getName().startswith("part-"):
+            month = file.getParent()
+            target = path(f"{wh.facts}/{month.getParent().getName()}/{month.getName()}")
+            fs.mkdirs(target)
+            if not fs.rename(file, path(target, file.getName())):
+                raise OSError(f"could not move {file} into {target}")
+
+
 def start_decode_append(
-    spark: SparkSession, source: str, schema: StructType, facts_path: str, quarantine_path: str, checkpoint: str,
+    spark: SparkSession, source: str, schema: StructType, wh: wh_plan.Warehouse, quarantine_path: str, checkpoint: str,
+    loaded_at: _dt.datetime | None = None,
 ) -> list[StreamingQuery]:
-    """Decode newly landed kept lines and append them to a fact table partitioned by year and month.
+    """Decode newly landed kept lines and append them to the warehouse's fact table.
 
-    Good lines go to the fact table, undecodable kept lines to the quarantine
-    table; both are file sinks, so each line lands exactly once per occurrence.
+    The rows are facts like any others: with ids and a load time, seen by
+    readers, and replaced when their month is reloaded.  Undecodable kept lines
+    go to the quarantine table.  Each line lands once per occurrence, also when
+    a batch is run again after a stop.
     """
     lines = landed_stream(spark, source, schema)
     kept = lines.where(is_kept_type()).withColumn("_reason", bad_line_reason())
-    good = decode_observations(kept.where(F.col("_reason").isNull())).withColumn(
-        "obs_year", F.year("date")
-    ).withColumn("obs_month", F.month("date"))
+    good = decode_observations(kept.where(F.col("_reason").isNull()))
     bad = kept.where(F.col("_reason").isNotNull()).select("file_path", "STATION", "DATE", F.col("_reason").alias("reason"))
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        append_once(batch, wh, f"{checkpoint}/batches/{batch_id}", loaded_at)
+
     q1 = (
-        good.writeStream.format("parquet")
+        good.writeStream.foreachBatch(append)
         .option("checkpointLocation", f"{checkpoint}/facts")
-        .partitionBy("obs_year", "obs_month")
         .trigger(availableNow=True)
-        .start(facts_path)
+        .start()
     )
     q2 = (
         bad.writeStream.format("parquet")
@@ -206,14 +239,16 @@ def start_pressure_mart(
             .partitionBy("station_part", "batch_id")
             .parquet(facts_path)
         )
-        mine = s.read.parquet(facts_path).where(F.col("batch_id") == batch_id)
+        # A first batch without kept lines leaves no file to take the schema from.
+        held = s.read.schema(staged_batch.schema).parquet(facts_path)
+        mine = held.where(F.col("batch_id") == batch_id)
         touched = [r[0] for r in mine.select("station_part").distinct().collect()]
         if not touched:
             return
         stations = mine.select("station").distinct()
         # Partition pruning to the touched parts, then only the touched stations.
         scope = (
-            s.read.parquet(facts_path).where(F.col("station_part").isin(touched))
+            held.where(F.col("station_part").isin(touched))
             .join(stations, "station", "left_semi")
             .drop("station_part", "batch_id")
         )

@@ -3,9 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
+import os
 
 from pyspark.sql import functions as F
 
+from isobar.operators.decode import decode_observations
+from isobar.operators.dimensions import clean_locations
+from isobar.plans import warehouse as wh
+from isobar.sources.tables import Tables
 from isobar.streaming import jobs as stream
 
 SCHEMA = (
@@ -39,18 +45,56 @@ def _land(spark, rows, folder):
 
 
 def test_decode_append_exactly_once_across_restart(spark, scratch):
-    src, facts, bad, ckpt = (f"{scratch}/{n}" for n in ("src", "facts", "bad", "ckpt"))
+    house = wh.Warehouse(f"{scratch}/wh")
+    src, bad, ckpt = (f"{scratch}/{n}" for n in ("src", "bad", "ckpt"))
+
+    def run():
+        stream.run_until_caught_up(stream.start_decode_append(spark, src, spark.createDataFrame([], SCHEMA).schema, house, bad, ckpt))
+        return wh.read_facts(spark, house)
+
+    _land(spark, [line("B", "2024-09-01T00:30:00", rtype="SOD  ")], src)
+    assert run().count() == 0
     _land(spark, FIRST, src)
-    stream.run_until_caught_up(stream.start_decode_append(spark, src, spark.createDataFrame([], SCHEMA).schema,
-                                                          facts, bad, ckpt))
-    stream.run_until_caught_up(stream.start_decode_append(spark, src, spark.createDataFrame([], SCHEMA).schema,
-                                                          facts, bad, ckpt))
-    assert spark.read.parquet(facts).count() == 4
+    run()
+    assert run().count() == 4
     _land(spark, SECOND, src)
-    stream.run_until_caught_up(stream.start_decode_append(spark, src, spark.createDataFrame([], SCHEMA).schema,
-                                                          facts, bad, ckpt))
-    assert spark.read.parquet(facts).count() == 6
+    rows = run()
+    assert rows.count() == rows.select("id").distinct().count() == 6
     assert [r.reason for r in spark.read.parquet(bad).collect()] == ["WND"]
+    # A reload of the month replaces the streamed rows like any others.
+    wh.replace_period(spark, house, spark.createDataFrame(FIRST[:1], SCHEMA), 2024, 9)
+    assert sorted(r.date.month for r in wh.read_facts(spark, house).collect()) == [8, 9]
+
+
+def test_a_batch_that_runs_again_adds_nothing(spark, scratch):
+    house = wh.Warehouse(f"{scratch}/wh")
+    rows = decode_observations(spark.createDataFrame(FIRST + SECOND[:2], SCHEMA))
+    stream.append_once(rows, house, f"{scratch}/batches/0")
+    before = wh.read_facts(spark, house).collect()
+    # A run that stopped half way has moved one month's file and left the other.
+    moved = glob.glob(f"{house.facts}/obs_year=2024/obs_month=8/part-*")[0]
+    os.rename(moved, f"{scratch}/batches/0/obs_year=2024/obs_month=8/{os.path.basename(moved)}")
+    for _ in range(2):
+        stream.append_once(rows, house, f"{scratch}/batches/0")
+        assert sorted(wh.read_facts(spark, house).collect()) == sorted(before)
+    assert len(before) == 6
+
+
+def test_mart_stream_starts_without_kept_lines(spark, scratch, sf0001):
+    t = Tables(spark, sf0001)
+    src, facts, mart, ckpt = (f"{scratch}/{n}" for n in ("src", "facts", "mart", "ckpt"))
+    places = clean_locations(t.history)
+    station = places.join(t.regions, "state").select("station").orderBy("station").first()[0]
+
+    def run():
+        stream.run_until_caught_up(stream.start_pressure_mart(
+            spark, src, spark.createDataFrame([], SCHEMA).schema, places, t.regions, facts, mart, ckpt))
+
+    _land(spark, [line(station, "2024-09-01T00:30:00", rtype="SOD  ")], src)
+    run()
+    _land(spark, [line(station, "2024-09-01T01:00:00")], src)
+    run()
+    assert {r.station for r in stream.read_streamed_mart(spark, mart).collect()} == {station}
 
 
 def test_latest_reading_ignores_late_older_lines(spark, scratch):
