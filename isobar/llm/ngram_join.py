@@ -15,9 +15,13 @@ copies.  Then only pairs from different groups are left.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +33,7 @@ COUNTER_BITS, SLICE_BITS = 24, 17
 SLICES = 2 ** (COUNTER_BITS - SLICE_BITS)
 #: Odd factors that put equally frequent tokens into a different order each.
 ORDERS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)
+FURTHER = [f"beginning_{k}" for k in range(1, len(ORDERS))]
 
 
 def _mixed(values: np.ndarray) -> np.ndarray:
@@ -100,34 +105,56 @@ def _lists(arrays: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([np.zeros(0, np.uint64), *arrays]).view(np.int64)))
 
 
-def beginnings(docs: DataFrame, levels: np.ndarray, words_each: int, percent: int) -> DataFrame:
-    """Per document ``size``, ``digest`` of its token set, ``common`` (mean level of its tokens), and its first tokens.
+class TokenOrders:
+    """Puts the tokens of a set into each of the orders."""
 
-    ``first`` has them by the first order and ``others`` by each further one.
-    """
-    shared = docs.sparkSession.sparkContext.broadcast(levels)
+    def __init__(self, levels: np.ndarray, percent: int) -> None:
+        self.levels, self.percent = levels, percent
+
+    def level(self, tokens: np.ndarray) -> np.ndarray:
+        return self.levels[tokens >> np.uint64(64 - COUNTER_BITS)]
+
+    def beginning(self, tokens: np.ndarray, order: int) -> np.ndarray:
+        """The tokens of which two similar sets must share one."""
+        length = len(tokens) * (100 - self.percent) // 100 + 1
+        key = self.level(tokens).astype(np.uint64) << np.uint64(56) | tokens * np.uint64(ORDERS[order]) >> np.uint64(8)
+        return tokens[np.argsort(key, kind="stable")[:length]]
+
+
+def beginnings(docs: DataFrame, orders: Broadcast, words_each: int) -> DataFrame:
+    """Per document ``size`` and ``digest`` of its token set, ``common`` (mean level of its tokens) and its ``first`` tokens."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from xxhash import xxh128_digest
 
         for batch in in_slices(batches):
-            sizes, digests, common, first = [], [], [], [[] for _ in ORDERS]
-            for text in text_bytes(batch.column("text")):
-                tokens = tokens_of(text, words_each)
-                level = shared.value[tokens >> np.uint64(64 - COUNTER_BITS)].astype(np.uint64)
-                sizes.append(len(tokens))
-                digests.append(xxh128_digest(tokens.tobytes()))
-                common.append(float(level.mean()) if len(tokens) else 0.0)
-                length = len(tokens) * (100 - percent) // 100 + 1
-                for made, factor in zip(first, ORDERS):
-                    key = level << np.uint64(56) | tokens * np.uint64(factor) >> np.uint64(8)
-                    made.append(tokens[np.argsort(key, kind="stable")[:length]])
-            columns = [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(common, pa.float64()), *map(_lists, first)]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "size", "digest", "common", "first", *[f"other_{i}" for i in range(1, len(ORDERS))]])
-
-    others = "".join(f", other_{i} array<bigint>" for i in range(1, len(ORDERS)))
+            sets = [tokens_of(text, words_each) for text in text_bytes(batch.column("text"))]
+            columns = [
+                batch.column("doc_id"),
+                pa.array([len(t) for t in sets], pa.int64()),
+                pa.array([xxh128_digest(t.tobytes()) for t in sets], pa.binary()),
+                pa.array([float(orders.value.level(t).mean()) if len(t) else 0.0 for t in sets], pa.float32()),
+                _lists([orders.value.beginning(t, 0) for t in sets]),
+            ]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "size", "digest", "common", "first"])
+
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    return map_arrow(docs.select("doc_id", "text"), run, f"doc_id {id_type}, size bigint, digest binary, common double, first array<bigint>{others}")
+    return map_arrow(docs.select("doc_id", "text"), run, f"doc_id {id_type}, size bigint, digest binary, common float, first array<bigint>")
+
+
+def whole_sets(docs: DataFrame, orders: Broadcast, words_each: int) -> DataFrame:
+    """Per document the ``digest`` of its token set, all its ``tokens``, and its ``beginnings`` by the further orders."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        from xxhash import xxh128_digest
+
+        for batch in in_slices(batches):
+            sets = [tokens_of(text, words_each) for text in text_bytes(batch.column("text"))]
+            further = [_lists([orders.value.beginning(t, k) for t in sets]) for k in range(1, len(ORDERS))]
+            columns = [pa.array([xxh128_digest(t.tobytes()) for t in sets], pa.binary()), _lists(sets), *further]
+            yield pa.RecordBatch.from_arrays(columns, ["digest", "tokens", *FURTHER])
+
+    return map_arrow(docs.select("text"), run, "digest binary, tokens array<bigint>" + "".join(f", {c} array<bigint>" for c in FURTHER))
 
 
 def _can_overlap(percent: int) -> Column:
@@ -136,53 +163,58 @@ def _can_overlap(percent: int) -> Column:
     return left * (100 + percent) >= (F.col("a.size") + F.col("b.size")) * percent
 
 
-def _compared(pairs: DataFrame, sets: DataFrame, docs: DataFrame, words_each: int, percent: int) -> DataFrame:
-    """The pairs ``a``, ``b`` that are similar: first by the other orders, then by their whole sets."""
-    orders = [f"other_{i}" for i in range(1, len(ORDERS))]
-    tokens_a, tokens_b = (sets.select(F.col("set").alias(side), *[F.col(o).alias(f"{o}_{side}") for o in orders]) for side in "ab")
-    pairs = pairs.join(tokens_a, "a").join(tokens_b, "b")
-    for o in orders:
-        pairs = pairs.where(F.arrays_overlap(f"{o}_a", f"{o}_b"))
-    pairs = stored(pairs.select("a", "b"), "candidates")
-
-    asked = pairs.select(F.col("a").alias("set")).union(pairs.select("b")).distinct().join(sets.select("set", "doc_id", "digest"), "set")
-    asked = stored(asked, "asked")
-    again = docs.select("doc_id", "text").alias("d").join(asked.select("doc_id").distinct().alias("w"), F.expr("d.doc_id <=> w.doc_id"), "left_semi")
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from xxhash import xxh128_digest
-
-        for batch in in_slices(batches):
-            tokens = [tokens_of(t, words_each) for t in text_bytes(batch.column("text"))]
-            yield pa.RecordBatch.from_arrays([pa.array([xxh128_digest(t.tobytes()) for t in tokens], pa.binary()), _lists(tokens)], ["digest", "tokens"])
-
-    whole = map_arrow(again.select("text"), run, "digest binary, tokens array<bigint>").join(asked.select("set", "digest"), "digest")
-    whole = stored(whole.groupBy("set").agg(F.first("tokens").alias("tokens")), "whole-sets")
-    both = pairs.join(whole.select(F.col("set").alias("a"), F.col("tokens").alias("of_a")), "a")
-    both = both.join(whole.select(F.col("set").alias("b"), F.col("tokens").alias("of_b")), "b")
-    overlap = F.size(F.array_intersect("of_a", "of_b"))
-    return both.where(overlap * (100 + percent) >= (F.size("of_a") + F.size("of_b")) * percent).select("a", "b")
-
-
-def similar_sets(sets: DataFrame, docs: DataFrame, words_each: int, percent: int) -> DataFrame:
-    """``node`` and ``root`` for every set that is linked to another one."""
-    shared = sets.select(F.explode("first").alias("token")).groupBy("token").count().where("count > 1").select("token")
-    places = sets.select("set", "size", "common", F.posexplode("first").alias("place", "token")).join(shared, "token")
-    places = stored(places, "places")
-
-    hubs = places.groupBy("token").agg(F.max(F.struct("common", "set", "size", "place")).alias("b"))
-    stars = places.select("token", F.struct("set", "size", "place").alias("a")).join(hubs, "token").where("a.set <> b.set")
-    ends = F.least("a.set", "b.set").alias("a"), F.greatest("a.set", "b.set").alias("b")
-    links = stored(_compared(stars.where(_can_overlap(percent)).select(*ends).distinct(), sets, docs, words_each, percent), "links")
-
-    groups = components(links).select(F.col("node").alias("set"), "root")
-    places = places.join(groups, "set", "left").withColumn("root", F.coalesce("root", "set"))
-    places = stored(places.select("token", "set", "size", "place", "root"), "grouped-places")
-    mixed = places.groupBy("token").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least < most").select("token")
-    places = places.join(mixed, "token")
-    a, b = places.alias("a"), places.alias("b")
-    rest = a.join(b, (F.col("a.token") == F.col("b.token")) & (F.col("a.root") < F.col("b.root")) & _can_overlap(percent)).select(*ends).distinct()
-    return components(links.union(_compared(rest, sets, docs, words_each, percent)))
+@dataclass
+class Sets:
+    """The distinct token sets of some documents, and the way to tell which of them are similar."""
+
+    docs: DataFrame
+    prints: DataFrame
+    """``set``, ``doc_id``, ``size``, ``digest``, ``common`` and ``first`` of each distinct set."""
+    orders: Broadcast
+    words_each: int
+    percent: int
+
+    def compared(self, pairs: DataFrame) -> DataFrame:
+        """The pairs ``a``, ``b`` that are similar: first by the further orders, then by their whole sets.
+
+        Only the texts of documents in these pairs are read again.
+        """
+        pairs = stored(pairs, "pairs")
+        asked = pairs.select(F.col("a").alias("set")).union(pairs.select("b")).distinct()
+        asked = stored(asked.join(self.prints.select("set", "doc_id", "digest"), "set"), "asked")
+        again = self.docs.alias("d").join(asked.select("doc_id").distinct().alias("w"), F.expr("d.doc_id <=> w.doc_id"), "left_semi")
+        whole = whole_sets(again, self.orders, self.words_each).join(asked.select("set", "digest"), "digest")
+        whole = stored(whole.groupBy("set").agg(*[F.first(c).alias(c) for c in ("tokens", *FURTHER)]), "whole-sets")
+
+        for side in "ab":
+            pairs = pairs.join(whole.select(F.col("set").alias(side), *[F.col(c).alias(f"{c}_{side}") for c in FURTHER]), side)
+        pairs = stored(pairs.where(reduce(and_, [F.arrays_overlap(f"{c}_a", f"{c}_b") for c in FURTHER])).select("a", "b"), "candidates")
+        for side in "ab":
+            pairs = pairs.join(whole.select(F.col("set").alias(side), F.col("tokens").alias(f"tokens_{side}")), side)
+        overlap = F.size(F.array_intersect("tokens_a", "tokens_b"))
+        enough = overlap * (100 + self.percent) >= (F.size("tokens_a") + F.size("tokens_b")) * self.percent
+        return stored(pairs.where(enough).select("a", "b"), "links")
+
+    def groups(self) -> DataFrame:
+        """``node`` and ``root`` for every set that is linked to another one."""
+        places = self.prints.select("set", F.posexplode("first").alias("place", "token"))
+        shared = places.groupBy("token").count().where("count > 1").select("token")
+        places = places.join(shared, "token").join(self.prints.select("set", "size", "common"), "set")
+        places = stored(places, "places")
+
+        ends = F.least("a.set", "b.set").alias("a"), F.greatest("a.set", "b.set").alias("b")
+        hubs = places.groupBy("token").agg(F.max(F.struct("common", "set", "size", "place")).alias("b"))
+        stars = places.select("token", F.struct("set", "size", "place").alias("a")).join(hubs, "token").where("a.set <> b.set")
+        links = self.compared(stars.where(_can_overlap(self.percent)).select(*ends).distinct())
+
+        groups = components(links).select(F.col("node").alias("set"), "root")
+        places = places.join(groups, "set", "left").select("token", "set", "size", "place", F.coalesce("root", "set").alias("root"))
+        places = stored(places, "grouped-places")
+        mixed = places.groupBy("token").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least < most").select("token")
+        places = places.join(mixed, "token")
+        apart = (F.col("a.token") == F.col("b.token")) & (F.col("a.root") < F.col("b.root")) & _can_overlap(self.percent)
+        rest = places.alias("a").join(places.alias("b"), apart).select(*ends).distinct()
+        return components(links.union(self.compared(rest)))
 
 
 def ngram_components(docs: DataFrame, words_each: int = 3, percent: int = 90) -> DataFrame:
@@ -202,11 +234,12 @@ def ngram_components(docs: DataFrame, words_each: int = 3, percent: int = 90) ->
     comparison of two numbers, never by writing out their pairs.
     """
     docs = docs.select("doc_id", "text")
-    prints = stored(beginnings(docs, token_levels(docs, words_each), words_each, percent).withColumn("row", F.monotonically_increasing_id()), "beginnings")
+    orders = docs.sparkSession.sparkContext.broadcast(TokenOrders(token_levels(docs, words_each), percent))
+    prints = stored(beginnings(docs, orders, words_each).withColumn("row", F.monotonically_increasing_id()), "beginnings")
     groups = prints.where("size > 0").groupBy("digest").agg(F.min("row").alias("row"), F.min("doc_id").alias("least"))
     groups = stored(groups, "equal-sets")
-    sets = prints.join(groups.select("row"), "row").withColumnRenamed("row", "set")
-    linked = similar_sets(stored(sets, "sets"), docs, words_each, percent)
+    sets = stored(prints.join(groups.select("row"), "row").withColumnRenamed("row", "set"), "sets")
+    linked = Sets(docs, sets, orders, words_each, percent).groups()
 
     named = groups.join(linked.withColumnRenamed("node", "row"), "row", "left").select("digest", "least", F.coalesce("root", "row").alias("root"))
     named = stored(named, "named")
