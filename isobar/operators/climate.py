@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from isobar.functions.times import parse_obs_time, truncate_to_hour
 from isobar.operators.decode import decode_observations
@@ -81,6 +82,31 @@ def region_monthly_precipitation(facts: DataFrame, locations: DataFrame, regions
     )
 
 
+def monthly_departure_from_normal(facts: DataFrame) -> DataFrame:
+    """Each station's monthly mean pressure and temperature, and how far they lie from its normals.
+
+    Rows are the plausible hourly ones.  The normal of a calendar month is the
+    plain mean of that month's means over all years, so a year with few readings
+    weighs as much as any other.  Missing temperatures are left out; a month
+    without any has no temperature mean and no departure.
+    """
+    tmp = F.when(F.col("tmp") != MISSING_TMP, F.col("tmp"))
+    months = plausible_rows(facts).groupBy(
+        "station", F.year("date").alias("year"), F.month("date").alias("month")
+    ).agg(F.count(F.lit(1)).alias("readings"), F.avg("slp").alias("slp_mean"), F.avg(tmp).alias("tmp_mean"))
+    same_month = Window.partitionBy("station", "month")
+    return months.select(
+        "*",
+        F.count("slp_mean").over(same_month).cast("int").alias("years"),
+        F.avg("slp_mean").over(same_month).alias("slp_normal"),
+        F.avg("tmp_mean").over(same_month).alias("tmp_normal"),
+    ).select(
+        "station", "year", "month", "readings", "years",
+        "slp_mean", "slp_normal", (F.col("slp_mean") - F.col("slp_normal")).alias("slp_departure"),
+        "tmp_mean", "tmp_normal", (F.col("tmp_mean") - F.col("tmp_normal")).alias("tmp_departure"),
+    )
+
+
 def approx_distinct_stations_per_day(reports: DataFrame, rsd: float = 0.02) -> DataFrame:
     """Distinct reporting stations per day and report type (HyperLogLog++, ``rsd`` relative error)."""
     return reports.groupBy(F.substring("DATE", 1, 10).alias("day"), F.col("REPORT_TYPE").alias("report_type")).agg(
@@ -216,3 +242,14 @@ SELECT station, CAST(year(t) AS INTEGER) AS year, CAST(month(t) AS INTEGER) AS m
        count(*) FILTER (WHERE cat = 'UNKNOWN') AS unknown
 FROM k GROUP BY 1, 2, 3
 """
+
+MONTHLY_DEPARTURE_SQL = f"""
+WITH m AS (SELECT station, CAST(year(date) AS INTEGER) AS year, CAST(month(date) AS INTEGER) AS month, count(*) AS readings,
+                  avg(slp) AS slp_mean, avg(tmp) FILTER (WHERE tmp <> {MISSING_TMP}) AS tmp_mean
+           FROM obs_warehouse WHERE report_type = 'FM-15' AND slp BETWEEN 20.0 AND 35.0 AND prp <= 10.0 GROUP BY 1, 2, 3),
+     n AS (SELECT station, month, CAST(count(*) AS INTEGER) AS years, avg(slp_mean) AS slp_normal, avg(tmp_mean) AS tmp_normal
+           FROM m GROUP BY 1, 2)
+SELECT m.station, year, m.month, readings, years, slp_mean, slp_normal, slp_mean - slp_normal AS slp_departure,
+       tmp_mean, tmp_normal, tmp_mean - tmp_normal AS tmp_departure
+FROM m JOIN n ON m.station IS NOT DISTINCT FROM n.station AND m.month IS NOT DISTINCT FROM n.month
+"""

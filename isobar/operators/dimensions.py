@@ -18,8 +18,9 @@ from pyspark.sql.window import Window
 from isobar.functions.keys import station_key
 from isobar.functions.offsets import offset_clean_text, offset_hours
 from isobar.functions.packed import number
-from isobar.functions.times import parse_history_date
+from isobar.functions.times import parse_history_date, parse_obs_time, seconds_index
 from isobar.functions.units import meters_to_feet
+from isobar.operators.decode import is_kept_type
 
 LOCATION_COLUMNS = (
     "station", "usaf", "wban", "station_name", "ctry", "state", "icao",
@@ -176,6 +177,59 @@ def merge_locations(current: DataFrame, delivery: DataFrame) -> DataFrame:
     return kept.select(*LOCATION_COLUMNS).unionByName(delivery.select(*LOCATION_COLUMNS))
 
 
+def missing_locations(reports: DataFrame, locations: DataFrame) -> DataFrame:
+    """A location for each reporting station that ``locations`` lacks, from its own report lines.
+
+    Every line repeats its station's description.  The latest line with a name
+    and numeric coordinates counts; of lines equally late, the one landed last,
+    then the smallest text.  A name reads ``'name, state country'``; parts that
+    are absent become ``''``, as does the call sign ``icao``.  ``begin`` and
+    ``end`` are the days of the first and last report.  Stations without a
+    usable line get no row.
+
+    The best line is an aggregate, so each task passes on one line a station.
+    """
+    known = locations.select(F.col("station").alias("_known")).distinct()
+    lines = (
+        reports.where(is_kept_type() & F.col("STATION").isNotNull())
+        .withColumn("_date", parse_obs_time("DATE"))
+        .where(F.col("_date").isNotNull())
+        .join(_broadcast_if_small(known), F.col("STATION") == F.col("_known"), "left_anti")
+    )
+
+    def age(time: str):
+        """Smaller for later times; lines without a time come last."""
+        fraction = F.date_part(F.lit("SECOND"), F.col(time)) - F.second(time)
+        return F.coalesce(-(seconds_index(time) + fraction), F.lit(10**12).cast("decimal(28,6)"))
+
+    usable = (F.trim("NAME") != "") & F.greatest(
+        number("LATITUDE").isNull(), number("LONGITUDE").isNull(), number("ELEVATION").isNull()
+    ).eqNullSafe(False)
+    line = F.struct(age("_date").alias("age"), age("landed_at").alias("landed"), "NAME", "LATITUDE", "LONGITUDE", "ELEVATION")
+    stations = lines.groupBy(F.col("STATION").alias("station")).agg(
+        F.min(F.when(usable, line)).alias("line"), F.min("_date").alias("first"), F.max("_date").alias("last")
+    ).where(F.col("line").isNotNull())
+
+    name = F.col("line.NAME")
+    has_comma = F.contains(name, F.lit(","))
+    place = F.filter(F.split(F.substring_index(name, ",", -1), r"\s+"), lambda word: word != "")
+    words = F.when(has_comma, F.reverse(place))
+    return stations.select(
+        "station",
+        F.substring("station", 1, 6).alias("usaf"),
+        F.expr("substring(station, 7)").alias("wban"),
+        F.when(has_comma, F.trim(F.regexp_extract(name, r"(?s)^(.*),", 1))).otherwise(name).alias("station_name"),
+        F.coalesce(F.get(words, F.lit(0)), F.lit("")).alias("ctry"),
+        F.coalesce(F.get(words, F.lit(1)), F.lit("")).alias("state"),
+        F.lit("").alias("icao"),
+        number("line.LATITUDE").alias("lat"),
+        number("line.LONGITUDE").alias("lon"),
+        meters_to_feet(number("line.ELEVATION")).alias("elevation"),
+        F.to_date("first").cast("timestamp_ntz").alias("begin"),
+        F.to_date("last").cast("timestamp_ntz").alias("end"),
+    )
+
+
 STATION_KEYS_SQL = """
 SELECT usaf, wban,
        usaf || CASE WHEN length(wban) >= 5 THEN wban ELSE lpad(wban, 5, '0') END AS station
@@ -198,6 +252,28 @@ SELECT * FROM p
 WHERE lat IS NOT NULL AND lon IS NOT NULL AND elevation IS NOT NULL AND "begin" IS NOT NULL AND "end" IS NOT NULL
 """
 
+# Locations of stations missing from the station list, for DuckDB.
+MISSING_LOCATIONS_SQL = f"""
+WITH known AS ({CLEAN_LOCATIONS_SQL}),
+     k AS (SELECT *, CAST(try_strptime(DATE, '%Y-%m-%dT%H:%M:%S') AS TIMESTAMP) AS d FROM station_reports
+           WHERE REPORT_TYPE IN ('FM-12', 'FM-15') AND STATION NOT IN (SELECT station FROM known)),
+     span AS (SELECT STATION, min(d) AS first, max(d) AS last FROM k WHERE d IS NOT NULL GROUP BY STATION),
+     best AS (SELECT * FROM k
+              WHERE d IS NOT NULL AND trim(NAME) <> '' AND TRY_CAST(LATITUDE AS DOUBLE) IS NOT NULL
+                AND TRY_CAST(LONGITUDE AS DOUBLE) IS NOT NULL AND TRY_CAST(ELEVATION AS DOUBLE) IS NOT NULL
+              QUALIFY row_number() OVER (PARTITION BY STATION ORDER BY d DESC, landed_at DESC NULLS LAST,
+                                         NAME, LATITUDE, LONGITUDE, ELEVATION) = 1),
+     parts AS (SELECT *, CASE WHEN contains(NAME, ',')
+                              THEN regexp_split_to_array(trim(string_split(NAME, ',')[-1]), '\\s+') END AS words FROM best)
+SELECT STATION AS station, substr(STATION, 1, 6) AS usaf, substr(STATION, 7) AS wban,
+       CASE WHEN words IS NULL THEN NAME ELSE trim(regexp_extract(NAME, '^(.*),', 1)) END AS station_name,
+       coalesce(words[-1], '') AS ctry, coalesce(words[-2], '') AS state,
+       CAST(LATITUDE AS DOUBLE) AS lat, CAST(LONGITUDE AS DOUBLE) AS lon,
+       round(CAST(ELEVATION AS DOUBLE) * 3.28084::DOUBLE, 2) AS elevation,
+       date_trunc('day', first)::TIMESTAMP AS "begin", date_trunc('day', last)::TIMESTAMP AS "end"
+FROM parts JOIN span USING (STATION)
+"""
+
 LOAD_REGIONS_SQL = "SELECT state, region, sub_region, tz_abbreviation FROM state_regions"
 
 NORMALIZED_OFFSETS_SQL = """

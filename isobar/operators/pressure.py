@@ -120,6 +120,32 @@ def region_daily_pressure_change(mart: DataFrame) -> DataFrame:
     )
 
 
+def pressure_change_days(mart: DataFrame, change: float) -> DataFrame:
+    """Days per station and year with a 24-reading change of ``-change`` or lower, and of ``change`` or higher.
+
+    A day counts once however many of its readings changed that much, and can
+    be both.  A station whose state has several regions appears under each,
+    with the same counts.  Readings are reduced to days first, station by
+    station, as the mart's lags already lie.
+    """
+    place = F.struct("region", "sub_region", "state")
+    days = mart.groupBy("station", F.col("rdg_year").alias("year"), F.to_date("date").alias("day")).agg(
+        F.max(F.col("slp_24hr_diff") <= -change).alias("fell"),
+        F.max(F.col("slp_24hr_diff") >= change).alias("rose"),
+        F.collect_set(place).alias("places"),
+    )
+    years = days.groupBy("station", "year").agg(
+        F.count(F.lit(1)).alias("days"),
+        F.count_if("fell").alias("fall_days"),
+        F.count_if("rose").alias("rise_days"),
+        F.array_distinct(F.flatten(F.collect_set("places"))).alias("places"),
+    )
+    return years.withColumn("place", F.explode("places")).select(
+        "place.region", "place.sub_region", "place.state", "station", "year", "days", "fall_days", "rise_days",
+        (F.col("fall_days") / F.col("days")).alias("fall_share"),
+    )
+
+
 def top_pressure_falls(mart: DataFrame, per_region: int = 10) -> DataFrame:
     """The steepest 3-reading pressure falls of each region (a top-k report).
 
@@ -375,6 +401,18 @@ SELECT region, sub_region, CAST(date AS DATE) AS day, count(DISTINCT station) AS
 FROM ({PRESSURE_MART_SQL}) GROUP BY 1, 2, 3
 """
 
+# Days with a change of 0.20 inHg or more, for DuckDB.
+PRESSURE_CHANGE_DAYS_SQL = f"""
+WITH m AS ({PRESSURE_MART_SQL}),
+     y AS (SELECT station, rdg_year AS year, count(DISTINCT CAST(date AS DATE)) AS days,
+                  count(DISTINCT CASE WHEN slp_24hr_diff <= -0.2 THEN CAST(date AS DATE) END) AS fall_days,
+                  count(DISTINCT CASE WHEN slp_24hr_diff >= 0.2 THEN CAST(date AS DATE) END) AS rise_days
+           FROM m GROUP BY 1, 2),
+     p AS (SELECT DISTINCT region, sub_region, state, station, rdg_year AS year FROM m)
+SELECT p.region, p.sub_region, p.state, station, year, days, fall_days, rise_days, fall_days / days AS fall_share
+FROM p JOIN y USING (station, year)
+"""
+
 TOP_PRESSURE_FALLS_SQL = f"""
 SELECT region, CAST(rank AS INTEGER) AS rank, station, date, slp_3hr_diff FROM (
   SELECT region, station, date, slp_3hr_diff,

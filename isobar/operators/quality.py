@@ -4,11 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from isobar.functions.keys import year_folder_of_path
 from isobar.functions.packed import packed_text
 from isobar.functions.times import parse_obs_time, seconds_index
-from isobar.operators.decode import MEASURES, decode_observations, is_kept_type
+from isobar.operators.decode import (
+    MEASURES,
+    OBSERVATION_COLUMNS,
+    bad_line_reason,
+    bad_lines,
+    decode_observations,
+    is_kept_type,
+)
 from isobar.operators.dimensions import CLEAN_LOCATIONS_SQL
 from isobar.operators.sequence import DEFAULT_BLOCK_ROWS, ordered_lags
 
@@ -140,6 +148,51 @@ def warehouse_drift(reports: DataFrame, facts: DataFrame) -> DataFrame:
     return out.withColumn("stale", (F.col("fresh") != F.col("held")) | (F.col("matched") < F.col("fresh")))
 
 
+def loadable_rows(reports: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The rows a reload would bring in: decodable kept lines dated in the year of their file's folder."""
+    return decode_observations(_in_their_year(reports).where(bad_line_reason().isNull()), keep)
+
+
+def _in_their_year(reports: DataFrame) -> DataFrame:
+    return reports.where(year_folder_of_path("file_path") == F.year(parse_obs_time("DATE")).cast("string"))
+
+
+def monthly_reload_plan(reports: DataFrame, held: DataFrame) -> DataFrame:
+    """Months whose held rows differ from a fresh decode of today's files, largest drift first.
+
+    Rows match when station, time, source, type and all measurements are equal,
+    each row with one other at most.  ``missing`` counts fresh rows without a
+    match, ``surplus`` held rows without one, ``drift`` both.  ``blocked``
+    counts the month's lines that cannot be decoded and would stop its reload.
+    Rows without a date belong to no month.
+
+    Both sides are counted per distinct row in one aggregation, without a join.
+    Only the months are ranked in one task.
+    """
+    values = list(OBSERVATION_COLUMNS)
+    none, one = F.lit(0), F.lit(1)
+    fresh = loadable_rows(reports).select(*values, one.alias("_f"), none.alias("_h"))
+    stacked = fresh.unionByName(held.select(*values, none.alias("_f"), one.alias("_h")))
+    rows = stacked.where(F.col("date").isNotNull()).groupBy(*values).agg(F.sum("_f").alias("_f"), F.sum("_h").alias("_h"))
+    months = rows.groupBy(F.year("date").alias("year"), F.month("date").alias("month")).agg(
+        F.sum("_f").alias("fresh"),
+        F.sum("_h").alias("held"),
+        F.sum(F.greatest(F.col("_f") - F.col("_h"), none)).alias("missing"),
+        F.sum(F.greatest(F.col("_h") - F.col("_f"), none)).alias("surplus"),
+    ).withColumn("drift", F.col("missing") + F.col("surplus")).where(F.col("drift") > 0)
+    time = parse_obs_time("DATE")
+    blocked = (
+        bad_lines(_in_their_year(reports))
+        .groupBy(F.year(time).alias("year"), F.month(time).alias("month"))
+        .agg(F.count(one).alias("blocked"))
+    )
+    order = Window.orderBy(F.desc("drift"), "year", "month")
+    return months.join(blocked, ["year", "month"], "left").select(
+        F.row_number().over(order).alias("priority"), "year", "month", "fresh", "held", "missing", "surplus", "drift",
+        F.coalesce("blocked", none.cast("long")).alias("blocked"),
+    )
+
+
 def station_outage_gaps(reports: DataFrame, min_hours: int = 3, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
     """Gaps longer than ``min_hours`` between consecutive distinct hourly report times of a station."""
     times = (

@@ -82,6 +82,17 @@ def load_station_locations(spark: SparkSession, data_dir: str, loaded_at=DEFAULT
     return stored.select(*dimensions.LOCATION_COLUMNS)
 
 
+def recover_missing_locations(spark: SparkSession, data_dir: str, loaded_at=DEFAULT_LOAD_TIME) -> DataFrame:
+    """Load the station list, then add a location for each reporting station it lacks; return the added ones."""
+    t = _t(spark, data_dir)
+    wh = wh_plan.Warehouse(run_folder(spark, "missing-locations"))
+    time = load_time(loaded_at)
+    listed = wh_plan.replace_dimension(spark, wh, "locations", _locations(t), time, "location_id")
+    found = dimensions.missing_locations(t.reports, listed)
+    added = wh_plan.extend_dimension(spark, wh, "locations", found, time, "location_id")
+    return added.select(*[c for c in dimensions.LOCATION_COLUMNS if c != "icao"])
+
+
 def load_state_regions(spark: SparkSession, data_dir: str, loaded_at=DEFAULT_LOAD_TIME,
                        stop_on_conflict: bool = False) -> DataFrame:
     """Replace the regions dimension whole with the lookup as delivered.
@@ -193,6 +204,11 @@ def region_daily_pressure_change(spark: SparkSession, data_dir: str) -> DataFram
     return pressure.region_daily_pressure_change(pressure_mart_rows(spark, data_dir))
 
 
+def pressure_change_days(spark: SparkSession, data_dir: str, change: float = 0.20) -> DataFrame:
+    """Per station and year: days on which pressure fell or rose by ``change`` inHg or more over 24 readings."""
+    return pressure.pressure_change_days(pressure_mart_rows(spark, data_dir), float(change))
+
+
 def top_pressure_falls_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten steepest 3-reading pressure falls of each region."""
     return pressure.top_pressure_falls(pressure_mart_rows(spark, data_dir))
@@ -483,6 +499,11 @@ def monthly_station_climate(spark: SparkSession, data_dir: str) -> DataFrame:
     return climate.monthly_station_climate(_t(spark, data_dir).reports)
 
 
+def monthly_departure_from_normal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station's monthly mean pressure and temperature against its normal for that calendar month."""
+    return climate.monthly_departure_from_normal(_t(spark, data_dir).facts)
+
+
 def station_year_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of the hours of each station-year that have an hourly report."""
     return climate.station_year_completeness(_t(spark, data_dir).reports)

@@ -406,6 +406,22 @@ def replace_dimension(
     return read_dimension(spark, wh, name)
 
 
+def extend_dimension(
+    spark: SparkSession, wh: Warehouse, name: str, rows: DataFrame, loaded_at: _dt.datetime | None = None,
+    id_column: str = "id",
+) -> DataFrame:
+    """Add rows to a dimension in one step, leaving its other rows, ids and load times as they are; return the new ones."""
+    loaded_at = loaded_at or _dt.datetime.now().replace(microsecond=0)
+    held = read_dimension(spark, wh, name)
+    last = held.agg(F.max(id_column)).first()[0] or 0
+    added = rows.select(
+        (F.monotonically_increasing_id() + last + 1).alias(id_column), *rows.columns,
+        ntz_literal(loaded_at).alias("timestamp"),
+    )
+    publish(spark, write_version(held.unionByName(added), wh.dimension(name)))
+    return read_dimension(spark, wh, name).where(F.col(id_column) > last)
+
+
 def rewrite_facts(spark: SparkSession, keep: DataFrame, target: Warehouse) -> DataFrame:
     """Write ``keep`` as the whole fact table of ``target`` (a new root) and return it read back."""
     adopt_fact_table(keep, target)

@@ -63,6 +63,11 @@ CASES = {
     "hourly": (lambda t: pressure.hourly_resampled_pressure(t.facts), pressure.HOURLY_RESAMPLED_SQL),
     "episodes": (lambda t: pressure.pressure_fall_episodes(t.facts), pressure.PRESSURE_FALL_EPISODES_SQL),
     "flight": (lambda t: climate.flight_category_mix(t.reports), climate.FLIGHT_CATEGORY_MIX_SQL),
+    "missing_locations": (lambda t: dimensions.missing_locations(t.reports, _loc(t)).drop("icao"),
+                          dimensions.MISSING_LOCATIONS_SQL),
+    "departure": (lambda t: climate.monthly_departure_from_normal(t.facts), climate.MONTHLY_DEPARTURE_SQL),
+    "change_days": (lambda t: pressure.pressure_change_days(pressure.pressure_mart(t.facts, _loc(t), t.regions), 0.2),
+                    pressure.PRESSURE_CHANGE_DAYS_SQL),
     "drift": (lambda t: quality.warehouse_drift(t.reports, t.facts), quality.WAREHOUSE_DRIFT_SQL),
 }
 
@@ -73,7 +78,8 @@ def test_matches_sql(spark, sf001, case):
     assert_same_bag(build(Tables(spark, sf001)), sf001, sql)
 
 
-@pytest.mark.parametrize("case", ["decode", "mart", "lag_deltas", "duplicates", "checksum_vs_loaded", "outages"])
+@pytest.mark.parametrize("case", ["decode", "mart", "lag_deltas", "duplicates", "checksum_vs_loaded", "outages",
+                                  "missing_locations", "departure", "change_days"])
 def test_matches_sql_on_odd_tables(spark, data_root, case):
     """The small copy with NULLs, repeated rows and repeated keys."""
     build, sql = CASES[case]
