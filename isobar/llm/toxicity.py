@@ -13,10 +13,10 @@ and a prior vote keeps weak evidence near the base rate.
 from __future__ import annotations
 
 import math
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from itertools import accumulate
+from itertools import accumulate, chain, count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -31,22 +31,34 @@ REPEATS = (2, 4, 8)
 PARTS = 64
 #: Examples in a block, and texts that are compared at once.
 BLOCK, TEXTS_AT_ONCE = 128, 250
+#: Texts whose terms are looked up at once.
+TEXTS_LOOKED_UP = 50
 #: A term is frequent if more than one example in so many has it.
 FREQUENT = 20
 #: Every character that is no letter, digit or part of one becomes a blank; A-Z become lower case.
 LETTERS = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or chr(c).isalnum() else 32 for c in range(256))
 
 
+def word_and_beginnings(word: bytes) -> tuple[bytes, ...]:
+    """A word and its beginnings, each marked by a star."""
+    return word, *(word[:n] + b"*" for n in PREFIXES if len(word) >= n)
+
+
+def repeated(hashes: np.ndarray, times: int) -> np.ndarray:
+    """Hashes of the terms that stand for so many occurrences of the given ones."""
+    return (hashes ^ np.uint64(times)) * np.uint64(0x9E3779B97F4A7C15)
+
+
 _known: dict[bytes, np.ndarray] = {}
 
 
 def word_terms(word: bytes) -> np.ndarray:
-    """Hashes of a word and of its beginnings, each marked by a star; remembered for the next text."""
+    """Hashes of a word and of its beginnings, remembered for the next text."""
     from xxhash import xxh64_intdigest
 
     if len(_known) >= 200_000:
         _known.clear()
-    _known[word] = np.array([xxh64_intdigest(t) for t in (word, *(word[:n] + b"*" for n in PREFIXES if len(word) >= n))], np.uint64)
+    _known[word] = np.array([xxh64_intdigest(t) for t in word_and_beginnings(word)], np.uint64)
     return _known[word]
 
 
@@ -63,13 +75,68 @@ def hashed_terms(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     own = [found if (found := _known.get(w)) is not None else word_terms(w) for w in words]
     hashes, place = np.unique(np.concatenate(own), return_inverse=True)
     counts = np.bincount(place, np.repeat(np.fromiter(words.values(), np.int64, len(words)), [len(t) for t in own]))
-    marked = [(hashes[counts >= n] ^ np.uint64(n)) * np.uint64(0x9E3779B97F4A7C15) for n in REPEATS]
+    marked = [repeated(hashes[counts >= n], n) for n in REPEATS]
     counts = np.concatenate((counts, np.ones(sum(map(len, marked)))))
     hashes = np.concatenate((hashes, *marked))
     order = np.argsort(hashes)
     return hashes[order], (1 + np.log(counts[order])).astype(np.float32)
 
 
+class TermLookup:
+    """Finds the terms of texts in an index by their words, which are remembered for the next texts."""
+
+    def __init__(self, terms: np.ndarray) -> None:
+        self.terms = terms
+        self.marked = [self._find(repeated(terms, n)) for n in REPEATS]
+        self._forget()
+
+    def _forget(self) -> None:
+        self.numbers: defaultdict[bytes, int] = defaultdict(count().__next__)
+        self.places, self.ends = np.zeros(0, np.int32), np.zeros(1, np.int64)
+
+    def _find(self, hashes: np.ndarray) -> np.ndarray:
+        """Place of each hash among the terms, or -1."""
+        if not len(self.terms):
+            return np.full(len(hashes), -1, np.int32)
+        at = np.minimum(np.searchsorted(self.terms, hashes), len(self.terms) - 1)
+        return np.where(self.terms[at] == hashes, at, -1).astype(np.int32)
+
+    def _learn(self, words: list[bytes]) -> None:
+        from xxhash import xxh64_intdigest
+
+        own = [word_and_beginnings(w) for w in words]
+        at = self._find(np.fromiter(map(xxh64_intdigest, chain.from_iterable(own)), np.uint64))
+        found = np.concatenate(([0], np.cumsum(at >= 0)))[np.cumsum([len(t) for t in own])]
+        self.ends = np.concatenate((self.ends, self.ends[-1] + found))
+        self.places = np.concatenate((self.places, at[at >= 0]))
+
+    def find(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """What :func:`hashed_terms` gives, for terms in the index: text, place and one plus the logarithm of the count, by text."""
+        words = [Counter(t.translate(LETTERS).split()) for t in texts]
+        if len(self.numbers) >= 200_000:
+            self._forget()
+        number = np.fromiter(map(self.numbers.__getitem__, chain.from_iterable(words)), np.int64)
+        if new := len(self.numbers) - len(self.ends) + 1:
+            self._learn([*islice(reversed(self.numbers), new)][::-1])
+        times = np.fromiter(chain.from_iterable(w.values() for w in words), np.int64)
+        owner, at = spread(self.ends[number], self.ends[number + 1] - self.ends[number])
+        text = np.repeat(np.arange(len(texts)), [len(w) for w in words])
+        key = text[owner] * len(self.terms) + self.places[at]
+        order = np.argsort(key)
+        key = key[order]
+        first = np.flatnonzero(np.concatenate((key[:1] >= 0, key[1:] != key[:-1])))
+        counts = np.add.reduceat(times[owner][order], first) if len(first) else first
+        text, place = np.divmod(key[first], max(len(self.terms), 1))
+        found = [(text, place, 1 + np.log(counts))]
+        for n, marked in zip(REPEATS, self.marked):
+            own = np.flatnonzero(counts >= n)
+            own = own[marked[place[own]] >= 0]
+            found.append((text[own], marked[place[own]], np.ones(len(own))))
+        text, place, counts = (np.concatenate(c) for c in zip(*found))
+        order = np.argsort(text, kind="stable")
+        return text[order], place[order], counts[order].astype(np.float32)
+
+
 def number_kind(most: int) -> np.dtype:
     """The smallest type that numbers so many things."""
     return np.min_scalar_type(most)
@@ -163,17 +230,20 @@ class Blocks:
 
     def __init__(self, index: ExampleIndex) -> None:
         self.index, n = index, len(index.ids)
-        sizes = np.diff(index.starts)
-        self.shares = (np.repeat(index.weights, sizes) * index.levels[index.counts] / np.maximum(index.lengths, 1e-9)[index.examples]).astype(float)
+        self.lookup = TermLookup(index.terms)
+        self.sizes = sizes = np.diff(index.starts)
+        shares = (np.repeat(index.weights, sizes) * index.levels[index.counts] / np.maximum(index.lengths, 1e-9)[index.examples]).astype(np.float32)
         frequent = np.flatnonzero(sizes * FREQUENT > n)
         self.row = np.full(len(sizes), -1, np.int32)
         self.row[frequent] = np.arange(len(frequent))
         owner, at = spread(index.starts[frequent], sizes[frequent])
         table = np.zeros((len(frequent), -(-n // BLOCK) * BLOCK), np.float32)
-        table[owner, index.examples[at]] = self.shares[at]
+        table[owner, index.examples[at]] = shares[at]
         self.order = self._similar_together(table[:, :n])
         place = np.argsort(self.order)
-        self.place = place[index.examples].astype(np.intp)
+        # Each posting in 8 bytes that are read at once: the example's place below, its share above.
+        self.postings = np.empty(len(shares), np.int64)
+        self.postings.view("<i4")[::2], self.postings.view("<f4")[1::2] = place[index.examples], shares
         table[:, :n] = table[:, self.order]
         self.tables = np.ascontiguousarray(table.reshape(len(frequent), -1, BLOCK).transpose(1, 0, 2))
         self.largest = np.ascontiguousarray(self.tables.max(axis=2).T) if len(self.tables) else np.zeros((len(frequent), 0), np.float32)
@@ -192,20 +262,22 @@ class Blocks:
         blocks, width = len(self.tables), len(self.tables) * BLOCK
         asked = np.zeros((len(texts), len(self.largest)), np.float32)
         cosines = np.zeros((len(texts), width), np.float32)
-        for i, text in enumerate(texts):
-            hashes, counts = hashed_terms(text)
-            at = np.searchsorted(index.terms, hashes)
-            known = at < len(index.terms)
-            known[known] = index.terms[at[known]] == hashes[known]
-            at, own = at[known], counts[known] * index.weights[at[known]]
-            if not len(at):
-                continue
-            own = own / math.sqrt(float(own.astype(float) @ own))
+        for begun in range(0, len(texts), TEXTS_LOOKED_UP):
+            text, at, counts = self.lookup.find(texts[begun : begun + TEXTS_LOOKED_UP])
+            own = counts * index.weights[at]
+            own /= np.sqrt(np.bincount(text, own.astype(float) ** 2))[text]
             row = self.row[at]
-            asked[i, row[row >= 0]] = own[row >= 0]
-            at, own = at[row < 0], own[row < 0]
-            owner, postings = spread(index.starts[at], index.starts[at + 1] - index.starts[at])
-            cosines[i] = np.bincount(self.place[postings], own[owner] * self.shares[postings], width)
+            often = row >= 0
+            asked[begun + text[often], row[often]] = own[often]
+            text, at, own = text[~often], at[~often], own[~often]
+            edges = np.searchsorted(text, np.arange(TEXTS_LOOKED_UP + 1))
+            for i in np.unique(text).tolist():
+                terms = slice(edges[i], edges[i + 1])
+                size = self.sizes[at[terms]]
+                where = np.repeat(index.starts[at[terms] + 1] - np.cumsum(size), size) + np.arange(size.sum())
+                postings = self.postings.take(where, mode="clip")
+                shares = np.repeat(own[terms], size) * postings.view("<f4")[1::2]
+                cosines[begun + i] = np.bincount(postings & 0xFFFFFFFF, shares, width)
         limits = asked @ self.largest + cosines.reshape(len(texts), blocks, BLOCK).max(axis=2)
 
         open_blocks = np.ones((len(texts), blocks), bool)
@@ -216,6 +288,8 @@ class Blocks:
         for _ in range(2):
             for b in np.flatnonzero(now.any(axis=0)).tolist():
                 rows, own = np.flatnonzero(now[:, b]), slice(b * BLOCK, (b + 1) * BLOCK)
+                if 2 * len(rows) > len(texts):
+                    rows = slice(None)
                 best[rows, own] = cosines[rows, own] + asked[rows] @ self.tables[b]
             open_blocks &= ~now
             least = np.partition(best, -k, axis=1)[:, -k] if width > k else np.full(len(texts), -1, np.float32)
