@@ -484,6 +484,12 @@ def warehouse_drift_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.warehouse_drift(t.reports, t.facts)
 
 
+def monthly_reload_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Months whose fact rows differ from a fresh decode of today's files, largest drift first."""
+    t = _t(spark, data_dir)
+    return quality.monthly_reload_plan(t.reports, t.facts)
+
+
 def station_outage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gaps longer than three hours between consecutive hourly reports of a station."""
     return quality.station_outage_gaps(_t(spark, data_dir).reports)
