@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from isobar.llm.language_model import mixed
 from isobar.llm.text import map_arrow, stored, text_bytes
 
 #: Bytes of Latin-1 text: letters stay, A-Z become lower case, all else becomes a blank.
@@ -115,10 +116,8 @@ class Acceptor:
         # Nodes from which the same endings are left become one state; 64 bits stand for a set of endings.
         left = np.where(final, np.uint64(0x9E3779B97F4A7C15), np.uint64(0))
         for source, letter, target in reversed(levels):
-            mixed = (left[target] ^ (left[target] >> np.uint64(29)) ^ letter.astype(np.uint64) << np.uint64(40)) * np.uint64(0xBF58476D1CE4E5B9)
-            mixed = (mixed ^ mixed >> np.uint64(32)) * np.uint64(0x94D049BB133111EB)
             heads = np.flatnonzero(np.diff(source, prepend=-1))
-            left[source[heads]] += np.add.reduceat(mixed, heads)
+            left[source[heads]] += np.add.reduceat(mixed(left[target] + mixed(letter.astype(np.uint64))), heads)
         _, chosen, self.state = np.unique(left, return_index=True, return_inverse=True)
         source, letter, target = (np.concatenate(c) if levels else np.zeros(0, np.int64) for c in (zip(*levels) if levels else [[]] * 3))
         kept = chosen[self.state[source]] == source

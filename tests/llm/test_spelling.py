@@ -63,6 +63,13 @@ def test_matches_comparing_all_words(spark, documents):
     assert {tuple(r) for r in spelling.spelling_variants(found).collect()} == plain_variants(counts)
 
 
+def test_words_whose_endings_are_swapped(spark):
+    """Made-up words: after "yr" and "yu" the same letters lead to different endings."""
+    counts = {f"mor{rest}": n for n, rest in enumerate(["yrqq", "yrqr", "yusz", "yuzi", "yuzz"], 2)}
+    words = spark.createDataFrame(list(counts.items()), "word string, n bigint").coalesce(1)
+    assert {tuple(r) for r in spelling.spelling_variants(words).collect()} == plain_variants(counts)
+
+
 def test_forms_are_followed_to_the_last(spark):
     words = [("wonderful", 5000), ("wonderfull", 300), ("wonderfulll", 20), ("wonderfullll", 2), ("alonely", 4), ("elsewhere", 9), ("elsewhera", 9)]
     found = {r.word: r for r in spelling.spelling_variants(spark.createDataFrame(words, "word string, n bigint")).collect()}
