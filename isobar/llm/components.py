@@ -20,7 +20,7 @@ def _towards_smallest(edges: DataFrame, smaller_side: bool) -> DataFrame:
         around = edges.select(F.col("a").alias("node"), F.col("b").alias("near")).union(edges.select("b", "a"))
     hubs = around.groupBy("node").agg(F.min("near").alias("least"))
     hubs = hubs.select("node", F.least("node", "least").alias("hub"))
-    linked = around.join(hubs, "node")
+    linked = around.join(hubs.hint("merge"), "node")
     if smaller_side:
         moved = linked.select(F.col("near").alias("a"), F.col("hub").alias("b")).union(hubs.select("node", "hub"))
     else:

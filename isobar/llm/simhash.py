@@ -13,7 +13,7 @@ then compared bit by bit.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from isobar.llm.components import components
@@ -86,12 +86,16 @@ def links(distinct: DataFrame) -> DataFrame:
     midpoint itself: whoever shares one is linked to its smallest fingerprint.
     No pair of a group is written out, so a group of any size costs one row
     per fingerprint and midpoint.
+
+    All joins are merge joins: each cell has up to 33 nearby ones, which the
+    planner does not foresee when it picks a side to broadcast.
     """
     placed = stored(distinct.select("fingerprint", grid_cell(F.col("fingerprint")).alias("cell")), "fingerprints")
     cells = placed.groupBy("cell").agg(F.count("*").alias("held"))
     near = cells.select("cell", "held", F.posexplode(_nearby_cells(F.col("cell"))).alias("step", "meeting")).where("meeting IS NOT NULL")
-    shared = near.groupBy("meeting").agg(F.sum("held").alias("company")).where("company > 1").select("meeting")
-    meeting = placed.join(near.join(shared, "meeting").select("cell", "step"), "cell")
+    company = F.sum("held").over(Window.partitionBy("meeting"))
+    shared = near.withColumn("company", company).where("company > 1").select("cell", "step")
+    meeting = placed.join(shared.hint("merge"), "cell")
 
     # The midpoint is the fingerprint itself, or one bit of the stepped segment set (step up) or cleared (step down).
     midpoints = F.expr(f"""
@@ -104,7 +108,7 @@ def links(distinct: DataFrame) -> DataFrame:
         END""")
     reached = stored(meeting.select("fingerprint", F.explode(midpoints).alias("midpoint")), "midpoints")
     hubs = reached.groupBy("midpoint").agg(F.min("fingerprint").alias("hub"), F.count("*").alias("n")).where("n > 1")
-    return reached.join(hubs, "midpoint").where("fingerprint <> hub").select(F.col("fingerprint").alias("a"), F.col("hub").alias("b")).distinct()
+    return reached.join(hubs.hint("merge"), "midpoint").where("fingerprint <> hub").select(F.col("fingerprint").alias("a"), F.col("hub").alias("b")).distinct()
 
 
 def near_duplicate_groups(prints: DataFrame) -> DataFrame:
@@ -127,10 +131,10 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     prints = stored(fingerprints(rows, shingle_words), "prints")
     grouped = prints.groupBy("fingerprint").agg(F.min("key").alias("least"))
     roots = near_duplicate_groups(prints)
-    grouped = stored(grouped.join(roots, "fingerprint", "left").select("fingerprint", "least", F.coalesce("root", "fingerprint").alias("root")), "groups")
+    grouped = stored(grouped.join(roots.hint("merge"), "fingerprint", "left").select("fingerprint", "least", F.coalesce("root", "fingerprint").alias("root")), "groups")
     least = grouped.groupBy("root").agg(F.min("least").alias("component_id"))
-    named = grouped.join(least, "root").select("fingerprint", "component_id")
-    return prints.join(named, "fingerprint").select(
+    named = grouped.join(least.hint("merge"), "root").select("fingerprint", "component_id")
+    return prints.join(named.hint("merge"), "fingerprint").select(
         F.col("key").alias("doc_id"), F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id"
     )
 

@@ -73,6 +73,19 @@ def test_links_join_all_fingerprints_within_two_bits(spark):
     assert {p: roots.get(p, p) for p in signed} == want
 
 
+def test_links_broadcast_no_table(spark, monkeypatch):
+    """20,000 pairs of fingerprints reach over a million grid cells, which must not pass through the driver."""
+    steps, stored = [], simhash.stored
+    monkeypatch.setattr(simhash, "stored", lambda frame, label: steps.append(frame) or stored(frame, label))
+    prints = stored(spark.range(20_000).selectExpr("explode(array(xxhash64(id), xxhash64(id) ^ 1)) AS fingerprint"), "prints")
+    steps.append(simhash.links(prints))
+    assert steps[-1].count() == 20_000
+    for step in steps:
+        plan = step._jdf.queryExecution().executedPlan()
+        plan.execute().count()
+        assert "BroadcastExchange" not in plan.toString()
+
+
 def test_long_chain_is_one_component(spark):
     edges = spark.range(1, 200).selectExpr("id AS a", "id - 1 AS b")
     assert {r.root for r in components.components(edges).collect()} == {0}
