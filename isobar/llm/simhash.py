@@ -151,6 +151,10 @@ def one_per_group(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     prints = stored(fingerprints(keyed, shingle_words), "prints")
     roots = near_duplicate_groups(prints)
     first = F.min(F.struct(F.col("key.id").isNull(), F.col("key.id"), F.col("key.row_id").alias("row_id")))
-    kept = prints.groupBy("fingerprint").agg(first.alias("first")).join(roots, "fingerprint", "left")
-    kept = kept.groupBy(F.coalesce("root", "fingerprint")).agg(F.min("first").alias("first")).select("first.row_id")
-    return rows.join(kept, "row_id", "left_semi").select("doc.*")
+    held = prints.groupBy("fingerprint").agg(first.alias("first"), F.count("*").alias("n")).join(roots.hint("merge"), "fingerprint", "left")
+    held = stored(held.select("fingerprint", "first", "n", F.coalesce("root", "fingerprint").alias("root")), "groups")
+    several = held.groupBy("root").agg(F.min("first").alias("first"), F.sum("n").alias("n")).where("n > 1").select("root", "first.row_id")
+    stays = held.select("fingerprint", "root").join(several.hint("merge"), "root").select("fingerprint", F.col("row_id").alias("stays"))
+    # The rows that go are few as a rule; the texts then stay where they are.
+    gone = prints.join(stays.hint("merge"), "fingerprint").where("key.row_id <> stays").select("key.row_id")
+    return rows.join(stored(gone, "gone"), "row_id", "left_anti").select("doc.*")
