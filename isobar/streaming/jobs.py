@@ -32,11 +32,15 @@ from isobar.plans import warehouse as wh_plan
 from isobar.plans.mart import station_part
 
 
-def landed_stream(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = 8) -> DataFrame:
-    """Files landing in ``folder`` as a stream of rows, oldest files first."""
+def landed_stream(spark: SparkSession, folder: str, schema: StructType, bytes_per_batch: int = 4 * 2**30) -> DataFrame:
+    """Files landing in ``folder`` as a stream of rows, oldest files first.
+
+    A batch is bounded by bytes, not by files: jobs that revisit stored rows
+    with every batch then do so a few times, however many files have landed.
+    """
     return (
         spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxBytesPerTrigger", bytes_per_batch)
         .parquet(folder)
     )
 

@@ -152,3 +152,13 @@ def test_unloaded_list_follows_later_loads(spark, scratch):
         facts = spark.createDataFrame(loaded[:known], "station string, date timestamp_ntz")
         rows = stream.unloaded_list(spark, sink, facts).collect()
         assert sorted((r.station, r.unloaded_total) for r in rows) == [(s, len(left)) for s in left]
+
+
+def test_small_files_come_in_one_batch(spark, scratch):
+    """Jobs revisit stored rows with every batch, so many small files must not mean many batches."""
+    spark.range(0, 20, 1, 20).write.parquet(f"{scratch}/landed")
+    sizes = []
+    lines = stream.landed_stream(spark, f"{scratch}/landed", spark.range(1).schema)
+    query = lines.writeStream.foreachBatch(lambda batch, _: sizes.append(batch.count()))
+    stream.run_until_caught_up([query.option("checkpointLocation", f"{scratch}/progress").trigger(availableNow=True).start()])
+    assert sizes == [20]
