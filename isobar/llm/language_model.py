@@ -10,7 +10,8 @@ from such probes alone.
 The filter is built in slices of bounded size, one for each range of n-gram
 hashes, and holds every n-gram: more text means more slices.  A filter of up to
 ``max_broadcast_bytes`` travels to the workers whole.  With a larger one, the
-n-grams of the texts travel to its slices, and the counts back to the texts.
+n-grams of the texts travel once: the task that builds a slice from them also
+looks them up in it, and only the counts go back to the texts.
 """
 
 from __future__ import annotations
@@ -20,8 +21,9 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from isobar.llm.text import in_slices, map_arrow, stored, text_bytes
@@ -34,8 +36,8 @@ END = np.uint64(0x51ED270B9F6C2A35)
 STARTS = np.array([0x2545F4914F6CDD1D, 0x5851F42D4C957F2D], np.uint64)[2 - (ORDER - 1) :]
 TOKENS_AT_ONCE = 200_000
 GRAMS_AT_ONCE = 3_000_000
-#: Text bytes whose n-grams are looked up together, and n-grams that one slice is asked for at once.
-PORTION_BYTES = 2**20
+#: Text bytes whose n-grams are looked up together, and n-grams that one slice is asked for at most.
+PORTION_BYTES = 2**23
 ASKED_AT_ONCE = 2**22
 
 
@@ -198,12 +200,66 @@ def split_hash(hashes: np.ndarray, slices: int) -> tuple[np.ndarray, np.ndarray]
     return ((hashes >> np.uint64(32)) * np.uint64(slices) >> np.uint64(32)).astype(np.int64), hashes & np.uint64(0xFFFFFFFF)
 
 
-def by_slice(hashes: np.ndarray, slices: int, *others: np.ndarray) -> tuple[np.ndarray, list[pa.Array]]:
-    """The slices that sorted hashes fall in; for each, the packed keys and the packed parts of the other arrays."""
+def squeezed(values: np.ndarray) -> bytes:
+    """Pack 32-bit numbers, most of them small: all first bytes, then all second ones, and so on, compressed."""
+    planes = np.ascontiguousarray(values.astype("<u4").view(np.uint8).reshape(-1, 4).T)
+    return zstandard.ZstdCompressor(level=1).compress(planes)
+
+
+def unsqueezed(packed: bytes) -> np.ndarray:
+    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(packed), np.uint8).reshape(4, -1)
+    return np.ascontiguousarray(planes.T).view("<u4").ravel()
+
+
+def places(hashes: np.ndarray, slices: int) -> np.ndarray:
+    """Slice and key of each hash in one number."""
     own, keys = split_hash(hashes, slices)
-    edges = np.searchsorted(own, np.arange(slices + 1))
+    return own.astype(np.uint64) << np.uint64(32) | keys
+
+
+def by_slice(found: np.ndarray, counts: np.ndarray, slices: int, portion: int | None) -> pa.Table:
+    """Sorted places and their counts as one row for each slice.
+
+    Keys are kept as the steps from one to the next: ``low`` has their lower
+    halves, which no compression shortens, and ``high`` the upper ones.
+    """
+    keys = found & np.uint64(0xFFFFFFFF)
+    edges = np.searchsorted(found, np.arange(slices + 1, dtype=np.uint64) << np.uint64(32))
     full = np.flatnonzero(np.diff(edges))
-    return full, [pa.array([c[edges[s] : edges[s + 1]].tobytes() for s in full], pa.binary()) for c in (keys.astype("<u4"), *others)]
+    steps = np.diff(keys, prepend=np.uint64(0))
+    steps[edges[full]] = keys[edges[full]]
+    cut = [slice(edges[s], edges[s + 1]) for s in full]
+    columns = {
+        "slice": pa.array(full, pa.int32()),
+        "portion": pa.array([portion] * len(full), pa.int64()),
+        "low": pa.array([steps[c].astype("<u2").tobytes() for c in cut], pa.binary()),
+        "high": pa.array([squeezed(steps[c] >> np.uint64(16)) for c in cut], pa.binary()),
+        "counts": pa.array([squeezed(counts[c]) for c in cut], pa.binary()),
+    }
+    return pa.table(columns)
+
+
+GRAM_COLUMNS = "slice int, portion bigint, low binary, high binary, counts binary"
+
+
+def keys_and_counts(part: pa.Table) -> tuple[list[np.ndarray], np.ndarray]:
+    """The keys of each row of one slice, and the counts of all of them in a row."""
+    low, high, counts = (part.column(c).to_pylist() for c in ("low", "high", "counts"))
+    keys = [np.cumsum(np.frombuffer(a, "<u2") + (unsqueezed(b).astype(np.uint64) << np.uint64(16)), dtype=np.uint64) for a, b in zip(low, high)]
+    return keys, np.concatenate([unsqueezed(c) for c in counts])
+
+
+def slice_bits(keys: np.ndarray, n: np.ndarray) -> bytes:
+    """The filter's slice for distinct keys with their counts."""
+    steps = steps_of(n)
+    bits = -(-int(steps.sum()) * BITS_PER_ENTRY // 64) * 64
+    marked = np.zeros(bits, bool)
+    for mark in range(1, int(steps.max(initial=0)) + 1):
+        at, stride = bit_walk(keys[steps >= mark], mark)
+        for _ in range(PROBES):
+            marked[(at % np.uint64(bits)).astype(np.int64)] = True
+            at = at + stride
+    return np.packbits(marked, bitorder="little").tobytes()
 
 
 def word_counts(texts: DataFrame) -> DataFrame:
@@ -218,14 +274,12 @@ def word_counts(texts: DataFrame) -> DataFrame:
     return stored(parts.groupBy("word").agg(F.sum("n").alias("n")), "words")
 
 
-def filter_slices(texts: DataFrame, slices: int) -> DataFrame:
-    """Count the n-grams of all rows of ``text``; the filter's slices as ``slice`` and ``bits``, stored."""
+def gram_counts(texts: DataFrame, slices: int) -> DataFrame:
+    """The counted n-grams of all rows of ``text``, packed by slice; ``portion`` is NULL."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def packed(held: list[np.ndarray]) -> pa.RecordBatch:
-            hashes, n = np.unique(np.concatenate(held), return_counts=True)
-            full, columns = by_slice(hashes, slices, n.astype("<u4"))
-            return pa.RecordBatch.from_arrays([pa.array(full, pa.int32()), *columns], ["slice", "keys", "counts"])
+        def packed(held: list[np.ndarray]) -> list[pa.RecordBatch]:
+            return by_slice(*np.unique(places(np.concatenate(held), slices), return_counts=True), slices, None).to_batches()
 
         held, size = [], 0
         for _, texts in in_portions(batches):
@@ -233,70 +287,77 @@ def filter_slices(texts: DataFrame, slices: int) -> DataFrame:
                 held.append(hashes[hashes != 0] if n else hashes)
                 size += len(held[-1])
             if size >= GRAMS_AT_ONCE:
-                yield packed(held)
+                yield from packed(held)
                 held, size = [], 0
         if held:
-            yield packed(held)
+            yield from packed(held)
+
+    return map_arrow(texts.select("text"), count, GRAM_COLUMNS)
+
+
+def filter_slices(texts: DataFrame, slices: int) -> DataFrame:
+    """Count the n-grams of all rows of ``text``; the filter's slices as ``slice`` and ``bits``, stored."""
 
     def build(part: pa.Table) -> pa.Table:
-        keys, n = (np.frombuffer(b"".join(part.column(c).to_pylist()), "<u4") for c in ("keys", "counts"))
-        keys, back = np.unique(keys, return_inverse=True)
-        steps = steps_of(np.bincount(back, weights=n))
-        keys = keys.astype(np.uint64)
-        bits = -(-int(steps.sum()) * BITS_PER_ENTRY // 64) * 64
-        marked = np.zeros(bits, bool)
-        for mark in range(1, int(steps.max(initial=0)) + 1):
-            at, stride = bit_walk(keys[steps >= mark], mark)
-            for _ in range(PROBES):
-                marked[(at % np.uint64(bits)).astype(np.int64)] = True
-                at = at + stride
-        made = np.packbits(marked, bitorder="little").tobytes()
+        keys, n = keys_and_counts(part)
+        keys, back = np.unique(np.concatenate(keys), return_inverse=True)
+        made = slice_bits(keys, np.bincount(back, weights=n))
         return pa.table({"slice": part.column("slice")[:1], "bits": pa.array([made], pa.binary())})
 
-    parts = map_arrow(texts.select("text"), count, "slice int, keys binary, counts binary")
-    return stored(parts.groupBy("slice").applyInArrow(build, "slice int, bits binary"), "filter")
+    return stored(gram_counts(texts, slices).groupBy("slice").applyInArrow(build, "slice int, bits binary"), "filter")
 
 
-def scored_at_slices(keyed: DataFrame, filters: DataFrame, slices: int, scorer: Broadcast, made: str) -> DataFrame:
-    """Score texts with a filter of any size: each slice answers for its n-grams, then the answers meet the texts again.
+def scored_at_slices(keyed: DataFrame, others: DataFrame | None, size: int, slices: int, scorer: Broadcast, made: str) -> DataFrame:
+    """Score texts with a filter of any size: each slice is built from its n-grams and answers for them at once.
 
-    Texts are dealt into portions of about 1 MB.  No step holds more than a
-    portion, or one slice and some 4 million n-grams, in memory.
+    ``keyed`` has ``key``, ``text`` and ``learn``, which tells whether the text
+    is counted; ``others`` has further texts to count.  Texts of ``size`` bytes
+    in all are dealt into portions of about 8 MB.  No step holds more than a
+    portion, or the n-grams of one slice, in memory.
     """
-    keyed = stored(keyed, "keyed")
-    size = keyed.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    turns = 1 + size // 2 // slices // ASKED_AT_ONCE
-    dealt = keyed.withColumn("portion", F.pmod(F.xxhash64("key.row"), F.lit(1 + size // PORTION_BYTES)))
+    portion = F.pmod(F.xxhash64("key.row"), F.lit(1 + size // PORTION_BYTES))
+    dealt = stored(keyed, "keyed").withColumn("portion", portion)
 
     def ask(part: pa.Table) -> pa.Table:
-        orders, _ = grams([word_hashes(t) for t in text_bytes(part.column("text"))])
-        full, (keys,) = by_slice(np.unique(np.concatenate(orders)), slices)
-        portion = part.column("portion")[0].as_py()
-        turn, portion = (pa.array([x] * len(full), pa.int64()) for x in (portion % turns, portion))
-        return pa.table({"slice": pa.array(full, pa.int32()), "turn": turn, "portion": portion, "keys": keys})
-
-    def answer(asked: pa.Table, held: pa.Table) -> pa.Table:
-        own = CountFilter.of(pa.table({"slice": pa.array([0] * held.num_rows, pa.int32()), "bits": held.column("bits")}), 1)
-        keys = [np.frombuffer(k, "<u4") for k in asked.column("keys").to_pylist()]
-        steps = [own.steps_in(np.zeros(len(k), np.int64), k.astype(np.uint64)).astype(np.uint8).tobytes() for k in keys]
-        return pa.table({"portion": asked.column("portion"), "slice": asked.column("slice"), "steps": pa.array(steps, pa.binary())})
+        texts = [word_hashes(t) for t in text_bytes(part.column("text"))]
+        learn = np.repeat(part.column("learn").to_numpy(), [len(t) + ORDER - 1 for t in texts])
+        hashes = np.concatenate(grams(texts)[0])
+        found, back = np.unique(places(hashes, slices), return_inverse=True)
+        counts = np.bincount(back, weights=np.tile(learn, ORDER) & (hashes != 0))
+        return by_slice(found, counts, slices, part.column("portion")[0].as_py())
+
+    def answer(part: pa.Table) -> pa.Table:
+        keys, n = keys_and_counts(part)
+        ends = np.cumsum([len(k) for k in keys])
+        keys, back = np.unique(np.concatenate(keys), return_inverse=True)
+        n = np.bincount(back, weights=n)
+        bits = np.frombuffer(slice_bits(keys[n > 0], n[n > 0]), np.uint8)
+        own = CountFilter(np.zeros(1, np.int64), np.array([len(bits) * 8]), bits)
+        steps = own.steps_in(np.zeros(len(keys), np.int64), keys)[back]
+        steps = pa.array([squeezed(s) for s in np.split(steps, ends[:-1])], pa.binary())
+        found = pa.table({"portion": part.column("portion"), "slice": part.column("slice"), "steps": steps})
+        return found.filter(found.column("portion").is_valid())
 
     def score(part: pa.Table, answers: pa.Table) -> pa.Table:
-        steps = np.frombuffer(b"".join(answers.sort_by("slice").column("steps").to_pylist()), np.uint8).astype(np.int64)
+        steps = np.concatenate([unsqueezed(s) for s in answers.sort_by("slice").column("steps").to_pylist()]).astype(np.int64)
         texts = [word_hashes(t) for t in text_bytes(part.column("text"))]
-        return pa.table(scorer.value.rows(part.column("key"), texts, lambda _: steps))
+        return pa.table(scorer.value.rows(part.column("key"), texts, lambda hashes: steps[np.unique(places(hashes, slices), return_inverse=True)[1]]))
 
-    asked = dealt.select("portion", "text").groupBy("portion").applyInArrow(ask, "slice int, turn bigint, portion bigint, keys binary")
-    held = filters.withColumn("turn", F.explode(F.expr(f"sequence(0L, {turns - 1}L)")))
-    met = asked.groupBy("slice", "turn").cogroup(held.groupBy("slice", "turn"))
-    answers = met.applyInArrow(answer, "portion bigint, slice int, steps binary")
+    asked = dealt.groupBy("portion").applyInArrow(ask, GRAM_COLUMNS)
+    if others is not None:
+        asked = asked.union(gram_counts(others, slices))
+    answers = asked.groupBy("slice").applyInArrow(answer, "portion bigint, slice int, steps binary")
     return dealt.groupBy("portion").cogroup(answers.groupBy("portion")).applyInArrow(score, made)
 
 
-def language_scores(docs: DataFrame, training: DataFrame, trust: float = 50.0, max_broadcast_bytes: int = 2**26, common_words: int = 2**20) -> DataFrame:
+def language_scores(
+    docs: DataFrame, training: DataFrame | Column, trust: float = 50.0, max_broadcast_bytes: int = 2**24, common_words: int = 2**20
+) -> DataFrame:
     """Score each text by its words' own frequencies and by the n-gram model.
 
-    ``docs`` has ``key`` and ``text``, ``training`` has ``text``.  Returns
+    ``docs`` has ``key`` and ``text``.  ``training`` has ``text``, or is a
+    condition that picks the rows of ``docs`` to learn from, whose n-grams are
+    then counted and looked up in one go.  Returns
     ``key`` with ``n_tokens`` (words and one end mark), ``n_known`` (of these,
     seen in training), ``train_tokens``, ``base_score`` (log10 probability by
     exact word counts, one added to each) and ``score`` (log10 probability by
@@ -309,13 +370,15 @@ def language_scores(docs: DataFrame, training: DataFrame, trust: float = 50.0, m
     decides how the n-gram filter is consulted, not what it holds.
     """
     spark = docs.sparkSession
-    words = word_counts(training)
+    picked = isinstance(training, Column)
+    learn = F.coalesce(training, F.lit(False)) if picked else F.lit(False)
+    learnt = docs.where(training) if picked else training
+    words = word_counts(learnt)
     level = F.floor(F.log2("n") * 8).cast("int")
     levels = words.groupBy(level.alias("level")).agg(F.sum("n").alias("n"), F.count("*").alias("words")).orderBy(F.desc("level")).collect()
     tokens, distinct = sum(r.n for r in levels), sum(r.words for r in levels)
-    slices = max(16, -(-tokens * ORDER // 2**20))
-    filters = filter_slices(training, slices)
-    filter_bytes = filters.agg(F.sum(F.octet_length("bits"))).first()[0] or 0
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    slices = max(16, -(-tokens * ORDER // 2**20), size // 2 // ASKED_AT_ONCE)
 
     least, room = 10**6, common_words
     for r in levels:
@@ -328,18 +391,19 @@ def language_scores(docs: DataFrame, training: DataFrame, trust: float = 50.0, m
     scorer = spark.sparkContext.broadcast(Scorer(tokens, distinct, trust, *known))
 
     kind = docs.schema["key"].dataType.simpleString()
-    keyed = docs.select(F.struct(F.monotonically_increasing_id().alias("row"), F.col("key").alias("own")).alias("key"), "text")
+    keyed = docs.select(F.struct(F.monotonically_increasing_id().alias("row"), F.col("key").alias("own")).alias("key"), "text", learn.alias("learn"))
     made = f"key struct<row: bigint, own: {kind}>, n_tokens bigint, common bigint, logs double, score double, rare array<bigint>"
-    if filter_bytes <= max_broadcast_bytes:
-        model = spark.sparkContext.broadcast(CountFilter.of(filters.toArrow(), slices))
+    # An occurrence adds one entry at most.
+    if tokens * ORDER * BITS_PER_ENTRY // 8 <= max_broadcast_bytes:
+        model = spark.sparkContext.broadcast(CountFilter.of(filter_slices(learnt, slices).toArrow(), slices))
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for rows, texts in in_portions(batches):
                 yield pa.RecordBatch.from_pydict(scorer.value.rows(rows.column("key"), texts, model.value.steps))
 
-        scored = map_arrow(keyed, run, made)
+        scored = map_arrow(keyed.drop("learn"), run, made)
     else:
-        scored = scored_at_slices(keyed, filters, slices, scorer, made)
+        scored = scored_at_slices(keyed, None if picked else training, size, slices, scorer, made)
     scored = stored(scored, "scored")
 
     rest = scored.select("key.row", F.explode("rare").alias("word")).join(words, "word")

@@ -49,7 +49,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """log10 probability of every document by word counts and by the n-gram model; one seventh is held out."""
     docs = read_documents(spark, data_dir).select("doc_id", "text")
     held_out = remainder("doc_id", 7) == 2
-    scored = language_model.language_scores(docs.select(F.col("doc_id").alias("key"), "text"), docs.where(~held_out))
+    scored = language_model.language_scores(docs.withColumn("key", F.col("doc_id")), ~held_out)
     scored = scored.withColumnRenamed("key", "doc_id")
     return scored.select("doc_id", held_out.alias("held_out"), *scored.columns[1:])
 

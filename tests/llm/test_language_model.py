@@ -69,6 +69,29 @@ def test_a_filter_too_large_to_broadcast_loses_nothing(documents, monkeypatch):
     assert whole == sliced
 
 
+def test_rows_picked_to_learn_from_count_like_a_table_of_their_own(documents, monkeypatch):
+    monkeypatch.setattr(lm, "PORTION_BYTES", 1000)
+    docs = documents([*made_up(300, 1), (500, None), (501, "never seen Ä")]).withColumn("key", F.col("doc_id"))
+    learn = F.col("doc_id") % 7 != 2
+    apart, picked, whole = (
+        {r.key: r for r in lm.language_scores(docs, training, max_broadcast_bytes=most).collect()}
+        for training, most in ((docs.where(learn), 0), (learn, 0), (learn, 2**26))
+    )
+    assert apart == picked == whole
+
+
+def test_large_filters_send_each_text_and_its_ngrams_once(documents, monkeypatch):
+    docs = documents(made_up(300, 1)).withColumn("key", F.col("doc_id"))
+    frames, keep = [], lm.stored
+    monkeypatch.setattr(lm, "stored", lambda frame, label: frames.append((label, frame)) or keep(frame, label))
+    lm.language_scores(docs, F.col("doc_id") % 7 != 2, max_broadcast_bytes=0)
+    plan = dict(frames)["scored"]
+    plan.collect()
+    steps = plan._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert steps.count("ReusedExchange") == 1
+    assert steps.count("- Exchange hashpartitioning") == 3
+
+
 def test_nothing_to_learn_from_or_to_score(documents):
     some, none = documents([(1, "a b")]).withColumn("key", F.lit(1)), documents([]).withColumn("key", F.lit(1))
     row = lm.language_scores(some, none).first()
