@@ -16,7 +16,7 @@ from isobar.plans.lookup_files import load_dimension_files
 from isobar.plans.refresh import refresh_year_from_files
 from isobar.plans.upsert import table_exists
 from isobar.plans.warehouse import LoadBlockedError, Warehouse
-from isobar.sources.landing import landed_listing
+from isobar.sources.landing import year_folders
 
 JOURNAL_SCHEMA = "year string, status string, reason string"
 LOADED, LEFT_OUT = "loaded", "left out"
@@ -57,8 +57,7 @@ def bootstrap(
     wh_plan.create_tables(spark, wh, database)
     load_dimension_files(spark, wh, history, regions, zones, loaded_at)
     done = {r.year for r in load_journal(spark, wh).select("year").collect()}
-    folders = landed_listing(spark, landing).where(F.col("folder").rlike("^[0-9]{4}$")).select("folder").distinct()
-    for year in sorted({r.folder for r in folders.collect()} - done):
+    for year in (y for y in year_folders(spark, landing) if y not in done):
         status, reason = LOADED, None
         try:
             refresh_year_from_files(spark, wh, landing, year, loaded_at, snapshot=False)

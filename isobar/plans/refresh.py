@@ -66,12 +66,16 @@ def refresh_period(
 NEEDED_COLUMNS = tuple(c for c in RAW_COLUMNS if c != "AA1")
 
 
-def landed_year(spark: SparkSession, landing: str, year) -> tuple[DataFrame, DataFrame]:
-    """One year's lines and file list from the CSV files under ``landing``/``year``, with the same file paths in both."""
+def landed_lines(spark: SparkSession, landing: str, year) -> DataFrame:
+    """One year's lines from the CSV files under ``landing``/``year``; no other year's folder is looked at."""
     root = landing.rstrip("/")
     lines = read_station_csv(spark, f"{root}/{wh_plan._check_year(year)}", needed=NEEDED_COLUMNS)
-    lines = lines.withColumn("file_path", relative_path(F.col("file_path"), root))
-    return lines, landed_listing(spark, root).where(F.col("folder") == str(year))
+    return lines.withColumn("file_path", relative_path(F.col("file_path"), root))
+
+
+def landed_year(spark: SparkSession, landing: str, year) -> tuple[DataFrame, DataFrame]:
+    """One year's lines and file list from the CSV files under ``landing``/``year``, with the same file paths in both."""
+    return landed_lines(spark, landing, year), landed_listing(spark, landing.rstrip("/")).where(F.col("folder") == str(year))
 
 
 def refresh_year_from_files(
@@ -85,8 +89,7 @@ def refresh_year_from_files(
     that cannot be decoded, stops the run while the old year is still in place.
     Running it again gives the same rows.
     """
-    lines, _ = landed_year(spark, landing, year)
-    version, raw = wh_plan.stage_raw_year(spark, wh, lines, year)
+    version, raw = wh_plan.stage_raw_year(spark, wh, landed_lines(spark, landing, year), year)
     bad = bad_lines(raw.withColumn("file_path", F.lit(None).cast("string"))).drop("file_path").limit(5).collect()
     if bad:
         raise wh_plan.LoadBlockedError(f"undecodable kept lines in {year}: {[r.asDict() for r in bad]}")

@@ -10,6 +10,7 @@ the CSV parser.
 from __future__ import annotations
 
 import datetime as _dt
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,6 +56,14 @@ def landed_listing(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def year_folders(spark: SparkSession, root: str) -> list[str]:
+    """Names of the four-digit folders under ``root`` that hold a file, in order; their files are not gone through."""
+    base = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
+    fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    folders = [s.getPath() for s in fs.listStatus(base) if s.isDirectory()]
+    return sorted(f.getName() for f in folders if re.fullmatch("[0-9]{4}", f.getName()) and fs.listFiles(f, True).hasNext())
+
+
 def file_record_counts(spark: SparkSession, year_dir: str) -> DataFrame:
     """Per ``*.csv`` file of one year folder: matching lines ``n`` and the running total by name.
 

@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from isobar.operators import dimensions, pressure
 from isobar.operators.decode import FACT_COLUMNS, decode_observations
-from isobar.plans import bootstrap, lookup_files, restore, station_files
+from isobar.plans import bootstrap, lookup_files, refresh, restore, station_files
 from isobar.plans import warehouse as wh
 from isobar.plans.refresh import refresh_year_from_files
+from isobar.sources.landing import landed_listing, year_folders
 from isobar.sources.tables import Tables
 from tests.helpers import bag, duck_rows
 
@@ -169,6 +170,19 @@ def test_a_stopped_bootstrap_goes_on(spark, scratch, lookups, monkeypatch):
     spark.sql("DROP DATABASE weather_bootstrap CASCADE")
 
 
+def test_loading_a_year_does_not_list_other_years(spark, scratch, monkeypatch):
+    landing, house = f"{scratch}/yearly_files_csv", wh.Warehouse(f"{scratch}/new")
+    for year in (2023, 2024):
+        _write(f"{landing}/{year}/01001003017.csv", f"{HEADER}\n{_report(f'{year}-01-01T00:00:00')}\n")
+    os.makedirs(f"{landing}/2025")
+    _write(f"{landing}/other/file.csv", "")
+    assert year_folders(spark, landing) == ["2023", "2024"]
+    listed = []
+    monkeypatch.setattr(refresh, "landed_listing", lambda *a: listed.append(a) or landed_listing(*a))
+    refresh_year_from_files(spark, house, landing, 2024, L, snapshot=False)
+    assert wh.read_facts(spark, house).count() == 1 and not listed
+
+
 def test_a_bad_file_keeps_the_old_year(spark, scratch):
     landing, house = f"{scratch}/yearly_files_csv", wh.Warehouse(f"{scratch}/new")
     path = _write(f"{landing}/2024/01001003017.csv", f"{HEADER}\n{_report('2024-01-01T00:00:00')}\n")
