@@ -203,6 +203,16 @@ def test_flight_categories_at_their_limits(spark):
     assert (r.reports, r.vfr, r.mvfr, r.ifr, r.lifr, r.unknown) == (6, 1, 2, 1, 1, 1)
 
 
+def test_parts_of_packed_fields(spark):
+    from isobar.functions.packed import packed_text
+
+    fields = ["a,b,c", "a,b,", ",,", "a,b", "", None]
+    rows = spark.createDataFrame([(f,) for f in fields], "f string").select(*[packed_text("f", i) for i in range(4)]).collect()
+    assert [tuple(r) for r in rows] == [
+        ("a", "b", "c", None), ("a", "b", "", None), ("", "", "", None), ("a", "b", None, None), ("", None, None, None), (None,) * 4,
+    ]
+
+
 def test_only_plain_numbers_are_numbers(spark):
     from isobar.functions.packed import number
 

@@ -38,3 +38,8 @@ def test_mart_has_broadcast_joins_and_one_shuffle_by_station(spark, sf001):
     assert plan.count("Window [") == 1
     executed = _plan(df)
     assert executed.count("hashpartitioning(station") == 1
+
+
+def test_decoding_cuts_fields_without_splitting_them(spark, sf001):
+    """Splitting every packed field into an array takes longer than all the rest of decoding."""
+    assert "split(" not in _plan(decode.decode_observations(Tables(spark, sf001).reports))
