@@ -118,6 +118,22 @@ def test_month_replace_keeps_other_months(spark, scratch):
     assert dates == [dt.datetime(2023, 9, 5), dt.datetime(2024, 8, 5), dt.datetime(2024, 9, 7)]
 
 
+def test_month_replace_reads_and_decodes_each_line_once(spark, scratch):
+    w = wh.Warehouse(f"{scratch}/w")
+    wh.adopt_fact_table(_facts(spark, START), w)
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    lines = [_line(f"2024-09-{day:02d}T00:00:00") for day in range(1, 31)]
+    wh.replace_period(spark, w, spark.createDataFrame(lines, RAW).mapInArrow(counted, RAW), 2024, 9, L)
+    assert read.value == 30
+    assert wh.read_facts(spark, w).where("month(date) = 9 and year(date) = 2024").count() == 30
+
+
 def test_failed_load_keeps_old_rows(spark, scratch):
     w = wh.Warehouse(f"{scratch}/w")
     wh.adopt_fact_table(_facts(spark, START), w)
