@@ -3,8 +3,10 @@
 Two sets that similar must share a token among the first few of each, whatever
 order all tokens are put in.  The first order here puts rare tokens first:
 documents meet at a shared token of their beginnings, and its places there
-bound how much can follow, which rules most pairs out.  A pair must also share
-a beginning under every other order before the whole sets are compared.
+bound how much can follow, which rules most pairs out.  A short sketch of each
+set gives a least number of tokens that only one of a pair has, which rules out
+most of the others.  A pair must also share a beginning under every other order
+before the whole sets are compared.
 
 Only the groups of linked documents are asked for, so pairs that are linked
 already need no comparison.  First every token's documents are compared with
@@ -17,7 +19,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
-from operator import and_
+from operator import add, and_
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +35,8 @@ COUNTER_BITS, SLICE_BITS = 24, 17
 SLICES = 2 ** (COUNTER_BITS - SLICE_BITS)
 #: Odd factors that put equally frequent tokens into a different order each.
 ORDERS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)
+#: Bits of a set's sketch.
+SKETCH_BITS = 2048
 FURTHER = [f"beginning_{k}" for k in range(1, len(ORDERS))]
 
 
@@ -54,6 +58,16 @@ def tokens_of(text: bytes, words_each: int) -> np.ndarray:
     return np.unique(made)
 
 
+def sketch(tokens: np.ndarray) -> np.ndarray:
+    """For each value of a token's last bits, whether an odd number of tokens has it.
+
+    A token that only one of two sets has changes one bit, so the sets differ
+    in at least as many tokens as their sketches in bits.
+    """
+    odd = np.bincount((tokens % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.uint64)
+
+
 def token_levels(docs: DataFrame, words_each: int) -> np.ndarray:
     """How frequent tokens are in all documents: twice the binary logarithm of their count.
 
@@ -122,7 +136,7 @@ class TokenOrders:
 
 
 def beginnings(docs: DataFrame, orders: Broadcast, words_each: int) -> DataFrame:
-    """Per document ``size`` and ``digest`` of its token set, ``common`` (mean level of its tokens) and its ``first`` tokens."""
+    """Per document ``size`` and ``digest`` of its token set, ``common`` (mean level of its tokens), ``sketch`` and its ``first`` tokens."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from xxhash import xxh128_digest
@@ -134,12 +148,13 @@ def beginnings(docs: DataFrame, orders: Broadcast, words_each: int) -> DataFrame
                 pa.array([len(t) for t in sets], pa.int64()),
                 pa.array([xxh128_digest(t.tobytes()) for t in sets], pa.binary()),
                 pa.array([float(orders.value.level(t).mean()) if len(t) else 0.0 for t in sets], pa.float32()),
+                _lists([sketch(t) for t in sets]),
                 _lists([orders.value.beginning(t, 0) for t in sets]),
             ]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "size", "digest", "common", "first"])
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "size", "digest", "common", "sketch", "first"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    return map_arrow(docs.select("doc_id", "text"), run, f"doc_id {id_type}, size bigint, digest binary, common float, first array<bigint>")
+    return map_arrow(docs.select("doc_id", "text"), run, f"doc_id {id_type}, size bigint, digest binary, common float, sketch array<bigint>, first array<bigint>")
 
 
 def whole_sets(docs: DataFrame, orders: Broadcast, words_each: int) -> DataFrame:
@@ -169,22 +184,26 @@ class Sets:
 
     docs: DataFrame
     prints: DataFrame
-    """``set``, ``doc_id``, ``size``, ``digest``, ``common`` and ``first`` of each distinct set."""
+    """``set``, ``doc_id``, ``size``, ``digest``, ``common``, ``sketch`` and ``first`` of each distinct set."""
     orders: Broadcast
     words_each: int
     percent: int
 
     def compared(self, pairs: DataFrame) -> DataFrame:
-        """The pairs ``a``, ``b`` that are similar: first by the further orders, then by their whole sets.
+        """The pairs ``a``, ``b`` that are similar: first by their sketches, then by the further orders, last by their whole sets.
 
         Only the texts of documents in these pairs are read again.
         """
-        pairs = stored(pairs, "pairs")
+        for side in "ab":
+            pairs = pairs.join(self.prints.select(F.col("set").alias(side), F.col("size").alias(f"size_{side}"), F.col("sketch").alias(f"sketch_{side}")), side)
+        apart = reduce(add, [F.bit_count(F.col("sketch_a")[i].bitwiseXOR(F.col("sketch_b")[i])) for i in range(SKETCH_BITS // 64)])
+        both = F.col("size_a") + F.col("size_b")
+        pairs = stored(pairs.where((both - apart) * (100 + self.percent) >= both * 2 * self.percent).select("a", "b"), "pairs")
         asked = pairs.select(F.col("a").alias("set")).union(pairs.select("b")).distinct()
         asked = stored(asked.join(self.prints.select("set", "doc_id", "digest"), "set"), "asked")
         again = self.docs.alias("d").join(asked.select("doc_id").distinct().alias("w"), F.expr("d.doc_id <=> w.doc_id"), "left_semi")
-        whole = whole_sets(again, self.orders, self.words_each).join(asked.select("set", "digest"), "digest")
-        whole = stored(whole.groupBy("set").agg(*[F.first(c).alias(c) for c in ("tokens", *FURTHER)]), "whole-sets")
+        whole = whole_sets(again, self.orders, self.words_each).groupBy("digest").agg(*[F.first(c).alias(c) for c in ("tokens", *FURTHER)])
+        whole = stored(whole.join(asked.select("set", "digest"), "digest").drop("digest"), "whole-sets")
 
         for side in "ab":
             pairs = pairs.join(whole.select(F.col("set").alias(side), *[F.col(c).alias(f"{c}_{side}") for c in FURTHER]), side)

@@ -60,3 +60,23 @@ def test_empty_repeated_and_missing_ids(spark, documents):
     docs = documents([(4, "same text here"), (4, "same text here"), (None, "same text here"), (None, "quite other words"), (9, None), (9, None)])
     got = sorted(tuple(-1 if v is None else v for v in r) for r in ngram_join.ngram_components(docs).collect())
     assert got == [(-1, 1, -1), (-1, 1, 4), (4, 1, 4), (4, 1, 4), (9, 0, 9), (9, 0, 9)]
+
+
+def test_whole_sets_are_read_only_for_close_pairs(spark, documents, monkeypatch):
+    """Copies with five words changed each: too far apart to link, yet they share rare n-grams."""
+    rows = []
+    for i in range(1, 21):
+        words = [f"w{k}" for k in range(300)]
+        for k in range(5):
+            words[10 + 58 * k + 2 * i] = f"own{i}x{k}"
+        rows.append((i, " ".join(words)))
+    read, whole_sets = [], ngram_join.whole_sets
+
+    def counted(docs, *rest):
+        read.append(docs.count())
+        return whole_sets(docs, *rest)
+
+    monkeypatch.setattr(ngram_join, "whole_sets", counted)
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in ngram_join.ngram_components(documents(rows)).collect()}
+    assert got == plain_components(rows) == {i: (298, i) for i in range(1, 21)}
+    assert sum(read) == 0
