@@ -35,6 +35,8 @@ BLOCK, TEXTS_AT_ONCE = 128, 250
 TEXTS_LOOKED_UP = 50
 #: A term is frequent if more than one example in so many has it.
 FREQUENT = 20
+#: Cosine and example of a neighbour, as scores remember it.
+NEIGHBOUR = np.dtype("f8,i4")
 #: Every character that is no letter, digit or part of one becomes a blank; A-Z become lower case.
 LETTERS = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or chr(c).isalnum() else 32 for c in range(256))
 
@@ -62,6 +64,11 @@ def word_terms(word: bytes) -> np.ndarray:
     return _known[word]
 
 
+def forget_words() -> None:
+    """Free the remembered words at the end of a task; the worker lives on and needs the memory for others."""
+    _known.clear()
+
+
 def hashed_terms(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     """Hash of each term of the text, ascending, and one plus the logarithm of its count.
 
@@ -167,13 +174,19 @@ class ExampleIndex:
         counts = [np.zeros(0, np.float32), *(np.frombuffer(p["counts"], np.float32) for p in parts)]
         levels = np.unique(np.concatenate([np.unique(c) for c in counts]))
         counts = np.concatenate([np.searchsorted(levels, c).astype(number_kind(len(levels))) for c in counts])
-        squares = np.zeros(len(ids))
         starts = np.concatenate(([0], np.cumsum(sizes, dtype=np.int64)))
-        for at in range(0, len(terms), 2**16):
-            own = slice(starts[at], starts[min(at + 2**16, len(terms))])
-            held = np.repeat(weights[at : at + 2**16], sizes[at : at + 2**16]) * levels[counts[own]]
-            squares += np.bincount(examples[own], held.astype(float) ** 2, len(ids))
-        return ExampleIndex(ids, np.array(labels, float), base_rate, terms, weights, starts, examples, counts, levels, np.sqrt(squares))
+        index = ExampleIndex(ids, np.array(labels, float), base_rate, terms, weights, starts, examples, counts, levels, np.zeros(len(ids)))
+        for own, held in index.weighted():
+            index.lengths += np.bincount(examples[own], held.astype(float) ** 2, len(ids))
+        index.lengths = np.sqrt(index.lengths)
+        return index
+
+    def weighted(self) -> Iterator[tuple[slice, np.ndarray]]:
+        """The postings' weighted counts, those of some terms at a time to save memory."""
+        for at in range(0, len(self.terms), 2**16):
+            starts = self.starts[at : at + 2**16 + 1]
+            own = slice(starts[0], starts[-1])
+            yield own, np.repeat(self.weights[at : at + 2**16], np.diff(starts)) * self.levels[self.counts[own]]
 
     def __getstate__(self) -> dict:
         """The arrays travel compressed, without remembered scores."""
@@ -202,8 +215,8 @@ class ExampleIndex:
             found += self.blocks().nearest(texts[start : start + TEXTS_AT_ONCE], k) if self.ids else [[]] * len(texts[start : start + TEXTS_AT_ONCE])
         return found
 
-    def scores(self, texts: list[bytes], k: int, prior_votes: float) -> list[tuple[float, list]]:
-        """Per text the probability of the label and the neighbours it rests on."""
+    def scores(self, texts: list[bytes], k: int, prior_votes: float) -> list[tuple[float, np.ndarray]]:
+        """Per text the probability of the label and the neighbours it rests on, packed for :meth:`evidence`."""
         from xxhash import xxh128_digest
 
         keys = [xxh128_digest(t) for t in texts]
@@ -214,9 +227,13 @@ class ExampleIndex:
         for key, top in zip(new, self.nearest(list(new.values()), k)):
             votes = sum(c for c, _ in top) + prior_votes
             score = (sum(c * self.labels[e] for c, e in top) + prior_votes * self.base_rate) / votes if top else self.base_rate
-            self.memo[key] = float(score), [{"doc_id": self.ids[e], "cosine": c, "label": int(self.labels[e])} for c, e in top]
+            self.memo[key] = float(score), np.array(top, NEIGHBOUR)
         return [self.memo[key] for key in keys]
 
+    def evidence(self, neighbours: np.ndarray) -> list[dict]:
+        """Id, cosine and label of each neighbour."""
+        return [{"doc_id": self.ids[e], "cosine": c, "label": int(self.labels[e])} for c, e in neighbours.tolist()]
+
 
 class Blocks:
     """The index laid out in blocks of examples, each with the largest share of every frequent term.
@@ -229,23 +246,28 @@ class Blocks:
     """
 
     def __init__(self, index: ExampleIndex) -> None:
-        self.index, n = index, len(index.ids)
+        n = len(index.ids)
         self.lookup = TermLookup(index.terms)
+        self.weights, self.starts = index.weights, index.starts
         self.sizes = sizes = np.diff(index.starts)
-        shares = (np.repeat(index.weights, sizes) * index.levels[index.counts] / np.maximum(index.lengths, 1e-9)[index.examples]).astype(np.float32)
+        # Each posting in 8 bytes that are read at once: the example's place below, its share above.
+        self.postings = np.empty(len(index.examples), np.int64)
+        places, shares = self.postings.view("<i4")[::2], self.postings.view("<f4")[1::2]
+        lengths = np.maximum(index.lengths, 1e-9)
+        for own, held in index.weighted():
+            shares[own] = held / lengths[index.examples[own]]
         frequent = np.flatnonzero(sizes * FREQUENT > n)
         self.row = np.full(len(sizes), -1, np.int32)
         self.row[frequent] = np.arange(len(frequent))
-        owner, at = spread(index.starts[frequent], sizes[frequent])
         table = np.zeros((len(frequent), -(-n // BLOCK) * BLOCK), np.float32)
-        table[owner, index.examples[at]] = shares[at]
+        for row, (start, end) in zip(table, zip(index.starts[frequent], index.starts[frequent + 1])):
+            row[index.examples[start:end]] = shares[start:end]
         self.order = self._similar_together(table[:, :n])
-        place = np.argsort(self.order)
-        # Each posting in 8 bytes that are read at once: the example's place below, its share above.
-        self.postings = np.empty(len(shares), np.int64)
-        self.postings.view("<i4")[::2], self.postings.view("<f4")[1::2] = place[index.examples], shares
-        table[:, :n] = table[:, self.order]
-        self.tables = np.ascontiguousarray(table.reshape(len(frequent), -1, BLOCK).transpose(1, 0, 2))
+        places[:] = np.argsort(self.order).astype(np.int32)[index.examples]
+        self.tables = np.zeros((table.shape[1] // BLOCK, len(frequent), BLOCK), np.float32)
+        for b, block in enumerate(self.tables):
+            own = self.order[b * BLOCK : (b + 1) * BLOCK]
+            block[:, : len(own)] = table[:, own]
         self.largest = np.ascontiguousarray(self.tables.max(axis=2).T) if len(self.tables) else np.zeros((len(frequent), 0), np.float32)
 
     @staticmethod
@@ -258,13 +280,12 @@ class Blocks:
         return np.lexsort((axes[:, -1], *(axes > 0).T)) if axes.shape[1] else np.arange(table.shape[1])
 
     def nearest(self, texts: list[bytes], k: int) -> list[list[tuple[float, int]]]:
-        index = self.index
         blocks, width = len(self.tables), len(self.tables) * BLOCK
         asked = np.zeros((len(texts), len(self.largest)), np.float32)
         cosines = np.zeros((len(texts), width), np.float32)
         for begun in range(0, len(texts), TEXTS_LOOKED_UP):
             text, at, counts = self.lookup.find(texts[begun : begun + TEXTS_LOOKED_UP])
-            own = counts * index.weights[at]
+            own = counts * self.weights[at]
             own /= np.sqrt(np.bincount(text, own.astype(float) ** 2))[text]
             row = self.row[at]
             often = row >= 0
@@ -274,7 +295,7 @@ class Blocks:
             for i in np.unique(text).tolist():
                 terms = slice(edges[i], edges[i + 1])
                 size = self.sizes[at[terms]]
-                where = np.repeat(index.starts[at[terms] + 1] - np.cumsum(size), size) + np.arange(size.sum())
+                where = np.repeat(self.starts[at[terms] + 1] - np.cumsum(size), size) + np.arange(size.sum())
                 postings = self.postings.take(where, mode="clip")
                 shares = np.repeat(own[terms], size) * postings.view("<f4")[1::2]
                 cosines[begun + i] = np.bincount(postings & 0xFFFFFFFF, shares, width)
@@ -357,6 +378,7 @@ def fit(docs: DataFrame, labels: DataFrame, label: str = "toxic", max_examples:
                 packed = [c[by_term == p].tobytes() for c in (found, sizes.astype(np.int32))]
                 packed += [c[order][by_posting == p].tobytes() for c in (number, counts.astype(np.float32))]
                 yield pa.RecordBatch.from_pydict({"part": pa.array([p], pa.int32()), **{c: [v] for c, v in zip(("terms", "sizes", "examples", "counts"), packed)}})
+        forget_words()
 
     def weigh(part: pa.Table) -> pa.Table:
         kinds = {"terms": np.uint64, "sizes": np.int32, "examples": kind, "counts": np.float32}
@@ -391,7 +413,7 @@ def toxicity(docs: DataFrame, index: ExampleIndex, neighbours: int = 15, prior_v
 
     def per_batch(texts: list[bytes]) -> list:
         scored = shared.value.scores(texts, neighbours, prior_votes)
-        return [[s for s, _ in scored], [e for _, e in scored]]
+        return [[s for s, _ in scored], [shared.value.evidence(n) for _, n in scored]]
 
     fields = "score double, evidence array<struct<doc_id: bigint, cosine: double, label: int>>"
     return map_texts(docs.select(F.col("doc_id").alias("key"), "text"), per_batch, fields).withColumnRenamed("key", "doc_id")
@@ -402,7 +424,7 @@ def without_toxic(docs: DataFrame, index: ExampleIndex, threshold: float = 0.3,
     shared = docs.sparkSession.sparkContext.broadcast(index)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             texts = text_bytes(batch.column("text"))
             yield batch.filter(pa.array([s < threshold for s, _ in shared.value.scores(texts, neighbours, prior_votes)], pa.bool_()))
 

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import math
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -62,6 +63,16 @@ def test_unseen_texts_are_told_apart(spark, documents, index):
     assert sorted(r.doc_id for r in clean.collect()) == [i for i, _ in rows if i % 4]
 
 
+def test_remembered_scores_take_little_memory(index):
+    texts = [text.encode() for _, text in made_up(2000, seed=9)]
+    index.nearest(texts, 15)
+    tracemalloc.start()
+    index.scores(texts, 15, 1.0)
+    held = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert held < 1000 * len(texts)
+
+
 def test_odd_rows_and_missing_labels(spark, documents, index):
     made = documents(made_up()).withColumns({"label": F.lit("clash"), "toxic": F.lit("clash")})
     assert tx.fit(made, spark.createDataFrame([(0, 1), (1, 0)], "doc_id bigint, toxic int")).ids == [0, 1]
